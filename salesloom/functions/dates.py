@@ -1,7 +1,7 @@
 """The company calendar and the date parts that reports group by."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,12 @@ class Calendar:
         """
         return F.col(day).between(self.first_day, self.last_day)
 
+    def last_day_before(self, day: date | None) -> date | None:
+        """The calendar's latest day before ``day``, if it has one."""
+        if day is None or day <= self.first_day:
+            return None
+        return min(day - timedelta(days=1), self.last_day)
+
 
 STANDARD_CALENDAR = Calendar(date(2022, 1, 1), date(2026, 12, 31))
 
@@ -35,6 +41,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """A count that goes up by one from each month to the next, across year ends too."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def quarter_start(day: Column | str) -> Column:
     """The first day of the quarter."""
     return F.trunc(day, "quarter")
@@ -45,6 +56,11 @@ def quarter_end(day: Column | str) -> Column:
     return F.last_day(F.add_months(quarter_start(day), 2))
 
 
+def in_quarter_of(day: Column, column: str) -> Column:
+    """Whether ``column`` lies in the quarter of a constant day, as a range that reaches the scan."""
+    return F.col(column).between(quarter_start(day), quarter_end(day))
+
+
 def year_and_quarter(day: Column | str) -> list[Column]:
     """The columns ``year`` and ``quarter`` (1 to 4)."""
     return [F.year(day).alias("year"), F.quarter(day).alias("quarter")]

@@ -51,11 +51,6 @@ def gross_sum(amount: Column | str) -> Column:
     return F.sum(amount).cast(GROSS_TOTAL)
 
 
-def or_zero(number: Column | str) -> Column:
-    """The number, with 0 in place of null."""
-    return F.coalesce(number, F.lit(0))
-
-
 def to_cents(amount: Column | str) -> Column:
     """The amount to the nearest cent, halves away from zero."""
     return F.round(amount, 2).cast(GROSS_TOTAL)

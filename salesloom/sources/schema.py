@@ -47,6 +47,9 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def type_of(self, column: str) -> str:
+        return self.fields[self.columns.index(column)].type
+
 
 REGIONS = Table(
     "dim_regions",

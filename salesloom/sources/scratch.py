@@ -2,42 +2,44 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="salesloom-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may go without the setting; it gets a temporary folder.
+    Only a session on a single machine may go without the setting. It gets a temporary folder
+    that lasts as long as the Python process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesloom-"))
-    return context.getCheckpointDir()
+    return _temporary_folder().name
 
 
 def fresh_folder(spark: SparkSession) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/salesloom-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint. Suits results that are read whole."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """An unused path inside the shared folder, under the id of this Spark application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/salesloom-{application}/{uuid.uuid4().hex}"
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table.
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
 
-    Unlike a checkpoint, it lets later steps prune columns and gives the planner its true size.
+    This cuts the lineage as a checkpoint does. In addition, later steps can prune columns, and
+    the planner knows the true size when it chooses how to join.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import copy
+import inspect
 from collections.abc import Callable, Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.dates import STANDARD_CALENDAR, Calendar
+from salesloom.functions.dates import STANDARD_CALENDAR, Calendar, date_literal
+from salesloom.session import run_together
 from salesloom.sources import schema
 from salesloom.sources.schema import Table
+from salesloom.sources.scratch import materialized
 from salesloom.sources.store import TableStore
 
 
@@ -70,10 +73,10 @@ class Star:
             self._opened.setdefault(table.name, rows)
         return self._opened[table.name]
 
-    def view(self, definition: Query) -> DataFrame:
+    def view(self, query: Query) -> DataFrame:
         """The stored result of a query if there is one, else its plan over this star."""
-        stored = self.stored.get(definition.__name__)
-        return definition(self.spark, self) if stored is None else stored
+        stored = self.stored.get(query.__name__)
+        return query(self.spark, self) if stored is None else stored
 
     def with_stored(self, relations: Mapping[str, DataFrame]) -> Star:
         """The same input, with some tables or derived relations taken from ``relations``."""
@@ -89,14 +92,34 @@ class Star:
         published = filter(store.exists, schema.STAR_TABLES)
         return self.with_stored({name: store.read(name) for name in published})
 
+    def with_materialized(self, *plans: Plan) -> Star:
+        """The same input, with some ``reusable`` relations computed now, once for all readers."""
+        missing = {plan.__name__: plan for plan in plans if plan.__name__ not in self.stored}
+        results = run_together(self.spark, lambda plan: materialized(plan(self)), missing.values())
+        return self.with_stored(dict(zip(missing, results)))
+
     @cached_property
     def latest_order_date(self) -> date | None:
         """The date of the newest order, or ``None`` without orders. Scans one column, once."""
         return self.orders.agg(F.max("order_date")).first()[0]
 
+    def report_date(self, as_of: date | None) -> date | None:
+        """``as_of``, by default the day after the newest order.
+
+        No job reads the clock, so a report can be run again later with the same result.
+        """
+        if as_of is None and self.latest_order_date is not None:
+            return self.latest_order_date + timedelta(days=1)
+        return as_of
+
+    def cutoff(self, as_of: date | None, months: int) -> Column:
+        """The first day of the ``months`` calendar months that lead up to the report date."""
+        return F.add_months(date_literal(self.report_date(as_of)), -months)
+
 
 Source = str | Star
 Query = Callable[[SparkSession, Source], DataFrame]
+Plan = Callable[[Star], DataFrame]
 
 
 def open_star(spark: SparkSession, source: Source) -> Star:
@@ -104,12 +127,18 @@ def open_star(spark: SparkSession, source: Source) -> Star:
     return source if isinstance(source, Star) else Star(spark, source)
 
 
-def reusable(definition: Callable[[Star], DataFrame]) -> Callable[[Star], DataFrame]:
+def run_as_of(query: Query, star: Star, as_of: date | None) -> DataFrame:
+    """Run a query, and give it the report date if it takes one."""
+    is_dated = "as_of" in inspect.signature(query).parameters
+    return query(star.spark, star, as_of=as_of) if is_dated else query(star.spark, star)
+
+
+def reusable(plan: Plan) -> Plan:
     """Mark an intermediate relation that a job may compute once and store under its name."""
 
-    @wraps(definition)
+    @wraps(plan)
     def stored_or_planned(star: Star) -> DataFrame:
-        stored = star.stored.get(definition.__name__)
-        return definition(star) if stored is None else stored
+        stored = star.stored.get(plan.__name__)
+        return plan(star) if stored is None else stored
 
     return stored_or_planned

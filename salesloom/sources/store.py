@@ -13,7 +13,17 @@ from salesloom.sources import folders
 from salesloom.sources.scratch import fresh_folder
 
 _VERSION = re.compile(r"v[0-9]{9}")
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+def write_with_marker(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write a new folder that ends with a marker file, even where the cluster turns those off."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, partitionBy=list(partition_by))
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of a folder has finished."""
+    return folders.exists(spark, f"{folder}/_SUCCESS")
 
 
 class TableStore:
@@ -25,25 +35,25 @@ class TableStore:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as they are stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(name, rows))
-
-    def publish_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace, all at once, the partitions of ``column`` that occur in ``rows``.
-
-        The table's other partitions stay where they are and cost nothing.
-        """
-        self._write(name, rows.withColumn("part", rows[column]), "part")
+        folder = self._folder(name, max(self._versions(name), default=0) + 1)
+        write_with_marker(rows, folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later writes do not change what the result holds."""
-        current = self.locations(name)
-        if not current:
+        folder = self.location(name)
+        if folder is None:
             raise FileNotFoundError(f"no table {name} has been published under {self.root}")
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(*current)
+        return self.spark.read.parquet(folder)
+
+    def location(self, name: str) -> str | None:
+        """The plain Parquet folder that holds the table now, for any tool to read."""
+        newest_first = (self._folder(name, number) for number in reversed(self._versions(name)))
+        return next((folder for folder in newest_first if is_complete(self.spark, folder)), None)
 
     def exists(self, name: str) -> bool:
         """Whether a write of the table has ever finished."""
-        return bool(self.locations(name))
+        return self.location(name) is not None
 
     def has_rows(self, name: str) -> bool:
         """Whether the table exists and is not empty."""
@@ -53,30 +63,20 @@ class TableStore:
         """The published tables."""
         return [name for name in folders.subfolders(self.spark, self.root) if self.exists(name)]
 
-    def locations(self, name: str) -> list[str]:
-        """The plain Parquet folders that hold the table now: one, or one per partition."""
-        newest: dict[str, str] = {}
-        for version in reversed(self._versions(name)):
-            if not folders.exists(self.spark, f"{version}/_SUCCESS"):
-                continue
-            parts = self._partitions(version)
-            if not parts:
-                return [version]
-            for part in parts:
-                newest.setdefault(part, f"{version}/{part}")
-        return sorted(newest.values())
-
-    def _partitions(self, version: str) -> list[str]:
-        return [part for part in folders.subfolders(self.spark, version) if "=" in part]
-
-    def _versions(self, name: str) -> list[str]:
-        table = f"{self.root}/{name}"
-        found = folders.subfolders(self.spark, table)
-        return [f"{table}/{version}" for version in found if _VERSION.fullmatch(version)]
-
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        versions = self._versions(name)
-        number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
-        folder = f"{self.root}/{name}/v{number:09d}"
-        rows.write.option(_MARK_SUCCESS, "true").partitionBy(*partition_by).parquet(folder)
-        return folder
+    def create_views(self) -> None:
+        """Let this session query every published table by its name in ``spark.sql``."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders older than the current one, which a retention policy is free to expire."""
+        current = self.location(name) or ""
+        written = (self._folder(name, number) for number in self._versions(name))
+        return [folder for folder in written if folder < current]
+
+    def _versions(self, name: str) -> list[int]:
+        found = folders.subfolders(self.spark, f"{self.root}/{name}")
+        return [int(version[1:]) for version in found if _VERSION.fullmatch(version)]
+
+    def _folder(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/v{number:09d}"
