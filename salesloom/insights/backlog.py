@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_start
 from salesloom.functions.status import STATUSES, status_or_default
-from salesloom.plans.dimensions import located_customers
+from salesloom.plans.dimensions import with_customer
 from salesloom.sources.star import Source, open_star
 
 
@@ -19,7 +19,7 @@ def order_status_pivot(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     spellings = (
-        star.orders.join(located_customers(star), "customer_id")
+        with_customer(star.orders, star)
         .groupBy("country", month_start("order_date").alias("month"), "status")
         .count()
     )

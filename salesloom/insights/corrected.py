@@ -17,12 +17,7 @@ from salesloom.layers.summary import summary_quota_quarter, summary_sales
 from salesloom.layers.totals import order_sales
 from salesloom.operators.periods import sum_over_periods
 from salesloom.packs.analytics import latest_quarter_revenue, rank_by_attainment
-from salesloom.plans.dimensions import (
-    booked_orders,
-    categorised_products,
-    located_customers,
-    located_reps,
-)
+from salesloom.plans.dimensions import with_customer, with_order, with_product, with_rep_region
 from salesloom.plans.quotas import quota_periods
 from salesloom.plans.revenue import order_totals
 from salesloom.sources.star import Source, Star, open_star
@@ -34,7 +29,7 @@ def exec_summary_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """Sales per region and month, against a third of the quarter's quota of the region's reps."""
     star = open_star(spark, source)
     quotas = (
-        star.quotas.join(located_reps(star), "sales_rep_id")
+        with_rep_region(star.quotas, star)
         .groupBy("country", "region_name", quarter_start("period_start").alias("quarter"))
         .agg(gross_sum("quota_amount").alias("quarter_quota"))
     )
@@ -57,7 +52,7 @@ def customer_returns_corrected(spark: SparkSession, source: Source) -> DataFrame
     star = open_star(spark, source)
     returns = (
         star.view(base_returns)
-        .join(categorised_products(star), "product_id")
+        .transform(with_product, star)
         .groupBy("order_id")
         .agg(F.sum("returned_quantity").alias("returned"), F.sum("return_amount").alias("refund"))
     )
@@ -75,18 +70,14 @@ def customer_returns_corrected(spark: SparkSession, source: Source) -> DataFrame
             (F.zeroifnull(F.sum("revenue")) - refunds).alias("revenue_after_returns"),
         )
     )
-    return totals.join(located_customers(star).select("customer_id"), "customer_id")
+    return with_customer(totals, star).select(*totals.columns)
 
 
-def _sales_lines_with_returns(star: Star) -> DataFrame:
+def _lines_with_returns(star: Star) -> DataFrame:
     returns = star.returns.groupBy("line_item_id").agg(
         F.sum("quantity").alias("returned"), F.sum("return_amount").alias("refund")
     )
-    return (
-        star.lines.join(returns, "line_item_id", "left")
-        .join(booked_orders(star), "order_id")
-        .join(categorised_products(star), "product_id")
-    )
+    return with_order(star.lines.join(returns, "line_item_id", "left"), star)
 
 
 def _return_rates(lines: DataFrame, *keys: str) -> DataFrame:
@@ -101,12 +92,15 @@ def _return_rates(lines: DataFrame, *keys: str) -> DataFrame:
 
 def product_returns_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """The true return rate and the refunds of each sold product."""
-    return _return_rates(_sales_lines_with_returns(open_star(spark, source)), "product_id")
+    star = open_star(spark, source)
+    rates = _return_rates(_lines_with_returns(star), "product_id")
+    return with_product(rates, star).select(*rates.columns)
 
 
 def returns_by_sale_month(spark: SparkSession, source: Source) -> DataFrame:
     """Per category name, country and month of sale: how much has come back, at any later time."""
-    lines = _sales_lines_with_returns(open_star(spark, source))
+    star = open_star(spark, source)
+    lines = with_product(_lines_with_returns(star), star)
     dated = lines.withColumn("month", month_start("order_date"))
     return _return_rates(dated, "category_name", "country", "month")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_number, month_start
-from salesloom.plans.dimensions import located_customers
+from salesloom.plans.dimensions import with_customer
 from salesloom.plans.revenue import order_totals
 from salesloom.sources.star import Source, open_star
 
@@ -23,7 +23,7 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     year = Window.partitionBy("country").orderBy(month_number("month")).rangeBetween(-11, 0)
     return (
-        star.orders.join(located_customers(star), "customer_id")
+        with_customer(star.orders, star)
         .groupBy("country", month_start("order_date").alias("month"))
         .agg(
             F.count("*").alias("order_count"),
@@ -46,7 +46,7 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
     return (
         order_totals(star)
         .filter(F.col("net").isNotNull())
-        .join(located_customers(star), "customer_id")
+        .transform(with_customer, star)
         .groupBy("country", F.year("order_date").alias("year"))
         .agg(
             F.count("*").alias("order_count"),

@@ -4,19 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.money import cost_amount, gross_amount, net_amount
-from salesloom.plans.dimensions import booked_orders, categorised_products
+from salesloom.plans.dimensions import with_order, with_product
 from salesloom.sources.star import Source, open_star
 
 
 def base_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """Every sales line with its order, customer, region, rep, product, category and amounts.
-
-    Orders meet their three dimensions before they meet the lines, so lines are joined twice
-    rather than six times.
-    """
+    """Every sales line with its order, customer, region, rep, product, category and amounts."""
     star = open_star(spark, source)
-    lines = star.lines.join(booked_orders(star), "order_id")
-    return lines.join(categorised_products(star), "product_id").select(
+    return with_product(with_order(star.lines, star), star).select(
         *("order_id", "order_date"),
         *("customer_id", "customer_name", "tier", "country", "region_name"),
         *("sales_rep_id", "sales_rep_name"),

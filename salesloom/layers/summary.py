@@ -7,12 +7,7 @@ from salesloom.functions.dates import month_start, year_and_quarter
 from salesloom.functions.money import gross_sum
 from salesloom.layers.detail import base_returns, base_sales
 from salesloom.layers.totals import customer_totals, order_sales, product_totals
-from salesloom.plans.dimensions import (
-    booked_orders,
-    categorised_products,
-    located_customers,
-    named_reps,
-)
+from salesloom.plans.dimensions import with_customer, with_order, with_product, with_rep_name
 from salesloom.sources.star import Source, open_star
 
 
@@ -26,7 +21,7 @@ def summary_sales(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     return (
         order_sales(star)
-        .join(located_customers(star), "customer_id")
+        .transform(with_customer, star)
         .groupBy("country", "region_name", month_start("order_date").alias("month"))
         .agg(
             F.sum("revenue").alias("total_revenue"),
@@ -108,8 +103,8 @@ def summary_returns(spark: SparkSession, source: Source) -> DataFrame:
     matches = star.lines.groupBy("order_id", "product_id").agg(F.count("*").alias("lines"))
     return (
         returns.join(matches, ["order_id", "product_id"])
-        .join(booked_orders(star), "order_id")
-        .join(categorised_products(star), "product_id")
+        .transform(with_order, star)
+        .transform(with_product, star)
         .groupBy("category_name", "country", "reason", "month")
         .agg(
             F.sum(F.col("lines") * F.col("returns")).alias("return_count"),
@@ -130,10 +125,10 @@ def summary_rep_period(spark: SparkSession, source: Source) -> DataFrame:
     )
     period = ("region_name", "year", "quarter")
     return (
-        served.join(located_customers(star), "customer_id")
+        with_customer(served, star)
         .groupBy("sales_rep_id", *period)
         .agg(F.sum("revenue").alias("revenue"), F.count("*").alias("customer_count"))
-        .join(named_reps(star), "sales_rep_id")
+        .transform(with_rep_name, star)
         .select("sales_rep_id", "sales_rep_name", *period, "revenue", "customer_count")
     )
 

@@ -12,7 +12,7 @@ from salesloom.functions.money import GROSS_TOTAL, cost_amount, gross_sum, net_a
 from salesloom.functions.ratios import percent, ratio
 from salesloom.layers.detail import base_returns, base_sales
 from salesloom.operators.joins import join_summary
-from salesloom.plans.dimensions import booked_orders, categorised_products, located_customers
+from salesloom.plans.dimensions import with_customer, with_order, with_product
 from salesloom.sources.star import Star, reusable
 
 _ORDER_COLUMNS = ("order_id", "order_date", "customer_id", "sales_rep_id")
@@ -31,7 +31,7 @@ def _once_per_return(units: str) -> Column:
 def order_sales(star: Star) -> DataFrame:
     """``line_count``, ``units``, ``revenue`` and ``cost`` of each order's sales lines.
 
-    Readers must still join ``located_customers``, which they do at the coarsest grain they can.
+    Readers must still apply ``with_customer``, which they do at the coarsest grain they can.
     """
     totals = [
         F.count("*").alias("line_count"),
@@ -41,7 +41,7 @@ def order_sales(star: Star) -> DataFrame:
     detail = star.stored.get(base_sales.__name__)
     if detail is not None:
         return detail.groupBy(*_ORDER_COLUMNS).agg(*totals, gross_sum("total_cost").alias("cost"))
-    lines = star.lines.join(categorised_products(star), "product_id")
+    lines = with_product(star.lines, star)
     per_order = lines.groupBy("order_id").agg(*totals, gross_sum(cost_amount()).alias("cost"))
     orders = star.orders.join(star.reps, "sales_rep_id", "left_semi")
     return orders.select(*_ORDER_COLUMNS).join(per_order, "order_id")
@@ -58,9 +58,9 @@ def customer_totals(star: Star) -> DataFrame:
         F.sum(_once_per_return("units")).alias("total_units_sold"),
         F.sum(F.col("returned") * F.col("line_count")).alias("total_units_returned"),
     )
-    names = located_customers(star).select("customer_id", "customer_name")
-    return totals.join(names, "customer_id").select(
-        "*",
+    return with_customer(totals, star).select(
+        *totals.columns,
+        "customer_name",
         ratio("lifetime_revenue", "total_orders").alias("avg_order_value"),
         percent("total_units_returned", "total_units_sold").alias("return_rate_pct"),
     )
@@ -71,7 +71,7 @@ def product_totals(star: Star) -> DataFrame:
     """Sales and returns per sold product, with returns paired to lines by order and product."""
     lines = star.stored.get(base_sales.__name__)
     if lines is None:
-        lines = star.lines.join(booked_orders(star), "order_id", "left_semi")
+        lines = with_order(star.lines, star)
     pairing = ["order_id", "product_id"]
     totals = (
         join_summary(lines, _returns_per(star, *pairing), pairing, "left")
@@ -84,7 +84,7 @@ def product_totals(star: Star) -> DataFrame:
         )
     )
     return (
-        totals.join(categorised_products(star), "product_id")
+        with_product(totals, star)
         .withColumn("cost", (F.col("units_sold") * F.col("unit_cost")).cast(GROSS_TOTAL))
         .withColumn("margin_pct", percent(F.col("revenue") - F.col("cost"), "revenue"))
     )

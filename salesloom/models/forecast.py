@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import date_literal, month_number, month_start
-from salesloom.plans.dimensions import located_customers
+from salesloom.plans.dimensions import with_customer
 from salesloom.plans.revenue import orders_with_lines, sum_orders
 from salesloom.sources.star import Source, Star, open_star
 
@@ -35,7 +35,7 @@ def revenue_forecast(spark: SparkSession, source: Source, *, months: int = 6) ->
 def _monthly_revenue(star: Star, first_test_month: Column, last_month: Column) -> DataFrame:
     """Every month from a country's first sale, if that is before the test; 0 without sales."""
     orders = orders_with_lines(star).filter(F.col("order_date") >= star.calendar.first_day)
-    located = orders.join(located_customers(star), "customer_id")
+    located = with_customer(orders, star)
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "net")))
     every_month = F.sequence("first_month", last_month, F.expr("interval 1 month"))
     return (

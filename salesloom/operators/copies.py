@@ -29,15 +29,12 @@ def find_copies(
         F.sum(item_hash(*content).cast("decimal(20,0)")).alias("_digest"),
     )
     packed = items.select(key, F.struct(*content).alias("_item"))
-    unsettled, confirmed = materialized(headers.join(digests, key)), []
-    while True:
-        suspects = materialized(_suspects(unsettled, key))
-        different = materialized(_different_from_original(suspects, packed, key))
+    suspects, confirmed = _suspects(headers.join(digests, key), key), []
+    while not (different := _different_from_original(suspects, packed, key)).isEmpty():
+        # Digests have collided. Those who differ may still be copies of each other.
         confirmed.append(suspects.join(different, key, "left_anti"))
-        if different.isEmpty():
-            break
-        unsettled = suspects.join(different, key, "left_semi").drop("original")
-    copies = stack(confirmed).filter(F.col(key) != F.col("original"))
+        suspects = _suspects(suspects.join(different, key, "left_semi").drop("original"), key)
+    copies = stack([*confirmed, suspects]).filter(F.col(key) != F.col("original"))
     return copies.select(*headers.columns, "original")
 
 
@@ -50,7 +47,7 @@ def _suspects(records: DataFrame, key: str) -> DataFrame:
         .filter(F.col("_size") > 1)
         .drop("_size")
     )
-    return join_summary(records, groups, alike)
+    return materialized(join_summary(records, groups, alike))
 
 
 def _different_from_original(suspects: DataFrame, items: DataFrame, key: str) -> DataFrame:
@@ -58,10 +55,7 @@ def _different_from_original(suspects: DataFrame, items: DataFrame, key: str) ->
 
     Both have equally many items, so the original cannot have one that goes unnoticed.
     """
-    tallies = (
-        items.join(suspects.select(key, "original"), key)
-        .groupBy(key, "original", "_item")
-        .count()
-    )
+    their_items = materialized(items.join(suspects.select(key, "original"), key))
+    tallies = their_items.groupBy(key, "original", "_item").count()
     originals = tallies.filter(F.col(key) == F.col("original"))
     return tallies.join(originals, ["original", "_item", "count"], "left_anti").select(key)

@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str] | list[Column], how: str = "inner"
-) -> DataFrame:
-    """Join rows whose key may be hot to a ``summary`` that was just grouped by that key.
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread rows evenly, between two steps that work on the same key if one of them is a join.
 
-    Left alone, Spark joins on the partitions of the grouping, where it can neither measure the
-    summary nor split a hot key. Rebalancing the summary makes both possible again.
+    Left alone, Spark runs both steps on the same partitions. It then cannot split a hot key for
+    the join, nor see that a side has become small enough to broadcast.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.hint("rebalance")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows whose key may be hot to a ``summary`` that was just grouped by that key."""
+    return rows.join(spread(summary), on, how)
 
 
 def with_match_flag(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Dated rows against periods: quotas, campaigns and assignments.
 
 The obvious join, on the key with the day between two dates, compares every row of a key with
-every period of that key. These operators need only equal keys and running sums over days. A
-window or list here holds one entry per calendar day, however many rows the key has.
+every period of that key, which never ends for a key that has many of both. These operators go
+day by day instead. A window or list here holds one entry per day, however many rows the key has.
 
 Dated rows have the column ``day``. Periods have ``first_day`` and ``last_day``, both included.
 A period that ends before it starts holds no day.
@@ -13,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.operators.joins import join_summary
+from salesloom.operators.joins import join_summary, spread
+from salesloom.sources.scratch import materialized
+
+FEW_PERIODS = 64
 
 
 def _edges(opening: Column, closing: Column) -> Column:
@@ -41,6 +44,10 @@ def _lasts_until(day: Column) -> Column:
     return F.col("last_day").isNull() | (F.col("last_day") >= day)
 
 
+def _holds(day: Column) -> Column:
+    return (F.col("first_day") <= day) & _lasts_until(day)
+
+
 def sum_over_periods(
     periods: DataFrame, dated: DataFrame, key: str, amounts: Sequence[str]
 ) -> DataFrame:
@@ -85,30 +92,41 @@ def days_in_periods(
     )
 
 
-def join_in_force(dated: DataFrame, periods: DataFrame, key: str, value: str) -> DataFrame:
-    """Left join each row with every ``value`` that its key's periods hold on the row's day.
+def join_in_force(
+    dated: DataFrame, periods: DataFrame, key: str, value: str, few_periods: int = FEW_PERIODS
+) -> DataFrame:
+    """Left join each row with the ``value`` of each of its key's periods that holds its day.
 
-    ``period_count`` says how many periods hold that value then. A null ``last_day`` is open.
+    A result row stands for ``period_count`` periods with that value. A null ``last_day`` is open.
 
-    A key's time is cut into spells wherever one of its periods starts or ends. Nothing changes
-    during a spell, so rows and periods meet on equal spells and every pair is a true match.
+    Where a key has at most ``few_periods``, each row is simply tried against each. For the other
+    keys, a period is spelled out as those of its days on which the key has rows, and rows and
+    periods meet on equal days.
     """
-    turns = F.explode(F.array("first_day", F.date_add("last_day", 1))).alias("_turn")
-    timelines = periods.select(key, turns).groupBy(key).agg(F.collect_set("_turn").alias("_turns"))
-    covered = F.filter("_turns", lambda turn: (turn >= F.col("first_day")) & _lasts_until(turn))
-    spells = (
-        join_summary(periods, timelines, key)
-        .select(key, value, F.explode(covered).alias("_spell"))
-        .groupBy(key, "_spell", value)
+    counts = periods.groupBy(key).count()
+    crowded = materialized(counts.filter(F.col("count") > few_periods).select(key))
+    both = (dated, periods.select(key, value, "first_day", "last_day"))
+    tried = _try_each_period(*(side.join(crowded, key, "left_anti") for side in both), key, value)
+    met = _meet_on_days(*(side.join(crowded, key, "left_semi") for side in both), key, value)
+    return spread(tried.unionByName(met))
+
+
+def _try_each_period(dated: DataFrame, periods: DataFrame, key: str, value: str) -> DataFrame:
+    in_force = (F.col(key) == F.col("_key")) & _holds(F.col("day"))
+    counted = periods.withColumnRenamed(key, "_key").withColumn("period_count", F.lit(1))
+    return dated.join(counted, in_force, "left").select(*dated.columns, value, "period_count")
+
+
+def _meet_on_days(dated: DataFrame, periods: DataFrame, key: str, value: str) -> DataFrame:
+    busy_days = dated.groupBy(key).agg(F.collect_set("day").alias("_days"))
+    covering = join_summary(periods, busy_days, key).withColumn("_days", F.filter("_days", _holds))
+    in_force = (
+        spread(covering)
+        .select(key, value, F.explode("_days").alias("day"))
+        .groupBy(key, "day", value)
         .agg(F.count("*").alias("period_count"))
     )
-    current_spell = F.array_max(F.filter("_turns", lambda turn: turn <= F.col("day")))
-    return (
-        join_summary(dated, timelines, key, "left")
-        .withColumn("_spell", current_spell)
-        .join(spells, [key, "_spell"], "left")
-        .select(*dated.columns, value, "period_count")
-    )
+    return dated.join(in_force, [key, "day"], "left")
 
 
 def overlapping(periods: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from salesloom.functions.ratios import ratio
 from salesloom.operators.joins import join_summary
 from salesloom.operators.ordering import Slices, with_rank, with_running_sum
 from salesloom.operators.top import top_per_group
-from salesloom.plans.dimensions import located_customers, located_reps
+from salesloom.plans.dimensions import with_customer, with_rep_region
 from salesloom.plans.revenue import (
     country_month_revenue,
     customer_revenue,
@@ -84,7 +84,7 @@ def running_total_quarter(spark: SparkSession, source: Source) -> DataFrame:
     orders = (
         orders_with_lines(star)
         .filter(star.calendar.holds("order_date"))
-        .join(located_reps(star), "sales_rep_id")
+        .transform(with_rep_region, star)
         .select("region_name", *year_and_quarter("order_date"), "order_date", "order_id", "net")
     )
     ids = Slices.of(star.orders, "order_id")
@@ -122,7 +122,7 @@ def latest_quarter_revenue(star: Star, as_of: date | None) -> DataFrame:
 def rank_by_attainment(star: Star, reps: DataFrame) -> DataFrame:
     """Rank reps in their region by ``revenue`` over ``quota``, and add the region's average."""
     attained = materialized(
-        reps.join(located_reps(star), "sales_rep_id")
+        with_rep_region(reps, star)
         .select("sales_rep_id", "full_name", "region_name", "revenue", "quota")
         .withColumn("attainment", ratio("revenue", "quota"))
     )
@@ -132,9 +132,7 @@ def rank_by_attainment(star: Star, reps: DataFrame) -> DataFrame:
 
 
 def _best_per_country(star: Star, customers: DataFrame, top: int) -> DataFrame:
-    located = customers.withColumnRenamed("net", "revenue").join(
-        located_customers(star), "customer_id"
-    )
+    located = with_customer(customers.withColumnRenamed("net", "revenue"), star)
     return top_per_group(located, "country", [F.desc("revenue"), "customer_id"], top, "rn")
 
 
@@ -165,11 +163,10 @@ def products_never_in_high_rev_regions(
 ) -> DataFrame:
     """Products never ordered in any region whose net revenue was high in the last twelve months."""
     star = open_star(spark, source)
-    customers = located_customers(star)
     recent = orders_with_lines(star, F.col("order_date") >= star.cutoff(as_of, 12))
-    regions = sum_orders(recent.join(customers, "customer_id"), "region_id")
+    regions = sum_orders(with_customer(recent, star), "region_id")
     strong = regions.filter(F.col("net") > exact(revenue_above)).select("region_id")
-    buyers = join_summary(customers, strong, "region_id")
+    buyers = join_summary(star.customers, strong, "region_id", "left_semi")
     orders = star.orders.join(buyers, "customer_id", "left_semi")
     sold = star.lines.join(orders, "order_id", "left_semi").select("product_id").distinct()
     return star.products.join(sold, "product_id", "left_anti").select("product_id", "product_name")

@@ -10,7 +10,6 @@ from salesloom.functions.dates import date_literal, in_quarter_of
 from salesloom.functions.money import Number, exact
 from salesloom.functions.status import is_open
 from salesloom.functions.text import contains_any
-from salesloom.plans.dimensions import located_customers
 from salesloom.plans.revenue import (
     customer_revenue,
     orders_with_lines,
@@ -29,9 +28,10 @@ def gold_high_credit_customers(
     credit_above: Number = 50_000,
 ) -> DataFrame:
     """One country's customers of one tier with a high credit limit, the highest first."""
+    star = open_star(spark, source)
     wanted = (F.col("country") == country) & (F.col("tier") == tier)
     return (
-        located_customers(open_star(spark, source))
+        star.customers.join(star.regions, "region_id")
         .filter(wanted & (F.col("credit_limit") > exact(credit_above)))
         .select("customer_code", "customer_name", "tier", "credit_limit", "country", "region_name")
         .orderBy(F.desc("credit_limit"))
@@ -93,7 +93,8 @@ def delayed_orders(
 ) -> DataFrame:
     """One country's orders that shipped late. Orders that have not shipped are not listed."""
     star = open_star(spark, source)
-    customers = located_customers(star).filter(F.col("country") == country)
+    regions = star.regions.filter(F.col("country") == country)
+    customers = star.customers.join(regions, "region_id", "left_semi")
     return (
         star.orders.filter(F.datediff("shipping_date", "order_date") > days_above)
         .join(customers, "customer_id", "left_semi")

@@ -1,4 +1,8 @@
-"""Dimensions joined to their parents. A row whose parent is unknown drops out."""
+"""Attach dimensions to rows. A row whose dimension or its parent is unknown drops out.
+
+Each table is joined to the rows in turn. Joining a dimension to its parent first would hide its
+size from Spark, which might then broadcast the facts instead.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,29 +10,34 @@ from pyspark.sql import functions as F
 from salesloom.sources.star import Star
 
 
-def located_customers(star: Star) -> DataFrame:
-    """Customers with the country, name and territory of their region."""
-    return star.customers.drop("created_at").join(star.regions, "region_id")
+def with_customer(rows: DataFrame, star: Star) -> DataFrame:
+    """Add the customer, and the country, name and territory of its region."""
+    customers = star.customers.drop("created_at")
+    return rows.join(customers, "customer_id").join(star.regions, "region_id")
+
 
+def with_rep_region(rows: DataFrame, star: Star) -> DataFrame:
+    """Add the rep, and the country, name and territory of the rep's own region."""
+    return rows.join(star.reps.drop("created_at"), "sales_rep_id").join(star.regions, "region_id")
 
-def located_reps(star: Star) -> DataFrame:
-    """Reps with the country, name and territory of their own region."""
-    return star.reps.drop("created_at").join(star.regions, "region_id")
 
+def with_rep_name(rows: DataFrame, star: Star) -> DataFrame:
+    """Add ``employee_code`` and ``sales_rep_name``, whether or not the rep's region is known."""
+    name = F.col("full_name").alias("sales_rep_name")
+    return rows.join(star.reps.select("sales_rep_id", "employee_code", name), "sales_rep_id")
 
-def categorised_products(star: Star) -> DataFrame:
-    """Products with the name of their own category."""
-    names = star.categories.select("category_id", "category_name")
-    return star.products.drop("created_at").join(names, "category_id")
 
+def with_product(rows: DataFrame, star: Star) -> DataFrame:
+    """Add the product and its own category."""
+    products = star.products.drop("created_at")
+    return rows.join(products, "product_id").join(star.categories, "category_id")
 
-def named_reps(star: Star) -> DataFrame:
-    """Every rep's id, code and ``sales_rep_name``, whether or not the rep's region is known."""
-    name = F.col("full_name").alias("sales_rep_name")
-    return star.reps.select("sales_rep_id", "employee_code", name)
 
+def with_order(rows: DataFrame, star: Star) -> DataFrame:
+    """Add the order with its customer, the customer's region and its rep.
 
-def booked_orders(star: Star) -> DataFrame:
-    """Orders with their customer, the customer's region and their rep."""
-    with_customer = star.orders.join(located_customers(star), "customer_id")
-    return with_customer.join(named_reps(star), "sales_rep_id")
+    The orders meet their dimensions first, so that the far more numerous rows are shuffled only
+    once. Both sides grow with sales, so neither is ever broadcast.
+    """
+    orders = with_rep_name(with_customer(star.orders, star), star)
+    return rows.join(orders.hint("merge"), "order_id")

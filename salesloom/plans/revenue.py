@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.dates import year_and_month
 from salesloom.functions.money import gross_amount, gross_sum, net_amount
 from salesloom.operators.joins import within_span
-from salesloom.plans.dimensions import located_customers
+from salesloom.plans.dimensions import with_customer
 from salesloom.sources.star import Star, reusable
 
 
@@ -64,7 +64,7 @@ def customer_revenue(star: Star) -> DataFrame:
 def country_month_revenue(star: Star) -> DataFrame:
     """Totals per customer's ``country``, ``year`` and ``month``, for orders in the calendar."""
     orders = orders_with_lines(star).filter(star.calendar.holds("order_date"))
-    located = orders.join(located_customers(star), "customer_id")
+    located = with_customer(orders, star)
     return sum_orders(located, "country", *year_and_month("order_date"))
 
 

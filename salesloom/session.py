@@ -10,14 +10,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These settings only affect speed. Every job gives the same rows in a session without them.
-TUNING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Settings for a session that the library starts itself. No result depends on them.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Join by hash instead of sorting wherever every measured partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let several tasks share a small file. Decimal arithmetic costs far more than opening it.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A run of many reports compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Do not record a Python call site for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 CONCURRENT_JOBS = 8
@@ -26,16 +29,11 @@ CONCURRENT_JOBS = 8
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``settings`` and whatever ``spark-submit`` passes win over ``TUNING``."""
-    builder = SparkSession.builder.appName("salesloom").config("spark.ui.enabled", "false")
+    """Start a session with ``DEFAULT_SETTINGS``, which ``settings`` can override and add to."""
+    builder = SparkSession.builder.appName("salesloom")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for name, value in TUNING.items():
-        if not given.contains(name):
-            spark.conf.set(name, value)
-    return spark
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_together(

@@ -7,7 +7,7 @@ from salesloom.functions.dates import month_start
 from salesloom.layers.summary import gross_margin
 from salesloom.layers.totals import order_sales
 from salesloom.operators.joins import with_match_flag, within_span
-from salesloom.plans.dimensions import located_customers
+from salesloom.plans.dimensions import with_customer
 from salesloom.sources.schema import LINES, ORDERS
 from salesloom.sources.scratch import fresh_folder
 from salesloom.sources.star import Source, Star, open_star
@@ -64,7 +64,7 @@ def _postings(star: Star, lines: DataFrame, earlier: DataFrame) -> DataFrame:
     arrived = star.with_stored({LINES.name: lines, ORDERS.name: star.orders.filter(is_near)})
     counted = earlier.filter(is_near & (F.col("order_count") == 1)).select("order_id")
     orders = with_match_flag(order_sales(arrived), "order_id", counted, "was_counted")
-    return orders.join(located_customers(star), "customer_id").select(
+    return with_customer(orders, star).select(
         *("order_id", "country", "region_name"),
         month_start("order_date").alias("month"),
         F.col("revenue").alias("total_revenue"),
