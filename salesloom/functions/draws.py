@@ -9,7 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Seed = int | str
+# Draws on the same key are independent if their seeds differ, as (7, "price") and (7, "day") do.
+Seed = int | tuple
 
 _DOUBLE_BITS = 53
 
@@ -26,11 +27,11 @@ def uniform(key: Column | str, seed: Seed) -> Column:
 
 
 def whole_number(key: Column | str, seed: Seed, low: int, high: int) -> Column:
-    """A bigint from ``low`` to ``high``, both included."""
-    return F.pmod(lottery_ticket(key, seed), F.lit(high - low + 1)) + low
+    """An int from ``low`` to ``high``, both included."""
+    return F.pmod(lottery_ticket(key, seed), F.lit(high - low + 1)).cast("int") + low
 
 
 def weighted_choice(key: Column | str, seed: Seed, weights: Mapping[str, int]) -> Column:
     """One of the labels, as likely as its small whole-number weight says."""
     urn = [label for label, weight in weights.items() for _ in range(weight)]
-    return F.get(F.lit(urn), whole_number(key, seed, 0, len(urn) - 1).cast("int"))
+    return F.get(F.lit(urn), whole_number(key, seed, 0, len(urn) - 1))

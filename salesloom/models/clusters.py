@@ -41,5 +41,6 @@ def rfm_clusters(
     points = customers.withColumn("logs", logs)
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
-    model = KMeans(k=clusters, seed=seed, tol=TOLERANCE, predictionCol="cluster").fit(scaled)
-    return model.transform(scaled).select(*customers.columns, "cluster")
+    # The default solver fails where there are fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, tol=TOLERANCE, solver="row", predictionCol="cluster")
+    return kmeans.fit(scaled).transform(scaled).select(*customers.columns, "cluster")

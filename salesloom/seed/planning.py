@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.dates import date_literal, quarter_end, quarter_start
+from salesloom.functions.dates import quarter_end, quarter_start
 from salesloom.functions.money import gross_sum
 from salesloom.operators.dealing import deal
 from salesloom.operators.ordering import with_row_numbers
@@ -13,6 +13,8 @@ from salesloom.sources.schema import ASSIGNMENTS
 from salesloom.sources.star import Source, Star, open_star
 from salesloom.sources.store import TableStore
 
+QUOTA_YEARS = (2022, 2024)
+
 
 def rep_quarters(star: Star, first_year: int, last_year: int) -> DataFrame:
     """One row per rep and quarter of those years, with ``period_start`` and ``period_end``."""
@@ -24,7 +26,11 @@ def rep_quarters(star: Star, first_year: int, last_year: int) -> DataFrame:
 
 
 def quota_grid(
-    spark: SparkSession, source: Source, *, first_year: int = 2022, last_year: int = 2024
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_year: int = QUOTA_YEARS[0],
+    last_year: int = QUOTA_YEARS[1],
 ) -> DataFrame:
     """Every rep and quarter with the quotas that start in it, to show what is still missing."""
     star = open_star(spark, source)
@@ -49,12 +55,13 @@ def assignment_round_robin(
 
     Both go by ascending id. The assignments are open and numbered from 1 without gaps.
     """
-    star = open_star(spark, source)
+    assignments = deal_customers(open_star(spark, source), start_date)
+    return TableStore(spark, target).publish(ASSIGNMENTS.name, assignments)
+
+
+def deal_customers(star: Star, start_date: date, share_of_reps: float = 1.0) -> DataFrame:
+    """One open assignment per customer, with the reps taking turns."""
     customers = with_row_numbers(star.customers, "customer_id", "assignment_id")
     reps = star.reps.select("sales_rep_id")
-    assignments = (
-        deal(customers, F.col("assignment_id") - 1, reps, "sales_rep_id")
-        .withColumns({"start_date": date_literal(start_date), "end_date": date_literal(None)})
-        .select(*ASSIGNMENTS.columns)
-    )
-    return TableStore(spark, target).publish(ASSIGNMENTS.name, assignments)
+    dealt = deal(customers, F.col("assignment_id") - 1, reps, "sales_rep_id", share_of_reps)
+    return ASSIGNMENTS.conform(dealt.withColumn("start_date", F.lit(start_date)))

@@ -33,7 +33,7 @@ def returns_category_sample(spark: SparkSession, source: Source, *, seed: int =
     The line with the lowest ticket wins, which each task can narrow down before the shuffle.
     """
     star = open_star(spark, source)
-    ticket = lottery_ticket("line_item_id", f"category {seed}")
+    ticket = lottery_ticket("line_item_id", (seed, "category"))
     details = ("line_item_id", "order_date", "unit_price", "discount")
     winners = (
         star.lines.join(star.orders, "order_id")

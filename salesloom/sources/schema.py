@@ -5,6 +5,9 @@ Parquet enforces none of these rules, so the input may break any of them.
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from salesloom.functions.status import DEFAULT_STATUS, MAX_STATUS_LENGTH
 
 CALENDAR_TABLE = "dim_date"
@@ -50,6 +53,12 @@ class Table:
     def type_of(self, column: str) -> str:
         return self.fields[self.columns.index(column)].type
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of ``rows`` in their declared types. A missing one is null."""
+        missing = {column: F.lit(None) for column in self.columns if column not in rows.columns}
+        typed = (F.col(field.name).cast(field.type) for field in self.fields)
+        return rows.withColumns(missing).select(*typed)
+
 
 REGIONS = Table(
     "dim_regions",
