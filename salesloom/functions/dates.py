@@ -57,7 +57,7 @@ def quarter_end(day: Column | str) -> Column:
 
 
 def in_quarter_of(day: Column, column: str) -> Column:
-    """Whether ``column`` lies in the quarter of a constant day, as a range that reaches the scan."""
+    """Whether ``column`` lies in the quarter of a fixed day, as a range that reaches the scan."""
     return F.col(column).between(quarter_start(day), quarter_end(day))
 
 

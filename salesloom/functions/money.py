@@ -5,9 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sums of prices have two decimals; sums of discounted prices have four.
+# The type of a sum of prices. A sum of discounted prices is a decimal(38,4) by itself.
 GROSS_TOTAL = "decimal(38,2)"
-NET_TOTAL = "decimal(38,4)"
 
 Number = int | float | Decimal
 

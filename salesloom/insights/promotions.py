@@ -23,9 +23,8 @@ def promotion_uplift(spark: SparkSession, source: Source) -> DataFrame:
     )
     start, end = F.col("start_date"), F.col("end_date")
     eve = F.date_sub(start, 1)
-    both_phases = F.array(
-        _phase("promo", start, end), _phase("baseline", F.date_sub(eve, F.datediff(end, start)), eve)
-    )
+    baseline_start = F.date_sub(eve, F.datediff(end, start))
+    both_phases = F.array(_phase("promo", start, end), _phase("baseline", baseline_start, eve))
     phases = star.promotions.select("promotion_id", "product_id", F.inline(both_phases))
     side_by_side = (
         F.max(F.when(F.col("phase") == phase, F.col(amount))).alias(f"{phase}_{amount}")

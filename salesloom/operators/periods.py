@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.operators.joins import join_summary, spread
-from salesloom.sources.scratch import materialized
 
-FEW_PERIODS = 64
+FEW_PERIODS = 256
 
 
 def _edges(opening: Column, closing: Column) -> Column:
@@ -99,22 +98,21 @@ def join_in_force(
 
     A result row stands for ``period_count`` periods with that value. A null ``last_day`` is open.
 
-    Where a key has at most ``few_periods``, each row is simply tried against each. For the other
-    keys, a period is spelled out as those of its days on which the key has rows, and rows and
-    periods meet on equal days.
+    While no key has more than ``few_periods``, each row is simply tried against each. Beyond that,
+    a period is spelled out as those of its days on which its key has rows, and rows and periods
+    meet on equal days. That takes more shuffles, but forms no pair that is not in the result.
     """
-    counts = periods.groupBy(key).count()
-    crowded = materialized(counts.filter(F.col("count") > few_periods).select(key))
-    both = (dated, periods.select(key, value, "first_day", "last_day"))
-    tried = _try_each_period(*(side.join(crowded, key, "left_anti") for side in both), key, value)
-    met = _meet_on_days(*(side.join(crowded, key, "left_semi") for side in both), key, value)
-    return spread(tried.unionByName(met))
+    if periods.groupBy(key).count().filter(F.col("count") > few_periods).isEmpty():
+        return _try_each_period(dated, periods, key, value)
+    return _meet_on_days(dated, periods, key, value)
 
 
 def _try_each_period(dated: DataFrame, periods: DataFrame, key: str, value: str) -> DataFrame:
-    in_force = (F.col(key) == F.col("_key")) & _holds(F.col("day"))
-    counted = periods.withColumnRenamed(key, "_key").withColumn("period_count", F.lit(1))
-    return dated.join(counted, in_force, "left").select(*dated.columns, value, "period_count")
+    counted = periods.select(
+        F.col(key).alias("_key"), value, "first_day", "last_day", F.lit(1).alias("period_count")
+    )
+    pairs = dated.join(counted, (F.col(key) == F.col("_key")) & _holds(F.col("day")), "left")
+    return spread(pairs.select(*dated.columns, value, "period_count"))
 
 
 def _meet_on_days(dated: DataFrame, periods: DataFrame, key: str, value: str) -> DataFrame:

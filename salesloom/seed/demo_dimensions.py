@@ -54,8 +54,8 @@ def products(star: Star, count: int, seed: Seed) -> DataFrame:
     is_cheap = key <= count * HIGH_MARGIN_SHARE
 
     def draw(purpose: str, cheap: tuple[int, int], dear: tuple[int, int]) -> Column:
-        cheap_draw, dear_draw = (whole_number(key, (seed, purpose), *ends) for ends in (cheap, dear))
-        return F.when(is_cheap, cheap_draw).otherwise(dear_draw)
+        if_cheap, if_dear = (whole_number(key, (seed, purpose), *ends) for ends in (cheap, dear))
+        return F.when(is_cheap, if_cheap).otherwise(if_dear)
 
     cost = draw("cost", cheap=(10, 60), dear=(100, 500))
     edition = weighted_choice(key, (seed, "edition"), EDITIONS)

@@ -1,5 +1,6 @@
 with marked as (
-    select *, order_id in (select order_id from fact_sales_orders where customer_id <= 40) as selected
+    select *,
+           order_id in (select order_id from fact_sales_orders where customer_id <= 40) as selected
     from fact_order_line_items
 ),
 updated as (

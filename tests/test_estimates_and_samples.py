@@ -110,7 +110,7 @@ def test_each_line_of_a_category_is_equally_likely(spark, tmp_path):
 @pytest.mark.parametrize("draw", [returns_line_sample, returns_category_sample])
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark, small_sample, draw):
     star = Star(spark, small_sample)
-    reordered = star.lines.repartition(5).sortWithinPartitions(F.desc("quantity"))
+    lines = star.lines.repartition(5).sortWithinPartitions(F.desc("quantity"))
     first = draw(spark, star, seed=3).collect()
-    assert_same_rows(draw(spark, star.with_stored({LINES.name: reordered}), seed=3).collect(), first)
+    assert_same_rows(draw(spark, star.with_stored({LINES.name: lines}), seed=3).collect(), first)
     assert set(draw(spark, star, seed=4).collect()) != set(first)

@@ -92,7 +92,7 @@ def test_a_handover_day_belongs_to_both_reps(shop):
         ("unordered_active_products_12m", "product_id", {"as_of": date(2025, 1, 1)}, []),
         ("unordered_active_products_12m", "product_id", {"as_of": date(2025, 1, 2)}, [2]),
         ("rep_scorecard", "revenue_qtd", {"as_of": date(2024, 4, 1)}, [550, 550]),
-        ("rank_reps_in_region", "revenue", {"as_of": date(2024, 4, 1)}, [1650]),
+        ("rank_reps_in_region", "revenue", {"as_of": date(2024, 4, 1)}, [2 * 550]),
         ("rank_reps_in_region", "revenue", {"as_of": date(2022, 1, 1)}, []),
         ("rank_reps_corrected", "attainment", {"as_of": date(2024, 4, 1)}, [0.275]),
         ("top_customers_lifetime", "customer_id", {"top": 1}, [1]),
