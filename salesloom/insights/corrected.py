@@ -15,11 +15,9 @@ from salesloom.functions.ratios import percent, ratio
 from salesloom.layers.detail import base_returns
 from salesloom.layers.summary import summary_quota_quarter, summary_sales
 from salesloom.layers.totals import order_sales
-from salesloom.operators.periods import sum_over_periods
 from salesloom.packs.analytics import latest_quarter_revenue, rank_by_attainment
 from salesloom.plans.dimensions import with_customer, with_order, with_product, with_rep_region
-from salesloom.plans.quotas import quota_periods
-from salesloom.plans.revenue import order_totals
+from salesloom.plans.quotas import quota_totals
 from salesloom.sources.star import Source, Star, open_star
 
 MONTHS_PER_QUARTER = 3
@@ -107,18 +105,10 @@ def returns_by_sale_month(spark: SparkSession, source: Source) -> DataFrame:
 
 def quota_attainment_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """Each quota with the orders and net revenue of its rep inside the quota's own period."""
-    star = open_star(spark, source)
-    orders = order_totals(star).select(
-        "sales_rep_id",
-        F.col("order_date").alias("day"),
-        F.lit(1).alias("order_count"),
-        F.col("net").alias("revenue"),
-    )
-    totals = ["order_count", "revenue"]
-    shown = ["quota_id", "sales_rep_id", "period_start", "period_end", "quota_amount"]
-    quotas = quota_periods(star).select(*shown, "first_day", "last_day")
-    return sum_over_periods(quotas, orders, "sales_rep_id", totals).select(
-        *shown, *totals, percent("revenue", "quota_amount").alias("attainment_pct")
+    return quota_totals(open_star(spark, source)).select(
+        *("quota_id", "sales_rep_id", "period_start", "period_end", "quota_amount"),
+        *("order_count", "revenue"),
+        percent("revenue", "quota_amount").alias("attainment_pct"),
     )
 
 

@@ -7,26 +7,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.sources.scratch import materialized
+
 REGULARISATION = 0.001
 TOLERANCE = 1e-4
+# Features are taken to the nearest multiple of this step.
+FEATURE_STEP = 0.125
 
 
 def learn_probability(examples: DataFrame, features: Mapping[str, Column], label: Column) -> Column:
     """Fit the boolean ``label``, and return its probability as an expression over the features.
 
     The expression scores any rows that have the examples' columns. A null feature counts as 0.
-    Examples that do not show both outcomes teach no more than their smoothed share.
+    Features should be flags or logarithms: examples that are equal to within ``FEATURE_STEP`` are
+    merged into one with a weight, so the iterations of the fit read a small table.
     """
-    values = [F.zeroifnull(feature.cast("double")) for feature in features.values()]
-    training = examples.select(
-        array_to_vector(F.array(*values)).alias("features"), label.cast("double").alias("label")
-    ).persist()
-    try:
-        count, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positive in (0, count):
-            return F.lit((positive + 1) / (count + 2))
-        model = LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE).fit(training)
-    finally:
-        training.unpersist()
-    terms = (value * float(weight) for value, weight in zip(values, model.coefficients))
+    values = {name: F.zeroifnull(feature.cast("double")) for name, feature in features.items()}
+    steps = (F.rint(value / FEATURE_STEP).alias(name) for name, value in values.items())
+    merged = materialized(examples.groupBy(*steps, label.cast("int").alias("label")).count())
+    outcomes = dict(merged.groupBy("label").sum("count").collect())
+    if len(outcomes) < 2:
+        # Without both outcomes there is nothing to learn but a smoothed share.
+        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
+    vector = array_to_vector(F.array(*(F.col(name) * FEATURE_STEP for name in values)))
+    regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=TOLERANCE)
+    model = regression.fit(merged.withColumn("features", vector))
+    terms = (value * float(weight) for value, weight in zip(values.values(), model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -31,16 +31,14 @@ def return_risk_model(
     star = open_star(spark, source)
     cutoff, training_start = star.cutoff(as_of, 12), star.cutoff(as_of, 24)
     day = F.col("order_date")
-    lines = materialized(_lines_with_outcome(star))
     came_back = F.coalesce(F.col("first_return") < cutoff, F.lit(False))
-    history = lines.filter(day < cutoff).withColumn("came_back", came_back)
-    recent = lines.filter(day >= training_start).withColumn("is_scored", day >= cutoff)
-    recent = materialized(_with_track_records(recent, history, day < training_start))
-    settled = recent.filter(day < F.date_sub(cutoff, SETTLING_DAYS))
-    return recent.filter("is_scored").select(
+    lines = materialized(_lines_with_outcome(star)).withColumn("came_back", came_back)
+    examples = _lines_since(training_start, lines).filter(day < F.date_sub(cutoff, SETTLING_DAYS))
+    probability = learn_probability(examples, _features(), F.col("came_back"))
+    return _lines_since(cutoff, lines).select(
         "line_item_id",
         F.col("first_return").isNotNull().alias("was_returned"),
-        learn_probability(settled, _features(), came_back).alias("return_probability"),
+        probability.alias("return_probability"),
     )
 
 
@@ -57,25 +55,20 @@ def _lines_with_outcome(star: Star) -> DataFrame:
     )
 
 
-def _with_track_records(lines: DataFrame, history: DataFrame, is_old: Column) -> DataFrame:
-    """Add ``<key>_risk``: the log of a key's return rate over the overall one.
+def _lines_since(start: Column, lines: DataFrame) -> DataFrame:
+    """The lines ordered from ``start`` on, with what the earlier lines say about their keys.
 
-    Scored lines get it from the whole history, the others from its old part only.
+    ``<key>_risk`` is the logarithm of the key's return rate over the overall rate.
     """
-    overall = history.agg((F.count_if("came_back") + 1) / (F.count("*") + 2)).first()[0]
-
-    def risk(counts: Column) -> Column:
-        returned = F.count_if(counts & F.col("came_back")) + PRIOR_LINES * overall
-        return F.log(returned / (F.count_if(counts) + PRIOR_LINES) / overall)
-
-    chosen = F.when(F.col("is_scored"), F.col("whole")).otherwise(F.col("old"))
+    is_earlier = F.col("order_date") < start
+    history, recent = lines.filter(is_earlier), lines.filter(~is_earlier)
+    returned, ordered = F.count_if("came_back"), F.count("*")
+    overall = history.agg((returned + 1) / (ordered + 2)).first()[0]
+    risk = F.log((returned / overall + PRIOR_LINES) / (ordered + PRIOR_LINES))
     for key in TRACKED:
-        records = history.groupBy(key).agg(
-            risk(F.lit(True)).alias("whole"), risk(is_old).alias("old")
-        )
-        lines = join_summary(lines, records, key, "left")
-        lines = lines.withColumn(f"{key}_risk", chosen).drop("whole", "old", key)
-    return lines
+        track_records = history.groupBy(key).agg(risk.alias(f"{key}_risk"))
+        recent = join_summary(recent, track_records, key, "left")
+    return recent
 
 
 def _features() -> dict[str, Column]:

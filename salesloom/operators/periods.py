@@ -1,8 +1,9 @@
 """Dated rows against periods: quotas, campaigns and assignments.
 
-The obvious join, on the key with the day between two dates, compares every row of a key with
-every period of that key, which never ends for a key that has many of both. These operators go
-day by day instead. A window or list here holds one entry per day, however many rows the key has.
+The obvious join tries every row of a key against every period of that key. That is the fastest
+way while all keys have few periods, and it never ends for a key that has many of both. So the
+operators count first, and beyond ``few_periods`` go day by day instead, with the same result.
+A window or list then holds one entry per day, however many rows and periods the key has.
 
 Dated rows have the column ``day``. Periods have ``first_day`` and ``last_day``, both included.
 A period that ends before it starts holds no day.
@@ -18,77 +19,25 @@ from salesloom.operators.joins import join_summary, spread
 FEW_PERIODS = 256
 
 
-def _edges(opening: Column, closing: Column) -> Column:
-    """Two rows per period, with the columns ``day`` and ``_sign``."""
-    return F.inline(
-        F.array(
-            F.struct(opening.alias("day"), F.lit(1).alias("_sign")),
-            F.struct(closing.alias("day"), F.lit(-1).alias("_sign")),
-        )
-    )
-
-
-def _daily_sums(key: str, columns: Sequence[str], left: DataFrame, right: DataFrame) -> DataFrame:
-    both = left.unionByName(right, allowMissingColumns=True)
-    return both.groupBy(key, "day").agg(*(F.sum(column).alias(column) for column in columns))
-
-
-def _sums_to_date(key: str, columns: Sequence[str]) -> dict[str, Column]:
-    days = Window.partitionBy(key).orderBy("day")
-    to_date = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return {column: F.sum(column).over(to_date) for column in columns}
-
-
-def _lasts_until(day: Column) -> Column:
-    return F.col("last_day").isNull() | (F.col("last_day") >= day)
-
-
-def _holds(day: Column) -> Column:
-    return (F.col("first_day") <= day) & _lasts_until(day)
-
-
 def sum_over_periods(
-    periods: DataFrame, dated: DataFrame, key: str, amounts: Sequence[str]
+    periods: DataFrame,
+    dated: DataFrame,
+    key: str,
+    amounts: Sequence[str],
+    few_periods: int = FEW_PERIODS,
 ) -> DataFrame:
     """Add to each period the sums of ``amounts`` over its key's rows in it, 0 if there are none.
 
-    A sum is the running sum on the period's last day less that on the eve of its first.
     ``periods`` must have no repeated row and no open end.
     """
-    eve = F.date_sub("first_day", 1)
-    edges = periods.select("*", _edges(F.greatest("last_day", eve), eve))
-    asked = edges.select(key, "day", F.lit(1).alias("_asked"))
-    to_date = (
-        _daily_sums(key, [*amounts, "_asked"], dated.select(key, "day", *amounts), asked)
-        .withColumns(_sums_to_date(key, amounts))
-        .filter(F.col("_asked").isNotNull())
-    )
-    sums = [F.zeroifnull(F.sum(F.col(name) * F.col("_sign"))).alias(name) for name in amounts]
-    return edges.join(to_date, [key, "day"]).groupBy(*periods.columns).agg(*sums)
-
-
-def days_in_periods(
-    dated: DataFrame, periods: DataFrame, key: str, amounts: Sequence[str], period_amount: str
-) -> DataFrame:
-    """One row per key and day that has rows and lies in at least one of the key's periods.
-
-    ``amounts`` are summed over the day's rows. ``period_count`` counts the periods that hold the
-    day, and ``period_amount`` is summed over them. ``periods`` must have no open end.
-    """
-    changes = (
-        periods.filter(F.col("first_day") <= F.col("last_day"))
-        .select(key, period_amount, _edges(F.col("first_day"), F.date_add("last_day", 1)))
-        .withColumn(period_amount, F.col(period_amount) * F.col("_sign"))
-        .withColumnRenamed("_sign", "period_count")
-    )
-    rows = dated.select(key, "day", *amounts, F.lit(1).alias("_rows"))
-    in_force = ["period_count", period_amount]
-    return (
-        _daily_sums(key, [*amounts, *in_force, "_rows"], rows, changes)
-        .withColumns(_sums_to_date(key, in_force))
-        .filter(F.col("_rows").isNotNull() & (F.col("period_count") > 0))
-        .drop("_rows")
-    )
+    dated = dated.select(key, "day", *amounts)
+    if _has_at_most(periods, key, few_periods):
+        matches = _try_each_period(dated, periods, key, "inner")
+        terms = matches.unionByName(periods, allowMissingColumns=True)
+    else:
+        terms = _running_sums_at_both_ends(periods, dated, key, amounts)
+    sums = (F.zeroifnull(F.sum(amount)).alias(amount) for amount in amounts)
+    return terms.groupBy(*periods.columns).agg(*sums)
 
 
 def join_in_force(
@@ -97,38 +46,19 @@ def join_in_force(
     """Left join each row with the ``value`` of each of its key's periods that holds its day.
 
     A result row stands for ``period_count`` periods with that value. A null ``last_day`` is open.
-
-    While no key has more than ``few_periods``, each row is simply tried against each. Beyond that,
-    a period is spelled out as those of its days on which its key has rows, and rows and periods
-    meet on equal days. That takes more shuffles, but forms no pair that is not in the result.
     """
-    if periods.groupBy(key).count().filter(F.col("count") > few_periods).isEmpty():
-        return _try_each_period(dated, periods, key, value)
-    return _meet_on_days(dated, periods, key, value)
-
-
-def _try_each_period(dated: DataFrame, periods: DataFrame, key: str, value: str) -> DataFrame:
-    counted = periods.select(
-        F.col(key).alias("_key"), value, "first_day", "last_day", F.lit(1).alias("period_count")
-    )
-    pairs = dated.join(counted, (F.col(key) == F.col("_key")) & _holds(F.col("day")), "left")
-    return spread(pairs.select(*dated.columns, value, "period_count"))
-
-
-def _meet_on_days(dated: DataFrame, periods: DataFrame, key: str, value: str) -> DataFrame:
-    busy_days = dated.groupBy(key).agg(F.collect_set("day").alias("_days"))
-    covering = join_summary(periods, busy_days, key).withColumn("_days", F.filter("_days", _holds))
-    in_force = (
-        spread(covering)
-        .select(key, value, F.explode("_days").alias("day"))
-        .groupBy(key, "day", value)
-        .agg(F.count("*").alias("period_count"))
-    )
-    return dated.join(in_force, [key, "day"], "left")
+    periods = periods.select(key, value, "first_day", "last_day")
+    if _has_at_most(periods, key, few_periods):
+        pairs = _try_each_period(dated, periods.withColumn("period_count", F.lit(1)), key, "left")
+        return spread(pairs.drop("first_day", "last_day"))
+    return dated.join(_values_by_day(periods, dated, key, value), [key, "day"], "left")
 
 
 def overlapping(periods: DataFrame, key: str) -> DataFrame:
-    """The periods that share a day with another one of their key. A null ``last_day`` is open."""
+    """The periods that share a day with another one of their key. A null ``last_day`` is open.
+
+    A period does if another holds its first day, or if it lasts until the next one starts.
+    """
     proper = periods.filter(_lasts_until(F.col("first_day")))
     starts = Window.partitionBy(key).orderBy("first_day")
     earlier = starts.rowsBetween(Window.unboundedPreceding, -1)
@@ -153,3 +83,57 @@ def overlapping(periods: DataFrame, key: str) -> DataFrame:
         .filter(F.col("_shares_start") | reaches_next)
         .select(*periods.columns)
     )
+
+
+def _lasts_until(day: Column) -> Column:
+    return F.col("last_day").isNull() | (F.col("last_day") >= day)
+
+
+def _holds(day: Column) -> Column:
+    return (F.col("first_day") <= day) & _lasts_until(day)
+
+
+def _has_at_most(periods: DataFrame, key: str, limit: int) -> bool:
+    most = periods.groupBy(key).count().agg(F.max("count")).first()[0]
+    return most is None or most <= limit
+
+
+def _try_each_period(dated: DataFrame, periods: DataFrame, key: str, how: str) -> DataFrame:
+    in_force = (F.col(key) == F.col("_key")) & _holds(F.col("day"))
+    return dated.join(periods.withColumnRenamed(key, "_key"), in_force, how).drop("_key")
+
+
+def _running_sums_at_both_ends(
+    periods: DataFrame, dated: DataFrame, key: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Two terms per period: the sums up to its last day, and minus those up to its eve."""
+    eve = F.date_sub("first_day", 1)
+    both_ends = F.array(
+        F.struct(F.greatest("last_day", eve).alias("day"), F.lit(1).alias("_sign")),
+        F.struct(eve.alias("day"), F.lit(-1).alias("_sign")),
+    )
+    ends = periods.select("*", F.inline(both_ends))
+    days = Window.partitionBy(key).orderBy("day")
+    to_date = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (
+        ends.select(key, "day", F.lit(True).alias("_is_end"))
+        .unionByName(dated, allowMissingColumns=True)
+        .groupBy(key, "day")
+        .agg(F.bool_or("_is_end").alias("_is_end"), *(F.sum(name).alias(name) for name in amounts))
+        .withColumns({name: F.sum(name).over(to_date) for name in amounts})
+        .filter("_is_end")
+    )
+    signed = {name: F.col(name) * F.col("_sign") for name in amounts}
+    return ends.join(running, [key, "day"]).withColumns(signed)
+
+
+def _values_by_day(periods: DataFrame, dated: DataFrame, key: str, value: str) -> DataFrame:
+    """For each day on which a key has rows: how many of its periods hold each value."""
+    busy_days = dated.groupBy(key).agg(F.collect_set("day").alias("_days"))
+    covering = join_summary(periods, busy_days, key).withColumn("_days", F.filter("_days", _holds))
+    return (
+        spread(covering)
+        .select(key, value, F.explode("_days").alias("day"))
+        .groupBy(key, "day", value)
+        .agg(F.count("*").alias("period_count"))
+    )

@@ -4,15 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.money import gross_sum
-from salesloom.operators.periods import days_in_periods
-from salesloom.plans.revenue import orders_with_lines
+from salesloom.operators.periods import sum_over_periods
+from salesloom.plans.revenue import order_totals
 from salesloom.sources.star import Star, reusable
 
 
-def quota_periods(star: Star) -> DataFrame:
-    """The quotas, with their dates repeated as ``first_day`` and ``last_day``."""
-    days = {"first_day": F.col("period_start"), "last_day": F.col("period_end")}
-    return star.quotas.withColumns(days)
+def quota_totals(star: Star) -> DataFrame:
+    """Each quota with the totals of its rep's orders inside its period, 0 if there are none.
+
+    The totals are ``order_count``, ``line_count``, ``revenue`` and ``orders_with_revenue``.
+    """
+    amounts = {
+        "order_count": F.lit(1),
+        "line_count": F.col("line_count"),
+        "revenue": F.col("net"),
+        "orders_with_revenue": F.col("net").isNotNull().cast("int"),
+    }
+    orders = order_totals(star).withColumnRenamed("order_date", "day").withColumns(amounts)
+    quotas = star.quotas.select(
+        *("quota_id", "sales_rep_id", "quota_amount"),
+        F.col("period_start").alias("first_day"),
+        F.col("period_end").alias("last_day"),
+    )
+    totals = sum_over_periods(quotas, orders, "sales_rep_id", list(amounts))
+    return totals.withColumnsRenamed({"first_day": "period_start", "last_day": "period_end"})
 
 
 @reusable
@@ -20,14 +35,15 @@ def line_weighted_quotas(star: Star) -> DataFrame:
     """Per known rep: ``revenue`` and ``quota`` over all pairs of a line and a quota in force.
 
     A quota counts once for each line in its period, and a line once for each quota that holds
-    its order date. The pairs are never built: each day's totals are multiplied by their number.
+    its order date. The pairs are never built: a quota is multiplied by its number of lines.
     """
-    orders = orders_with_lines(star).withColumnRenamed("order_date", "day")
-    days = days_in_periods(
-        orders, quota_periods(star), "sales_rep_id", ["net", "line_count"], "quota_amount"
-    )
-    totals = days.groupBy("sales_rep_id").agg(
-        F.sum(F.col("net") * F.col("period_count")).alias("revenue"),
-        gross_sum(F.col("quota_amount") * F.col("line_count")).alias("quota"),
+    totals = (
+        quota_totals(star)
+        .filter(F.col("line_count") > 0)
+        .groupBy("sales_rep_id")
+        .agg(
+            F.sum(F.when(F.col("orders_with_revenue") > 0, F.col("revenue"))).alias("revenue"),
+            gross_sum(F.col("quota_amount") * F.col("line_count")).alias("quota"),
+        )
     )
     return totals.join(star.reps.select("sales_rep_id"), "sales_rep_id")

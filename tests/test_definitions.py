@@ -1,10 +1,17 @@
 """Every query whose result SQL can state returns exactly that."""
 
+from itertools import cycle, islice
+from statistics import mode
+
 import pytest
 
 from salesloom.catalog import QUERIES
 from salesloom.definitions import definition, has_definition
+from salesloom.operators.periods import FEW_PERIODS
+from salesloom.sources.schema import ASSIGNMENTS, LINES, ORDERS, PROMOTIONS, QUOTAS
+from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql
+from tests.support.tables import write_star
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
@@ -12,3 +19,34 @@ from tests.support.compare import assert_matches_sql
 def test_query_matches_its_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(QUERIES[name](spark, folder), definition(name), folder)
+
+
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory) -> str:
+    """The busiest rep, customer and product have too many periods to try them one by one."""
+    tables = awkward_tables(seed=3)
+    for table, key, facts in (
+        (QUOTAS, "sales_rep_id", ORDERS),
+        (ASSIGNMENTS, "customer_id", ORDERS),
+        (PROMOTIONS, "product_id", LINES),
+    ):
+        busiest = mode(row[key] for row in tables[facts])
+        patterns = islice(cycle(tables[table]), FEW_PERIODS + 1)
+        tables[table] += [
+            {**row, table.key: 10**7 + number, key: busiest} for number, row in enumerate(patterns)
+        ]
+    return write_star(tmp_path_factory.mktemp("crowded"), tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "kpi_quota_attainment",
+        "quota_attainment_corrected",
+        "promotion_uplift",
+        "rep_customer_mismatch",
+        "dq_business_rules",
+    ],
+)
+def test_query_matches_its_sql_where_one_key_has_very_many_periods(spark, crowded, name):
+    assert_matches_sql(QUERIES[name](spark, crowded), definition(name), crowded)

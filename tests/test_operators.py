@@ -13,18 +13,14 @@ from salesloom.operators.dealing import deal
 from salesloom.operators.hierarchy import roll_up
 from salesloom.operators.joins import within_span
 from salesloom.operators.ordering import Slices, with_rank, with_row_numbers, with_running_sum
-from salesloom.operators.periods import (
-    days_in_periods,
-    join_in_force,
-    overlapping,
-    sum_over_periods,
-)
+from salesloom.operators.periods import join_in_force, overlapping, sum_over_periods
 from salesloom.operators.top import latest_per_key
 from salesloom.operators.upsert import apply_changes, find_changes, with_action
 from tests.support.compare import assert_same_rows
 
 DATED = "id long, key long, day date, amount long"
 PERIODS = "id long, key long, first_day date, last_day date, value long"
+BOTH_WAYS = pytest.mark.parametrize("few_periods", [1000, 2], ids=["each period", "day by day"])
 
 
 @pytest.fixture
@@ -69,29 +65,18 @@ def sum_or_none(amounts):
     return sum(known) if known else None
 
 
-def test_sum_over_periods(spark, dated, periods):
+@BOTH_WAYS
+def test_sum_over_periods(spark, dated, periods, few_periods):
     expected = [
         (*period, sum(amount or 0 for _, key, when, amount in dated if holds(period, key, when)))
         for period in periods
     ]
     frames = spark.createDataFrame(periods, PERIODS), spark.createDataFrame(dated, DATED)
-    assert_same_rows(sum_over_periods(*frames, "key", ["amount"]).collect(), expected)
+    assert_same_rows(sum_over_periods(*frames, "key", ["amount"], few_periods).collect(), expected)
 
 
-def test_days_in_periods(spark, dated, periods):
-    expected = []
-    for key, when in {row[1:3] for row in dated}:
-        if values := [period[4] for period in periods if holds(period, key, when)]:
-            amount = sum_or_none(row[3] for row in dated if row[1:3] == (key, when))
-            expected.append((key, when, amount, len(values), sum(values)))
-    frames = spark.createDataFrame(dated, DATED), spark.createDataFrame(periods, PERIODS)
-    assert_same_rows(days_in_periods(*frames, "key", ["amount"], "value").collect(), expected)
-
-
-@pytest.mark.parametrize("few_periods", [0, 2, 1000])
-def test_join_in_force_is_the_same_whichever_way_a_key_goes(
-    spark, dated, open_periods, few_periods
-):
+@BOTH_WAYS
+def test_join_in_force(spark, dated, open_periods, few_periods):
     expected = Counter()
     for number, key, when, _ in dated:
         values = [period[4] for period in open_periods if holds(period, key, when)]
