@@ -10,7 +10,7 @@ from salesloom.layers.refresh import (
 from salesloom.models import clusters, forecast, inactivity, return_risk
 from salesloom.packs.joined import order_summary_export
 from salesloom.packs.publish import PACKS, report_packs_publish
-from salesloom.quality import constraints, plausibility
+from salesloom.quality import constraints, coverage, plausibility
 from salesloom.seed import planning, samples
 from salesloom.sources.star import Query
 from salesloom.streaming import entries, order_status, sales
@@ -41,6 +41,7 @@ GROUPS: dict[str, tuple[Query, ...]] = {
         constraints.dq_text_lengths,
         plausibility.dq_business_rules,
         plausibility.dq_duplicate_orders,
+        coverage.dq_unreported_lines,
     ),
     "insights": (
         corrected.exec_summary_corrected,

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from salesloom.operators.stack import row_counts, stack
 from salesloom.packs import alerts, analytics, business, joined, kpis
-from salesloom.plans.revenue import all_order_totals, product_revenue
+from salesloom.plans.quotas import line_weighted_quotas
+from salesloom.plans.revenue import (
+    all_order_totals,
+    country_month_revenue,
+    customer_revenue,
+    product_revenue,
+)
 from salesloom.session import run_together
 from salesloom.sources.star import Query, Source, open_star, run_as_of
 from salesloom.sources.store import TableStore
@@ -60,6 +66,12 @@ PACKS: dict[str, tuple[Query, ...]] = {
         analytics.products_never_in_high_rev_regions,
     ),
 }
+# What several reports of a pack have in common, besides the totals of each order.
+SHARED_TOTALS = {
+    "business": (customer_revenue, product_revenue, line_weighted_quotas),
+    "joined": (customer_revenue,),
+    "analytics": (country_month_revenue,),
+}
 
 
 def report_packs_publish(
@@ -72,14 +84,14 @@ def report_packs_publish(
 ) -> DataFrame:
     """Write every report of the packs to its own folder under ``target``, and count its rows.
 
-    The order totals that most reports start from are computed once. Each report is replaced as a
-    whole, so running the job again completes a run that was stopped.
+    Totals that several reports start from are computed once. Each report is replaced as a whole,
+    so running the job again completes a run that was stopped.
     """
     if not packs or not set(packs) <= set(PACKS):
         raise ValueError(f"packs must be some of {', '.join(PACKS)}, not {list(packs)}")
     chosen = {pack: PACKS[pack] for pack in packs}
-    shared = [all_order_totals, product_revenue] if "business" in chosen else [all_order_totals]
-    star = open_star(spark, source).with_materialized(*shared)
+    star = open_star(spark, source).with_materialized(all_order_totals)
+    star = star.with_materialized(*(plan for pack in chosen for plan in SHARED_TOTALS[pack]))
     as_of = star.report_date(as_of)
     store = TableStore(spark, target)
 

@@ -53,13 +53,21 @@ def _order_findings(star: Star) -> DataFrame:
 
 
 def _return_findings(star: Star) -> list[DataFrame]:
-    per_line = star.returns.groupBy("line_item_id").agg(F.sum("quantity").alias("returned"))
-    returned_lines = star.lines.join(per_line, "line_item_id")
-    dated = star.returns.join(star.lines, "line_item_id").join(star.orders, "order_id")
-    day = F.col("return_date")
+    """One join with the lines finds the few doubtful ones. Only their returns are looked at."""
+    per_line = star.returns.groupBy("line_item_id").agg(
+        F.sum("quantity").alias("returned"), F.min("return_date").alias("first_return")
+    )
+    doubtful = materialized(
+        star.lines.join(per_line, "line_item_id")
+        .join(star.orders, "order_id", "left")
+        .withColumn("is_over_returned", F.col("returned") > F.col("quantity"))
+        .filter(F.col("is_over_returned") | (F.col("first_return") < F.col("order_date")))
+        .select("line_item_id", "order_date", "is_over_returned")
+    )
+    their_returns, day = star.returns.join(doubtful, "line_item_id"), F.col("return_date")
     return [
-        _findings(LINES, returned_lines, {"over_returned": F.col("returned") > F.col("quantity")}),
-        _findings(RETURNS, dated, {"returned_before_ordered": day < F.col("order_date")}),
+        _findings(LINES, doubtful, {"over_returned": F.col("is_over_returned")}),
+        _findings(RETURNS, their_returns, {"returned_before_ordered": day < F.col("order_date")}),
         _findings(RETURNS, star.returns, {"date_key_differs": day != F.col("return_date_id")}),
     ]
 

@@ -42,7 +42,11 @@ def run_together(
     """Submit independent Spark jobs side by side, so that one job's tail leaves no core idle.
 
     Results come in the order of ``items``. The jobs inherit the caller's job group and tags.
+    Once a failure is noticed, the jobs that have not started yet are dropped.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [job.result() for job in started]
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    try:
+        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [job.result() for job in jobs]
+    finally:
+        pool.shutdown(cancel_futures=True)

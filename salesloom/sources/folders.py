@@ -1,4 +1,4 @@
-"""Folder listings on whatever file system the session is configured for."""
+"""Folders on whatever file system the session is configured for."""
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +21,9 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
         return []
     entries = file_system.listStatus(location)
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application has just written removed when it ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)

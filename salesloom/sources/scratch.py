@@ -6,6 +6,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesloom.sources.folders import remove_at_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,9 +41,11 @@ def materialized(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
 
     This cuts the lineage as a checkpoint does. In addition, later steps can prune columns, and
-    the planner knows the true size when it chooses how to join.
+    the planner knows the true size when it chooses how to join. The table lasts as long as the
+    Spark application.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark)
     rows.write.parquet(folder)
+    remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
