@@ -1,7 +1,7 @@
 """The company calendar and the date parts that reports group by."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +21,9 @@ class Calendar:
         """
         return F.col(day).between(self.first_day, self.last_day)
 
-    def last_day_before(self, day: date | None) -> date | None:
-        """The calendar's latest day before ``day``, if it has one."""
-        if day is None or day <= self.first_day:
-            return None
-        return min(day - timedelta(days=1), self.last_day)
+    def latest_up_to(self, day: date | None) -> date | None:
+        """The calendar's latest day that is not after ``day``, if it has one."""
+        return None if day is None or day < self.first_day else min(day, self.last_day)
 
 
 STANDARD_CALENDAR = Calendar(date(2022, 1, 1), date(2026, 12, 31))

@@ -16,6 +16,11 @@ def exact(number: Number) -> Column:
     return F.lit(Decimal(str(number)))
 
 
+def is_below(amount: Column, limit: Column) -> Column:
+    """``amount < limit``. Comparing two wide decimals directly would drop decimals from one."""
+    return amount - limit < 0
+
+
 def gross_amount() -> Column:
     """What a line comes to before its discount."""
     return F.col("quantity") * F.col("unit_price")
@@ -23,7 +28,7 @@ def gross_amount() -> Column:
 
 def after_discount(amount: Column) -> Column:
     """``amount`` less the line's discount; null if the discount is null."""
-    return amount * (exact(1) - F.col("discount"))
+    return amount * (Decimal("1.00") - F.col("discount"))
 
 
 def net_amount() -> Column:

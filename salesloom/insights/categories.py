@@ -33,7 +33,12 @@ def category_tree_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .withColumnsRenamed({"node": "category_id", "root": "root_category_id"})
         .join(categories, "category_id")
         .select(
-            *("category_id", "category_name", "root_category_id", "depth"),
-            *("subtree_categories", "own_revenue", "subtree_revenue"),
+            "category_id",
+            "category_name",
+            "root_category_id",
+            "depth",
+            "subtree_categories",
+            "own_revenue",
+            "subtree_revenue",
         )
     )

@@ -37,7 +37,12 @@ def exec_summary_corrected(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("quarter", quarter_start("month"))
         .join(quotas, ["country", "region_name", "quarter"], "left")
         .select(
-            *("country", "region_name", "month", "total_revenue", "gross_margin", "order_count"),
+            "country",
+            "region_name",
+            "month",
+            "total_revenue",
+            "gross_margin",
+            "order_count",
             ratio("total_revenue", "order_count").alias("avg_order_value"),
             "quarter_quota",
             percent(quarterly_pace, "quarter_quota").alias("quota_attainment_pct"),
@@ -106,8 +111,13 @@ def returns_by_sale_month(spark: SparkSession, source: Source) -> DataFrame:
 def quota_attainment_corrected(spark: SparkSession, source: Source) -> DataFrame:
     """Each quota with the orders and net revenue of its rep inside the quota's own period."""
     return quota_totals(open_star(spark, source)).select(
-        *("quota_id", "sales_rep_id", "period_start", "period_end", "quota_amount"),
-        *("order_count", "revenue"),
+        "quota_id",
+        "sales_rep_id",
+        "period_start",
+        "period_end",
+        "quota_amount",
+        "order_count",
+        "revenue",
         percent("revenue", "quota_amount").alias("attainment_pct"),
     )
 
@@ -133,7 +143,10 @@ def monthly_trend_corrected(spark: SparkSession, source: Source) -> DataFrame:
         open_star(spark, source)
         .view(summary_sales)
         .select(
-            *("country", "region_name", "month", "total_revenue"),
+            "country",
+            "region_name",
+            "month",
+            "total_revenue",
             last_month.alias("prev_month_revenue"),
             percent(revenue - last_month, last_month).alias("mom_change_pct"),
             last_year.alias("prev_year_revenue"),

@@ -11,7 +11,7 @@ from salesloom.sources.star import Source, open_star
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 # A percentile is off by at most one position in this many.
-PERCENTILE_ACCURACY = 2000
+PERCENTILE_ACCURACY = 10_000
 PERCENTILES = (50, 90, 99)
 
 
@@ -31,7 +31,9 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("in_year", F.hll_union_agg("in_month").over(year))
         .select(
-            *("country", "month", "order_count"),
+            "country",
+            "month",
+            "order_count",
             F.hll_sketch_estimate("in_month").alias("active_customers"),
             F.hll_sketch_estimate("in_year").alias("active_customers_12m"),
         )

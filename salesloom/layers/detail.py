@@ -12,11 +12,22 @@ def base_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Every sales line with its order, customer, region, rep, product, category and amounts."""
     star = open_star(spark, source)
     return with_product(with_order(star.lines, star), star).select(
-        *("order_id", "order_date"),
-        *("customer_id", "customer_name", "tier", "country", "region_name"),
-        *("sales_rep_id", "sales_rep_name"),
-        *("product_id", "sku", "product_name", "category_name"),
-        *("quantity", "unit_price", "discount"),
+        "order_id",
+        "order_date",
+        "customer_id",
+        "customer_name",
+        "tier",
+        "country",
+        "region_name",
+        "sales_rep_id",
+        "sales_rep_name",
+        "product_id",
+        "sku",
+        "product_name",
+        "category_name",
+        "quantity",
+        "unit_price",
+        "discount",
         gross_amount().alias("total_price"),
         net_amount().alias("net_price"),
         cost_amount().alias("total_cost"),
@@ -28,8 +39,12 @@ def base_returns(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     lines = star.lines.withColumnRenamed("quantity", "sold_quantity")
     return star.returns.join(lines, "line_item_id").select(
-        *("return_id", "return_date"),
-        *("line_item_id", "product_id", "order_id", "sold_quantity"),
+        "return_id",
+        "return_date",
+        "line_item_id",
+        "product_id",
+        "order_id",
+        "sold_quantity",
         F.col("quantity").alias("returned_quantity"),
         "return_amount",
         "reason",

@@ -37,7 +37,10 @@ def exec_summary(spark: SparkSession, source: Source) -> DataFrame:
         .join(quotas, ["year", "quarter"], "left")
         .withColumns({total: F.col(total) * F.coalesce("reps", F.lit(1)) for total in totals})
         .select(
-            *("country", "region_name", "month", *totals),
+            "country",
+            "region_name",
+            "month",
+            *totals,
             ratio("total_revenue", "order_count").alias("avg_order_value"),
             "total_quota",
             percent("total_revenue", "total_quota").alias("quota_attainment_pct"),
@@ -64,9 +67,14 @@ def customer_360(spark: SparkSession, source: Source) -> DataFrame:
     return (
         customers.join(_assigned_reps(star), "customer_id", "left")
         .select(
-            *("customer_id", "customer_name", "lifetime_revenue"),
+            "customer_id",
+            "customer_name",
+            "lifetime_revenue",
             F.col("total_orders").alias("order_frequency"),
-            *("last_order_date", "avg_order_value", "return_rate_pct", "assigned_rep"),
+            "last_order_date",
+            "avg_order_value",
+            "return_rate_pct",
+            "assigned_rep",
             rfm.recency_score(F.datediff(latest_sale, "last_order_date")).alias("r_score"),
             rfm.frequency_score(F.col("total_orders")).alias("f_score"),
             F.greatest(monetary_score, F.lit(LOWEST_BUYER_SCORE)).alias("m_score"),
@@ -78,7 +86,11 @@ def customer_360(spark: SparkSession, source: Source) -> DataFrame:
 def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, margin, return rate and revenue rank within its category for each sold product."""
     products = product_totals(open_star(spark, source).with_materialized(product_totals)).select(
-        *("product_id", "sku", "product_name", "category_name", "units_sold"),
+        "product_id",
+        "sku",
+        "product_name",
+        "category_name",
+        "units_sold",
         F.col("revenue").alias("net_revenue"),
         F.col("margin_pct").alias("gross_margin_pct"),
         percent("total_units_returned", "total_units_sold").alias("return_rate_pct"),
@@ -96,7 +108,7 @@ def rep_scorecard(spark: SparkSession, source: Source, *, as_of: date | None = N
     periods = star.stored.get(summary.summary_rep_period.__name__)
     if periods is None:
         periods = materialized(summary.summary_rep_period(spark, star))
-    today = F.date_sub(date_literal(star.report_date(as_of)), 1)
+    today = date_literal(star.last_reported_day(as_of))
     this_year = F.when(F.col("year") == F.year(today), F.col("revenue"))
     this_quarter = F.when(F.col("quarter") == F.quarter(today), this_year)
     # A rep has at most one row per region and quarter, so this window stays small.
@@ -127,7 +139,11 @@ def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
         open_star(spark, source)
         .view(summary.summary_sales)
         .select(
-            *("country", "region_name", "month", "total_revenue", "order_count"),
+            "country",
+            "region_name",
+            "month",
+            "total_revenue",
+            "order_count",
             ratio("total_revenue", "order_count").alias("avg_order_value"),
             F.lag("total_revenue").over(in_country).alias("prev_month_revenue"),
         )
@@ -147,8 +163,13 @@ def returns_analysis(spark: SparkSession, source: Source) -> DataFrame:
         star.view(summary.summary_returns)
         .join(sales, ["category_name", "country", "month"], "left")
         .select(
-            *("category_name", "country", "reason", "month"),
-            *("return_count", "total_units_returned", "units_sold"),
+            "category_name",
+            "country",
+            "reason",
+            "month",
+            "return_count",
+            "total_units_returned",
+            "units_sold",
             percent("total_units_returned", "units_sold").alias("return_rate_pct"),
             "total_return_value",
         )

@@ -51,8 +51,12 @@ def summary_sales_category(spark: SparkSession, source: Source) -> DataFrame:
 def summary_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Lifetime revenue, orders, last order and average order value per buying customer."""
     return customer_totals(open_star(spark, source)).select(
-        *("customer_id", "customer_name"),
-        *("lifetime_revenue", "total_orders", "last_order_date", "avg_order_value"),
+        "customer_id",
+        "customer_name",
+        "lifetime_revenue",
+        "total_orders",
+        "last_order_date",
+        "avg_order_value",
     )
 
 
@@ -70,8 +74,14 @@ def summary_customer_returns(spark: SparkSession, source: Source) -> DataFrame:
 def summary_product(spark: SparkSession, source: Source) -> DataFrame:
     """Units, revenue, cost and margin percentage per sold product."""
     return product_totals(open_star(spark, source)).select(
-        *("product_id", "sku", "product_name", "category_name"),
-        *("units_sold", "revenue", "cost", "margin_pct"),
+        "product_id",
+        "sku",
+        "product_name",
+        "category_name",
+        "units_sold",
+        "revenue",
+        "cost",
+        "margin_pct",
     )
 
 

@@ -32,5 +32,7 @@ def learn_probability(examples: DataFrame, features: Mapping[str, Column], label
     vector = array_to_vector(F.array(*(F.col(name) * FEATURE_STEP for name in values)))
     regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=TOLERANCE)
     model = regression.fit(merged.withColumn("features", vector))
-    terms = (value * float(weight) for value, weight in zip(values.values(), model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits of a fit depend on the order in which tasks finish. Reruns should agree.
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    terms = (value * weight for value, weight in zip(values.values(), weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

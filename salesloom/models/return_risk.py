@@ -49,7 +49,11 @@ def _lines_with_outcome(star: Star) -> DataFrame:
         .join(star.orders, "order_id")
         .join(star.products, "product_id", "left")
         .select(
-            *("line_item_id", "order_date", "first_return", "discount", *TRACKED),
+            "line_item_id",
+            "order_date",
+            "first_return",
+            "discount",
+            *TRACKED,
             F.datediff("shipping_date", "order_date").alias("shipping_days"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.money import Number, exact
+from salesloom.functions.money import Number, exact, is_below
 from salesloom.functions.ratios import percent, ratio
 from salesloom.plans.quotas import line_weighted_quotas
 from salesloom.plans.returns import return_weighted_units
@@ -21,6 +21,7 @@ def low_margin_or_high_return_categories(
     """
     star = open_star(spark, source)
     # Shares are summed as decimals, so that the verdict does not depend on the order of the rows.
+    # The narrow type of the weight leaves room for all 13 decimals of a share in their product.
     share = F.try_divide(F.col("unit_price") - F.col("unit_cost"), F.col("unit_price"))
     lines = F.when(F.col("unit_price") != 0, F.col("line_count").cast("decimal(13,0)"))
     is_flagged = (F.col("avg_margin") < margin_below) | (F.col("return_rate") > returns_above)
@@ -42,7 +43,7 @@ def low_attainment_reps(
     """Reps who bring in revenue but stay below a share of quota, counted once per order line."""
     revenue = F.col("revenue")
     return line_weighted_quotas(open_star(spark, source)).filter(
-        (revenue >= exact(min_revenue)) & (revenue < exact(share_below) * F.col("quota"))
+        (revenue >= exact(min_revenue)) & is_below(revenue, exact(share_below) * F.col("quota"))
     )
 
 
@@ -54,7 +55,7 @@ def frequent_low_value_customers(
     ``avg_order_value`` is the mean gross amount of a line, not of an order.
     """
     star = open_star(spark, source)
-    has_small_lines = F.col("gross") < exact(value_below) * F.col("line_count")
+    has_small_lines = is_below(F.col("gross"), exact(value_below) * F.col("line_count"))
     return (
         customer_revenue(star)
         .filter((F.col("order_count") > orders_above) & has_small_lines)

@@ -113,7 +113,7 @@ def rank_reps_in_region(
 
 def latest_quarter_revenue(star: Star, as_of: date | None) -> DataFrame:
     """Per rep with an order in the last calendar quarter begun before ``as_of``: its ``net``."""
-    day = date_literal(star.calendar.last_day_before(star.report_date(as_of)))
+    day = date_literal(star.calendar.latest_up_to(star.last_reported_day(as_of)))
     in_quarter = in_quarter_of(day, "order_date") & star.calendar.holds("order_date")
     orders = order_totals(star, in_quarter)
     return sum_orders(orders, "sales_rep_id", *year_and_quarter(day))

@@ -33,8 +33,8 @@ def gold_high_credit_customers(
     return (
         star.customers.join(star.regions, "region_id")
         .filter(wanted & (F.col("credit_limit") > exact(credit_above)))
+        .orderBy(F.desc("credit_limit"), "customer_id")
         .select("customer_code", "customer_name", "tier", "credit_limit", "country", "region_name")
-        .orderBy(F.desc("credit_limit"))
     )
 
 
@@ -66,7 +66,7 @@ def high_margin_products(
         .products.filter(is_high)
         .select("product_id", "product_name", "unit_cost", "list_price")
         .withColumn("margin_percent", margin)
-        .orderBy(F.desc("margin_percent"))
+        .orderBy(F.desc("margin_percent"), "product_id")
     )
 
 

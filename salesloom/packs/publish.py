@@ -92,7 +92,6 @@ def report_packs_publish(
     chosen = {pack: PACKS[pack] for pack in packs}
     star = open_star(spark, source).with_materialized(all_order_totals)
     star = star.with_materialized(*(plan for pack in chosen for plan in SHARED_TOTALS[pack]))
-    as_of = star.report_date(as_of)
     store = TableStore(spark, target)
 
     def deliver(report: Query) -> DataFrame:

@@ -22,7 +22,9 @@ def quota_totals(star: Star) -> DataFrame:
     }
     orders = order_totals(star).withColumnRenamed("order_date", "day").withColumns(amounts)
     quotas = star.quotas.select(
-        *("quota_id", "sales_rep_id", "quota_amount"),
+        "quota_id",
+        "sales_rep_id",
+        "quota_amount",
         F.col("period_start").alias("first_day"),
         F.col("period_end").alias("last_day"),
     )

@@ -43,7 +43,9 @@ def returns_category_sample(spark: SparkSession, source: Source, *, seed: int =
     )
     is_free = ~F.col("already_returned")
     return with_returned_flag(star, winners, "already_returned").select(
-        *("category_id", "line_item_id", "already_returned"),
+        "category_id",
+        "line_item_id",
+        "already_returned",
         F.when(is_free, F.date_add("order_date", DAYS_TO_RETURN)).alias("return_date"),
         F.when(is_free, to_cents(after_discount(F.col("unit_price")))).alias("return_amount"),
     )

@@ -103,18 +103,16 @@ class Star:
         """The date of the newest order, or ``None`` without orders. Scans one column, once."""
         return self.orders.agg(F.max("order_date")).first()[0]
 
-    def report_date(self, as_of: date | None) -> date | None:
-        """``as_of``, by default the day after the newest order.
+    def last_reported_day(self, as_of: date | None) -> date | None:
+        """The day before ``as_of``, by default the day of the newest order.
 
         No job reads the clock, so a report can be run again later with the same result.
         """
-        if as_of is None and self.latest_order_date is not None:
-            return self.latest_order_date + timedelta(days=1)
-        return as_of
+        return self.latest_order_date if as_of is None else as_of - timedelta(days=1)
 
     def cutoff(self, as_of: date | None, months: int) -> Column:
-        """The first day of the ``months`` calendar months that lead up to the report date."""
-        return F.add_months(date_literal(self.report_date(as_of)), -months)
+        """The first day of the ``months`` calendar months that lead up to ``as_of``."""
+        return F.add_months(F.date_add(date_literal(self.last_reported_day(as_of)), 1), -months)
 
 
 Source = str | Star

@@ -65,7 +65,9 @@ def _postings(star: Star, lines: DataFrame, earlier: DataFrame) -> DataFrame:
     counted = earlier.filter(is_near & (F.col("order_count") == 1)).select("order_id")
     orders = with_match_flag(order_sales(arrived), "order_id", counted, "was_counted")
     return with_customer(orders, star).select(
-        *("order_id", "country", "region_name"),
+        "order_id",
+        "country",
+        "region_name",
         month_start("order_date").alias("month"),
         F.col("revenue").alias("total_revenue"),
         F.col("cost").alias("total_cost"),

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.support.tables import ALL_TABLES
@@ -37,7 +38,17 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         types = (str(duck_type).lower() for duck_type in expected.types)
         columns = list(zip(expected.columns, (_SPARK_NAMES.get(name, name) for name in types)))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_same_rows(result.collect(), expected.fetchall())
+        _assert_same_table(result.toArrow(), expected.to_arrow_table())
+
+
+def _assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    order = [(name, "ascending") for name in actual.column_names]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for row, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _equal(*pair), f"{name} is not {pair[1]} in {actual.take([row]).to_pylist()}"
 
 
 def _order(row: tuple) -> list[tuple]:

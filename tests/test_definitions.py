@@ -1,5 +1,6 @@
 """Every query whose result SQL can state returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import cycle, islice
 from statistics import mode
 
@@ -14,11 +15,30 @@ from tests.support.compare import assert_matches_sql
 from tests.support.tables import write_star
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started side by side because each alone leaves most cores idle."""
+
+    def compare(folder: str, name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), definition(name), folder)
+
+    cases = (
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    )
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, name): pool.submit(compare, request.getfixturevalue(tables), name)
+        for tables, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), definition(name), folder)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.fixture(scope="module")

@@ -141,3 +141,27 @@ def test_sorted_reports_come_in_order_with_nulls_last(spark, sample, query, orde
         return [(cell is None, -(cell or 0)) if key[0] == "-" else cell for key, cell in cells]
 
     assert len(rows) > 1 and rows == sorted(rows, key=position)
+
+
+def test_a_hundredth_of_a_cent_below_the_share_of_quota_is_below_it(spark, tmp_path):
+    lines = [("1999.99", 0), ("0.01", "0.01")]
+    tables = {
+        schema.REPS: [{}],
+        schema.ORDERS: [{}],
+        schema.QUOTAS: [{"quota_amount": 1250}],
+        schema.LINES: [
+            {"line_item_id": number, "unit_price": price, "discount": discount}
+            for number, (price, discount) in enumerate(lines)
+        ],
+    }
+    star = Star(spark, write_star(tmp_path, tables))
+    assert values(star, "low_attainment_reps", "revenue") == [Decimal("1999.9999")]
+
+
+def test_an_order_on_the_last_possible_day_still_gives_a_report_date(spark, tmp_path):
+    tables = {
+        schema.CUSTOMERS: [{}, {"customer_id": 2}],
+        schema.ORDERS: [{"order_date": date.max}, {"order_id": 2, "customer_id": 2}],
+    }
+    star = Star(spark, write_star(tmp_path, tables))
+    assert values(star, "inactive_customers", "customer_id") == [2]
