@@ -4,11 +4,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesloom.layers import detail, reports, summary
 from salesloom.layers.totals import customer_totals, order_sales, product_totals
-from salesloom.operators.stack import row_counts, stack
+from salesloom.operators.stack import row_counts
 from salesloom.session import run_together
 from salesloom.sources.star import Query, Source, Star, open_star, run_as_of
 from salesloom.sources.store import TableStore
@@ -51,7 +50,9 @@ def reporting_layers_refresh(
     star = star.with_materialized(order_sales, product_totals).with_materialized(customer_totals)
     star = publish(star, SUMMARY_TIER)
     star = publish(star, REPORT_TIER)
-    return stack(_tier_counts(star, number) for number in TIERS)
+    tier_of = {query: number for number, tier in TIERS.items() for query in tier}
+    labels = [{"relation_name": query.__name__, "tier": tier} for query, tier in tier_of.items()]
+    return row_counts(map(star.view, tier_of), labels)
 
 
 def _publish_tier(
@@ -63,9 +64,3 @@ def _publish_tier(
         return query.__name__, stored
 
     return star.with_stored(dict(run_together(star.spark, publish, tier)))
-
-
-def _tier_counts(star: Star, number: int) -> DataFrame:
-    relations = {query.__name__: star.view(query) for query in TIERS[number]}
-    counts = row_counts(relations, "relation_name")
-    return counts.select("relation_name", F.lit(number).alias("tier"), "row_count")

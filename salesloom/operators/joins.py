@@ -1,27 +1,26 @@
 """Joins that stay balanced under a hot key.
 
-No join here is hinted as a broadcast. Spark broadcasts a side once it has found it small enough,
-and otherwise shuffles both and splits the partitions that a hot key has made too large.
+No join is hinted as a broadcast. Spark broadcasts a side once it has found it small enough, and
+otherwise shuffles both and splits the partitions that a hot key has made too large. It can do
+neither where the join shares its partitions with the step before or after it, which happens when
+both work on the same key. ``join_summary`` and ``spread`` part the two steps.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Spread rows evenly, between two steps that work on the same key if one of them is a join.
-
-    Left alone, Spark runs both steps on the same partitions. It then cannot split a hot key for
-    the join, nor see that a side has become small enough to broadcast.
-    """
-    return rows.hint("rebalance")
-
-
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows whose key may be hot to a ``summary`` that was just grouped by that key."""
-    return rows.join(spread(summary), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
+
+
+def spread(joined: DataFrame) -> DataFrame:
+    """Spread the result of a join evenly, before another step on the same key."""
+    return joined.hint("rebalance")
 
 
 def with_match_flag(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:

@@ -129,7 +129,7 @@ def _running_sums_at_both_ends(
 
 def _values_by_day(periods: DataFrame, dated: DataFrame, key: str, value: str) -> DataFrame:
     """For each day on which a key has rows: how many of its periods hold each value."""
-    busy_days = dated.groupBy(key).agg(F.collect_set("day").alias("_days"))
+    busy_days = dated.groupBy(key).agg(F.sort_array(F.collect_set("day")).alias("_days"))
     covering = join_summary(periods, busy_days, key).withColumn("_days", F.filter("_days", _holds))
     return (
         spread(covering)

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salesloom.operators.stack import row_counts, stack
+from salesloom.operators.stack import row_counts
 from salesloom.packs import alerts, analytics, business, joined, kpis
 from salesloom.plans.quotas import line_weighted_quotas
 from salesloom.plans.revenue import (
@@ -89,18 +88,13 @@ def report_packs_publish(
     """
     if not packs or not set(packs) <= set(PACKS):
         raise ValueError(f"packs must be some of {', '.join(PACKS)}, not {list(packs)}")
-    chosen = {pack: PACKS[pack] for pack in packs}
     star = open_star(spark, source).with_materialized(all_order_totals)
-    star = star.with_materialized(*(plan for pack in chosen for plan in SHARED_TOTALS[pack]))
+    star = star.with_materialized(*(plan for pack in packs for plan in SHARED_TOTALS[pack]))
     store = TableStore(spark, target)
 
     def deliver(report: Query) -> DataFrame:
         return store.publish(report.__name__, run_as_of(report, star, as_of))
 
-    reports = [report for pack in chosen.values() for report in pack]
-    delivered = dict(zip(reports, run_together(spark, deliver, reports)))
-    return stack(
-        row_counts({report.__name__: delivered[report] for report in members}, "report_name")
-        .select("report_name", F.lit(pack).alias("pack"), "row_count")
-        for pack, members in chosen.items()
-    )
+    pack_of = {report: pack for pack in packs for report in PACKS[pack]}
+    labels = [{"report_name": report.__name__, "pack": pack} for report, pack in pack_of.items()]
+    return row_counts(run_together(spark, deliver, pack_of), labels)

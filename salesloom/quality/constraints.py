@@ -2,26 +2,35 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.operators.joins import with_match_flag
-from salesloom.operators.stack import stack
+from salesloom.operators.stack import numbered, stack, tally
 from salesloom.sources.schema import CALENDAR_TABLE, STAR_TABLES, Field, Table
 from salesloom.sources.star import Source, Star, open_star
 
-Figures = dict[str, Column]
+# Aggregate SQL expressions by the name of their result column.
+Figures = dict[str, str]
 
 
 def dq_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Per primary and business key: the values that repeat, and the rows that are too many."""
     star = open_star(spark, source)
-    return stack(
-        _repeats(star, table, key)
-        for table in STAR_TABLES.values()
-        for key in ((table.key,), table.business_key)
-        if key
+    primary = [(table, (table.key,)) for table in STAR_TABLES.values()]
+    business = [(table, table.business_key) for table in STAR_TABLES.values() if table.business_key]
+    # Each kind of key is brought to one type, so that all keys of the kind share a shuffle.
+    ids = numbered(star.table(table).select(*key).toDF("value") for table, key in primary)
+    codes = numbered(
+        (star.table(table).select(F.array(*key).alias("value")) for table, key in business),
+        start=len(primary),
     )
+    uses = stack(keys.groupBy("part", "value").count().drop("value") for keys in (ids, codes))
+    labels = [
+        {"table_name": table.name, "key_columns": ",".join(key)}
+        for table, key in primary + business
+    ]
+    counts = {"duplicate_values": F.lit(1), "surplus_rows": F.col("count") - 1}
+    return tally(uses.filter(F.col("count") > 1), labels, counts)
 
 
 def dq_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,18 +39,13 @@ def dq_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     A parent that is itself faulty still exists, so nothing cascades.
     """
     star = open_star(spark, source)
+    days = f"date '{star.calendar.first_day}' and date '{star.calendar.last_day}'"
     to_calendar = _profile(
         star,
         lambda field: field.parent == CALENDAR_TABLE,
-        lambda field: _violations(field, star.calendar.holds(field.name)),
+        lambda field: _violations(field, f"{field.name} between {days}"),
     )
-    to_tables = (
-        _dangling(star, table, field)
-        for table in STAR_TABLES.values()
-        for field in table.fields
-        if field.parent in STAR_TABLES
-    )
-    return stack([to_calendar, *to_tables])
+    return to_calendar.unionByName(_dangling_ids(star))
 
 
 def dq_check_ranges(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,7 +53,7 @@ def dq_check_ranges(spark: SparkSession, source: Source) -> DataFrame:
     return _profile(
         open_star(spark, source),
         lambda field: field.check is not None,
-        lambda field: _violations(field, F.expr(field.check)),
+        lambda field: _violations(field, field.check),
     )
 
 
@@ -58,7 +62,7 @@ def dq_null_profile(spark: SparkSession, source: Source) -> DataFrame:
     return _profile(
         open_star(spark, source),
         lambda field: True,
-        lambda field: {"is_required": F.lit(field.required), **_nulls(field, "null_count")},
+        lambda field: {"is_required": str(field.required), **_nulls(field, "null_count")},
     )
 
 
@@ -68,7 +72,7 @@ def dq_defaults(spark: SparkSession, source: Source) -> DataFrame:
         open_star(spark, source),
         lambda field: field.default is not None,
         lambda field: {
-            "default_value": F.lit(field.default).cast("string"),
+            "default_value": f"string({field.default!r})",
             **_nulls(field, "defaulted_rows"),
         },
     )
@@ -80,59 +84,60 @@ def dq_text_lengths(spark: SparkSession, source: Source) -> DataFrame:
         open_star(spark, source),
         lambda field: field.max_length is not None,
         lambda field: {
-            "max_length": F.lit(field.max_length),
-            "longest": F.max(F.length(field.name)),
-            **_violations(field, F.length(field.name) <= field.max_length),
+            "max_length": str(field.max_length),
+            "longest": f"max(length({field.name}))",
+            **_violations(field, f"length({field.name}) <= {field.max_length}"),
         },
     )
 
 
-def _violations(field: Field, rule: Column) -> Figures:
-    return {"checked_rows": F.count(field.name), "violations": F.count_if(~rule)}
+def _violations(field: Field, rule: str) -> Figures:
+    return {"checked_rows": f"count({field.name})", "violations": f"count_if(not ({rule}))"}
 
 
 def _nulls(field: Field, name: str) -> Figures:
-    return {"row_count": F.count("*"), name: F.count("*") - F.count(field.name)}
+    return {"row_count": "count(*)", name: f"count(*) - count({field.name})"}
 
 
 def _profile(
     star: Star, applies: Callable[[Field], bool], figures: Callable[[Field], Figures]
 ) -> DataFrame:
-    """One row of aggregate figures per chosen column, in a single scan of each table."""
+    """One row of figures per chosen column, in a single scan of each table."""
 
-    def row(table: Table, field: Field) -> Column:
-        named = (figure.alias(name) for name, figure in figures(field).items())
-        return F.struct(*_labels(table, field), *named)
+    def row(table: Table, field: Field) -> str:
+        cells = ", ".join(f"{figure} as {name}" for name, figure in figures(field).items())
+        return f"struct('{table.name}' as table_name, '{field.name}' as column_name, {cells})"
 
     def scans() -> Iterator[DataFrame]:
         for table in STAR_TABLES.values():
-            if rows := [row(table, field) for field in table.fields if applies(field)]:
-                yield star.table(table).agg(F.array(*rows).alias("rows"))
-
-    return stack(scans()).select(F.inline("rows"))
-
+            if rows := ", ".join(row(table, field) for field in table.fields if applies(field)):
+                yield star.table(table).selectExpr(f"array({rows}) as findings")
 
-def _labels(table: Table, field: Field) -> list[Column]:
-    return [F.lit(table.name).alias("table_name"), F.lit(field.name).alias("column_name")]
+    return stack(scans()).select(F.inline("findings"))
 
 
-def _repeats(star: Star, table: Table, key: tuple[str, ...]) -> DataFrame:
-    repeated = star.table(table).groupBy(*key).count().filter(F.col("count") > 1)
-    return repeated.select(
-        F.lit(table.name).alias("table_name"),
-        F.lit(",".join(key)).alias("key_columns"),
-        F.count("*").alias("duplicate_values"),
-        F.zeroifnull(F.sum(F.col("count") - 1)).alias("surplus_rows"),
-    )
-
-
-def _dangling(star: Star, table: Table, field: Field) -> DataFrame:
-    """Count the rows per value first, so that each value is looked up once."""
-    parent = STAR_TABLES[field.parent]
-    values = star.table(table).filter(F.isnotnull(field.name)).groupBy(field.name).count()
-    checked = with_match_flag(values, field.name, star.table(parent).select(parent.key), "found")
-    return checked.select(
-        *_labels(table, field),
-        F.zeroifnull(F.sum("count")).alias("checked_rows"),
-        F.zeroifnull(F.sum(F.when(~F.col("found"), F.col("count")))).alias("violations"),
+def _dangling_ids(star: Star) -> DataFrame:
+    """Count the rows per value first, then look all values up in one join with all parents."""
+    links = [
+        (table, field)
+        for table in STAR_TABLES.values()
+        for field in table.fields
+        if field.parent in STAR_TABLES
+    ]
+    parents = sorted({field.parent for _, field in links})
+
+    def ids(table: Table, column: str, parent: str) -> DataFrame:
+        return star.table(table).select(F.lit(parents.index(parent)), column).toDF("parent", "id")
+
+    used = numbered(ids(table, field.name, field.parent) for table, field in links)
+    known = stack(ids(STAR_TABLES[name], STAR_TABLES[name].key, name) for name in parents)
+    checked = (
+        used.filter(F.isnotnull("id"))
+        .groupBy("part", "parent", "id")
+        .count()
+        .join(known.withColumn("found", F.lit(True)), ["parent", "id"], "left")
     )
+    rows = F.col("count")
+    counts = {"checked_rows": rows, "violations": F.when(F.isnull("found"), rows)}
+    labels = [{"table_name": table.name, "column_name": field.name} for table, field in links]
+    return tally(checked, labels, counts)

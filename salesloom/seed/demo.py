@@ -39,7 +39,7 @@ def demo_warehouse_build(
         else:
             stored = store.publish(table.name, as_stored(table, table.conform(build(star))))
         star = star.with_stored({table.name: stored})
-    return row_counts(star.stored, "table_name")
+    return row_counts(star.stored.values(), [{"table_name": name} for name in star.stored])
 
 
 def _builders(scale: int, seed: int) -> dict[schema.Table, Callable[[Star], DataFrame]]:

@@ -15,8 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Join by hash instead of sorting wherever every measured partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Let several tasks share a small file. Decimal arithmetic costs far more than opening it.
+    # Decimal arithmetic is dear per byte, so let several tasks share a small file or shuffle.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A run of many reports compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Do not record a Python call site for every column expression.

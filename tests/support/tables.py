@@ -39,7 +39,10 @@ def add_file(folder: Path | str, table: Table, rows: Sequence[dict]) -> None:
     location = Path(folder) / f"{table.name}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     content = pa.table({field.name: _column(field, rows) for field in table.fields})
-    pq.write_table(content, location / f"part-{len(list(location.iterdir())):03d}.parquet")
+    name = f"part-{len(list(location.iterdir())):03d}.parquet"
+    # A running stream must not see the file before it is complete. Spark skips names with "_".
+    pq.write_table(content, location / f"_{name}")
+    (location / f"_{name}").rename(location / name)
 
 
 def write_star(folder: Path, tables: Mapping[Table, Sequence[dict]]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesloom.catalog import GROUPS, QUERIES
 from salesloom.operators.joins import join_summary
 from salesloom.operators.periods import join_in_force
-from tests.support.settings import changed_settings
+from tests.support.settings import SMALL_SKEW, changed_settings
 
 READING_QUERIES = [
     query.__name__
@@ -18,12 +18,6 @@ READING_QUERIES = [
     for query in queries
 ]
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-# Spark's limits for a skewed partition, scaled down to the size of a test.
-SMALL_SKEW = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-}
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """The streams give the same tables however the input is split and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -89,3 +91,25 @@ def test_a_run_without_new_files_writes_nothing(spark, tmp_path, awkward):
     again = stream_summary_sales(spark, awkward, target=str(tmp_path))
     assert set(tmp_path.glob("*/batch*")) == written
     assert_matches_sql(again, definition("summary_sales"), awkward)
+
+
+def test_a_continuous_run_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    source = write_star(tmp_path / "source", {ENTRIES: [{"order_id": 1}]})
+    target = str(tmp_path / "target")
+
+    def wait_for_orders(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while order_statuses(spark, target).read().count() < count:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(stream_order_status, spark, source, target=target, every="1 second")
+        try:
+            wait_for_orders(1)
+            add_file(source, ENTRIES, [{"entry_id": 2, "order_id": 2}])
+            wait_for_orders(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert run.result().count() == 2
