@@ -15,7 +15,15 @@ from salesloom.session import build_session
 from salesloom.sources.star import Star
 from salesloom.sources.store import TableStore
 
-COMMANDS = {demo_warehouse_build.__name__: demo_warehouse_build, **QUERIES}
+
+def sql(spark: SparkSession, *, tables: Sequence[str], statement: str) -> DataFrame:
+    """Run a Spark SQL statement of your own on the tables published under some folders."""
+    for root in tables:
+        TableStore(spark, root).create_views()
+    return spark.sql(statement)
+
+
+COMMANDS = {"demo_warehouse_build": demo_warehouse_build, "sql": sql, **QUERIES}
 
 
 def number(text: str) -> Decimal:
@@ -89,10 +97,12 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., DataFr
         parser.add_argument("--warehouse", help="published tables to read in place of the source's")
     for keyword in _keywords(function):
         flag = f"--{keyword.name.replace('_', '-')}"
+        reader = _READERS[keyword.annotation]
         if keyword.name == "target":
             parser.add_argument(flag, required=True, help="folder for the tables that it writes")
+        elif keyword.default is keyword.empty:
+            parser.add_argument(flag, required=True, **reader)
         else:
-            reader = _READERS[keyword.annotation]
             shown = None if keyword.default is None else "default: %(default)s"
             parser.add_argument(flag, default=keyword.default, help=shown, **reader)
     parser.add_argument("--output", help="folder in which to publish the whole result")

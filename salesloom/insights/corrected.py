@@ -1,7 +1,7 @@
 """Counterparts of the standard reports in which every line, return and quota counts once.
 
-Several standard reports count a row once per row that it joins, and are kept that way so that
-their history stays comparable. The figures here reconcile with the books.
+Several standard reports are defined to count a row once per row that it joins. The figures here
+reconcile with the books instead.
 """
 
 from datetime import date
@@ -15,9 +15,9 @@ from salesloom.functions.ratios import percent, ratio
 from salesloom.layers.detail import base_returns
 from salesloom.layers.summary import summary_quota_quarter, summary_sales
 from salesloom.layers.totals import order_sales
-from salesloom.packs.analytics import latest_quarter_revenue, rank_by_attainment
 from salesloom.plans.dimensions import with_customer, with_order, with_product, with_rep_region
 from salesloom.plans.quotas import quota_totals
+from salesloom.plans.rep_ranking import latest_quarter_revenue, rank_by_attainment
 from salesloom.sources.star import Source, Star, open_star
 
 MONTHS_PER_QUARTER = 3

@@ -49,6 +49,7 @@ def with_row_numbers(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Number all rows from 1, without gaps, by their unique and never null numeric ``key``."""
     slices = Slices.of(rows, key)
     sliced = slices.label(rows)
+    # One number per slice, so at most MAX_SLICES of them.
     sizes = dict(sliced.groupBy("_slice").count().collect())
     earlier = accumulate((sizes.get(number, 0) for number in range(len(slices.limits))), initial=0)
     within_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(key))
@@ -61,7 +62,8 @@ def with_running_sum(
 ) -> DataFrame:
     """Sum ``amount`` through each group by ``day``, and within a day by the column of ``ids``.
 
-    The sum includes the row itself, skips nulls, and is null until the first amount.
+    The sum includes the row itself, skips nulls, and is null until the first amount. Ids are
+    unique and never null.
     """
     sliced = ids.label(rows)
     block = [*groups, day, "_slice"]

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions import rfm
-from salesloom.functions.dates import date_literal, in_quarter_of, year_and_quarter
+from salesloom.functions.dates import date_literal, year_and_quarter
 from salesloom.functions.money import Number, exact
 from salesloom.functions.ratios import ratio
 from salesloom.operators.joins import join_summary
-from salesloom.operators.ordering import Slices, with_rank, with_running_sum
+from salesloom.operators.ordering import Slices, with_running_sum
 from salesloom.operators.top import top_per_group
 from salesloom.plans.dimensions import with_customer, with_rep_region
+from salesloom.plans.rep_ranking import latest_quarter_revenue, rank_by_attainment
 from salesloom.plans.revenue import (
     country_month_revenue,
     customer_revenue,
@@ -20,7 +21,6 @@ from salesloom.plans.revenue import (
     orders_with_lines,
     sum_orders,
 )
-from salesloom.sources.scratch import materialized
 from salesloom.sources.star import Source, Star, open_star
 
 
@@ -31,7 +31,8 @@ def rfm_segmentation(spark: SparkSession, source: Source) -> DataFrame:
     for an order without lines.
     """
     star = open_star(spark, source)
-    history = order_totals(star).groupBy("customer_id").agg(
+    orders = order_totals(star)
+    history = orders.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.sum(F.coalesce("line_count", F.lit(1))).alias("frequency"),
         F.sum("net").alias("monetary"),
@@ -111,26 +112,6 @@ def rank_reps_in_region(
     return rank_by_attainment(star, reps.withColumn("revenue", revenue))
 
 
-def latest_quarter_revenue(star: Star, as_of: date | None) -> DataFrame:
-    """Per rep with an order in the last calendar quarter begun before ``as_of``: its ``net``."""
-    day = date_literal(star.calendar.latest_up_to(star.last_reported_day(as_of)))
-    in_quarter = in_quarter_of(day, "order_date") & star.calendar.holds("order_date")
-    orders = order_totals(star, in_quarter)
-    return sum_orders(orders, "sales_rep_id", *year_and_quarter(day))
-
-
-def rank_by_attainment(star: Star, reps: DataFrame) -> DataFrame:
-    """Rank reps in their region by ``revenue`` over ``quota``, and add the region's average."""
-    attained = materialized(
-        with_rep_region(reps, star)
-        .select("sales_rep_id", "full_name", "region_name", "revenue", "quota")
-        .withColumn("attainment", ratio("revenue", "quota"))
-    )
-    averages = attained.groupBy("region_name").agg(F.avg("attainment").alias("region_avg"))
-    ranked = with_rank(attained, ["region_name"], "attainment", "rank_in_region")
-    return join_summary(ranked, averages, "region_name").select(*ranked.columns, "region_avg")
-
-
 def _best_per_country(star: Star, customers: DataFrame, top: int) -> DataFrame:
     located = with_customer(customers.withColumnRenamed("net", "revenue"), star)
     return top_per_group(located, "country", [F.desc("revenue"), "customer_id"], top, "rn")

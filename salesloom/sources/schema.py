@@ -242,3 +242,4 @@ STAR_TABLES = {
         PROMOTIONS,
     )
 }
+SOURCE_TABLES = {**STAR_TABLES, ENTRIES.name: ENTRIES}

@@ -79,18 +79,24 @@ class Star:
         return query(self.spark, self) if stored is None else stored
 
     def with_stored(self, relations: Mapping[str, DataFrame]) -> Star:
-        """The same input, with some tables or derived relations taken from ``relations``."""
-        star = copy.copy(self)
-        star.stored = {**self.stored, **relations}
-        if schema.ORDERS.name in relations:
+        """The same input, with some tables or derived relations taken from ``relations``.
+
+        Replacing a source table forgets whatever had been derived from the old ones.
+        """
+        star, kept = copy.copy(self), self.stored
+        if relations.keys() & schema.SOURCE_TABLES.keys():
+            kept = {name: rows for name, rows in kept.items() if name in schema.SOURCE_TABLES}
             vars(star).pop("latest_order_date", None)
+        star.stored = {**kept, **relations}
         return star
 
     def with_warehouse(self, root: str) -> Star:
         """The same input, with every table that is published under ``root`` read from there."""
         store = TableStore(self.spark, root)
-        published = filter(store.exists, schema.STAR_TABLES)
-        return self.with_stored({name: store.read(name) for name in published})
+        published = {name: store.read(name) for name in schema.STAR_TABLES if store.exists(name)}
+        if not published:
+            raise FileNotFoundError(f"no table of the star has been published under {root}")
+        return self.with_stored(published)
 
     def with_materialized(self, *plans: Plan) -> Star:
         """The same input, with some ``reusable`` relations computed now, once for all readers."""

@@ -42,7 +42,8 @@ def stream_entries_ingest(
     def land(entries: DataFrame, batch: int) -> None:
         known = landed.read(before=batch).filter(within_span(entries, "entry_id"))
         fresh = landed.write(batch, entries.distinct().join(known, "entry_id", "left_anti"))
-        recounted = _count_hours(_in_hours_of(fresh, landed.read()), late_after_hours)
+        so_far = landed.read(before=batch + 1)
+        recounted = _count_hours(_in_hours_of(fresh, so_far), late_after_hours)
         untouched = counts.read(before=batch).join(_hours(fresh), "hour_start", "left_anti")
         counts.write(batch, untouched.unionByName(recounted))
 

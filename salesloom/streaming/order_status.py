@@ -40,6 +40,7 @@ def stream_order_status(
 
     def update(entries: DataFrame, batch: int) -> None:
         news = _as_statuses(entries)
+        # At most BUCKETS numbers.
         touched = [bucket for (bucket,) in news.select(_bucket()).distinct().collect()]
         stored = statuses.read(before=batch, buckets=touched).drop("is_open")
         current = _latest(stored.unionByName(news)).withColumn("bucket", _bucket())

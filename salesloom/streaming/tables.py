@@ -5,7 +5,10 @@ So a batch that is run again after a stop neither loses a row nor doubles one.
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Collection
+from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,8 +19,8 @@ from salesloom.sources.store import is_complete, write_with_marker
 _ATTEMPT = re.compile(r"batch([0-9]{9})-[0-9]{9}")
 
 
-class AppendedTable:
-    """A table that holds the rows of all batches."""
+class StreamTable(ABC):
+    """The folders of one table. Each kind of table says which of them hold its rows."""
 
     partition_by: tuple[str, ...] = ()
 
@@ -31,22 +34,27 @@ class AppendedTable:
         """Where the stream that fills the table keeps its offsets: beside the rows they match."""
         return f"{self.folder}/checkpoint"
 
+    @abstractmethod
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now or, for the stream that writes it, as it was before a batch."""
+
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store what a batch contributes, unless it already has, and return it as stored."""
-        folder = self._finished().get(batch)
-        if folder is None:
-            attempt = len(folders.subfolders(self.spark, self.folder))
-            folder = f"{self.folder}/batch{batch:09d}-{attempt:09d}"
+        if batch not in self._written:
+            attempts = (f"{self.folder}/batch{batch:09d}-{attempt:09d}" for attempt in count())
+            folder = next(path for path in attempts if not folders.exists(self.spark, path))
             columns = [*self.schema.names, *self.partition_by]
             write_with_marker(rows.select(*columns), folder, *self.partition_by)
-        return self._rows([folder])
+            self._written[batch] = folder
+        return self._rows([self._written[batch]])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        return self._rows(self._folders(before))
+    @cached_property
+    def _written(self) -> dict[int, str]:
+        """The writer lists the table once, and then keeps track of its own writes."""
+        return self._list_batches()
 
-    def _finished(self) -> dict[int, str]:
-        """Each batch's last attempt, in order. Only the newest batch can be unfinished."""
+    def _list_batches(self) -> dict[int, str]:
+        """Each finished batch's last attempt, in order. Only the newest can be unfinished."""
         names = map(_ATTEMPT.fullmatch, folders.subfolders(self.spark, self.folder))
         attempts = {int(name[1]): f"{self.folder}/{name[0]}" for name in names if name}
         if attempts and not is_complete(self.spark, attempts[max(attempts)]):
@@ -54,8 +62,9 @@ class AppendedTable:
         return attempts
 
     def _folders(self, before: int | None) -> list[str]:
-        finished = self._finished().items()
-        return [folder for batch, folder in finished if before is None or batch < before]
+        if before is None:
+            return list(self._list_batches().values())
+        return [folder for batch, folder in self._written.items() if batch < before]
 
     def _rows(self, paths: Collection[str]) -> DataFrame:
         if not paths:
@@ -63,14 +72,21 @@ class AppendedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-class ReplacedTable(AppendedTable):
+class AppendedTable(StreamTable):
+    """A table that holds the rows of all batches."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._rows(self._folders(before))
+
+
+class ReplacedTable(StreamTable):
     """A small table that every batch writes anew."""
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._rows(self._folders(before)[-1:])
 
 
-class BucketedTable(AppendedTable):
+class BucketedTable(StreamTable):
     """A large table of which a batch writes anew only the buckets that it changes.
 
     Rows to be written name their bucket in the integer column ``bucket``.

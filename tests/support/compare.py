@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.support.tables import ALL_TABLES
+from salesloom.sources.schema import SOURCE_TABLES
 
 _SPARK_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -16,7 +16,7 @@ _SPARK_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_n
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each source table in ``folder``."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
+    for table in SOURCE_TABLES.values():
         path = Path(folder) / f"{table.name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"create view {table.name} as from read_parquet('{files}')")

@@ -8,9 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from salesloom.sources.schema import ENTRIES, STAR_TABLES, Field, Table
-
-ALL_TABLES = (*STAR_TABLES.values(), ENTRIES)
+from salesloom.sources.schema import SOURCE_TABLES, Field, Table
 
 # Per declared type: its Arrow type, how to read a test's value, and a stand-in for a missing one.
 _TYPES = {
@@ -47,6 +45,6 @@ def add_file(folder: Path | str, table: Table, rows: Sequence[dict]) -> None:
 
 def write_star(folder: Path, tables: Mapping[Table, Sequence[dict]]) -> str:
     """Write all source tables, empty unless given, and return their folder."""
-    for table in ALL_TABLES:
+    for table in SOURCE_TABLES.values():
         add_file(folder, table, tables.get(table, []))
     return str(folder)

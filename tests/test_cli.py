@@ -53,3 +53,10 @@ def test_a_query_reads_what_a_job_has_stored(spark, awkward, tmp_path):
     audit = TableStore(spark, tmp_path).read("dq_defaults")
     missing = {row.column_name: row.defaulted_rows for row in audit.collect()}
     assert missing["discount"] == 0 and missing["status"] > 0
+
+
+def test_published_tables_answer_to_sql(spark, tmp_path, capsys):
+    TableStore(spark, tmp_path).publish("numbers", spark.range(101))
+    statement = "select sum(id) from numbers"
+    cli.run(spark, cli.parse(["sql", "--tables", str(tmp_path), "--statement", statement]))
+    assert "5050" in capsys.readouterr().out

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesloom import Star, TableStore
+from salesloom.plans.revenue import all_order_totals
+from salesloom.sources.schema import ORDERS
 from salesloom.sources.scratch import materialized, shared_folder
 
 
@@ -73,3 +75,15 @@ def test_a_single_machine_gets_a_temporary_folder():
 def test_a_star_without_a_folder_names_the_table_that_it_lacks(spark):
     with pytest.raises(ValueError, match="fact_returns"):
         Star(spark).returns.count()
+
+
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, small_sample, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Star(spark, small_sample).with_warehouse(str(tmp_path))
+
+
+def test_replacing_a_table_forgets_what_was_derived_from_it(spark, small_sample):
+    star = Star(spark, small_sample).with_materialized(all_order_totals)
+    assert star.latest_order_date is not None
+    emptied = star.with_stored({ORDERS.name: star.orders.limit(0)})
+    assert emptied.latest_order_date is None and all_order_totals(emptied).isEmpty()
