@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -49,6 +50,8 @@ _READERS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line, start Spark and run the command."""
     options = parse(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("salesloom").setLevel(logging.INFO)
     spark = build_session()
     try:
         run(spark, options)

@@ -14,6 +14,10 @@ class Calendar:
     first_day: date
     last_day: date
 
+    def __post_init__(self) -> None:
+        if self.last_day < self.first_day:
+            raise ValueError(f"a calendar from {self.first_day} cannot end on {self.last_day}")
+
     def holds(self, day: str) -> Column:
         """Whether the column is a day of the calendar.
 

@@ -18,6 +18,8 @@ def returns_line_sample(
 
     Each line is drawn on its own. The same seed gives the same lines in any file layout.
     """
+    if not 0 <= share <= 1:
+        raise ValueError(f"share must be from 0 to 1, not {share}")
     star = open_star(spark, source)
     refund = to_cents(net_amount()).alias("return_amount")
     return (

@@ -5,6 +5,7 @@ Each write goes to a new folder ``<root>/<table>/v<number>``, which counts once
 point, and may read the very table that it is replacing. A table has one writer at a time.
 """
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesloom.sources import folders
 from salesloom.sources.scratch import fresh_folder
 
+_LOG = logging.getLogger(__name__)
 _VERSION = re.compile(r"v[0-9]{9}")
 
 
@@ -19,6 +21,7 @@ def write_with_marker(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write a new folder that ends with a marker file, even where the cluster turns those off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(folder, partitionBy=list(partition_by))
+    _LOG.info("wrote %s", folder)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,11 @@ def test_help(capsys, command):
     assert stop.value.code == 0 and "usage: salesloom" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [command for command in cli.COMMANDS if command not in readme] == []
+
+
 def test_options_get_the_types_of_their_arguments():
     line = "products_never_in_high_rev_regions --source x --as-of 2026-02-28 --revenue-above 0.1"
     options = cli.parse(line.split())

@@ -106,6 +106,15 @@ def test_limits_and_dates(shop, query, column, options, expected):
     assert values(shop, query, column, **options) == expected
 
 
+@pytest.mark.parametrize(
+    ("query", "options"),
+    [("calendar_build", {"last_day": date(2021, 12, 31)}), ("returns_line_sample", {"share": 8})],
+)
+def test_impossible_options_are_refused(shop, query, options):
+    with pytest.raises(ValueError):
+        QUERIES[query](shop.spark, shop, **options)
+
+
 def test_another_calendar_changes_which_orders_count(spark, shop):
     star = Star(spark, shop.folder, calendar=Calendar(date(2024, 1, 2), date(2024, 12, 31)))
     assert values(star, "kpi_gross_revenue", "month gross_revenue") == [(2, 200)]
