@@ -10,6 +10,6 @@ with quotas as (
 select country, region_name, month, total_revenue, gross_margin, order_count,
        total_revenue::double / order_count as avg_order_value,
        quarter_quota,
-       100 * total_revenue::double / (nullif(quarter_quota, 0)::double / 3) as quota_attainment_pct
+       100 * (3 * total_revenue)::double / nullif(quarter_quota, 0) as quota_attainment_pct
 from (select *, date_trunc('quarter', month) as quarter_start from summary_sales)
 left join quotas using (country, region_name, quarter_start)

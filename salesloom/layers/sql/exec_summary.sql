@@ -3,7 +3,7 @@ select country, region_name, month,
        total_revenue * reps as total_revenue,
        gross_margin * reps as gross_margin,
        order_count * reps as order_count,
-       total_revenue::double / order_count as avg_order_value,
+       (total_revenue * reps)::double / (order_count * reps) as avg_order_value,
        total_quota,
        100 * (total_revenue * reps)::double / nullif(total_quota, 0) as quota_attainment_pct
 from summary_sales

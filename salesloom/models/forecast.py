@@ -37,15 +37,16 @@ def _monthly_revenue(star: Star, first_test_month: Column, last_month: Column) -
     orders = orders_with_lines(star).filter(F.col("order_date") >= star.calendar.first_day)
     located = with_customer(orders, star)
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "net")))
-    every_month = F.sequence("first_month", last_month, F.expr("interval 1 month"))
+    ages = F.sequence(F.lit(0), month_number(last_month) - month_number("first_month"))
     return (
         sum_orders(located, "country", month_start("order_date").alias("month"))
         .groupBy("country")
         .agg(F.min("month").alias("first_month"), by_month.alias("by_month"))
         .filter(F.col("first_month") < first_test_month)
-        .withColumn("month", F.explode(every_month))
+        .withColumn("age", F.explode(ages))
+        .withColumn("month", F.add_months("first_month", "age"))
         .withColumn("actual_revenue", F.zeroifnull(F.try_element_at("by_month", "month")))
-        .drop("first_month", "by_month")
+        .select("country", "month", "actual_revenue")
     )
 
 

@@ -36,7 +36,8 @@ class Slices:
         count = _slice_count(rows)
         shares = [number / count for number in range(1, count)]
         quantiles = rows.approxQuantile(column, shares, relativeError=0.25 / count)
-        return cls(column, sorted(set(quantiles)) or [0.0])
+        # The search for a range puts -0.0 below 0.0. As a limit, it keeps both zeros together.
+        return cls(column, sorted({quantile or -0.0 for quantile in quantiles}) or [-0.0])
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of the row's range from 0 upward, null for a null value."""

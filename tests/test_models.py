@@ -15,6 +15,7 @@ from salesloom.models.inactivity import customer_inactivity_model
 from salesloom.models.return_risk import return_risk_model
 from salesloom.sources.schema import CUSTOMERS, LINES, ORDERS, REGIONS, RETURNS
 from tests.support.compare import assert_matches_sql, connect
+from tests.support.settings import changed_settings
 from tests.support.tables import write_star
 
 MODELS = [rfm_clusters, return_risk_model, customer_inactivity_model, revenue_forecast]
@@ -155,6 +156,14 @@ def test_forecast_continues_a_trend_and_does_not_see_the_test_months(spark, tmp_
     assert [row.forecast_revenue for row in rows] == pytest.approx([460, 470])
 
 
+def test_forecast_loses_no_month_to_a_clock_change_at_midnight(spark, tmp_path):
+    orders = [{"order_date": "2023-10-05"}, {"order_id": 2, "order_date": "2025-06-01"}]
+    source = write_star(tmp_path, {REGIONS: [{}], CUSTOMERS: [{}], ORDERS: orders, LINES: [{}]})
+    # There, 1 October 2023 began at one o'clock.
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/Asuncion"}):
+        assert revenue_forecast(spark, source).count() == 6
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_empty_tables_give_no_rows(spark, empty, model):
     assert model(spark, empty).collect() == []

@@ -139,6 +139,13 @@ def test_rank_with_large_ties_and_with_values_that_are_equal_as_doubles(spark, r
     assert_same_rows(ranked.collect(), [(*row, rank(*row[1:])) for row in rows])
 
 
+def test_zero_and_negative_zero_tie(spark):
+    values = [1.0, *[0.0] * 999, -0.0, -1.0]
+    frame = spark.createDataFrame(enumerate(values), "id long, value double")
+    ranked = with_rank(frame.withColumn("team", F.lit("a")), ["team"], "value", "rank")
+    assert [row.rank for row in ranked.sort("id").collect()] == [1, *[2] * 1000, 1002]
+
+
 @pytest.mark.parametrize(
     "parents",
     [
