@@ -40,9 +40,9 @@ def reporting_layers_refresh(
 ) -> DataFrame:
     """Rebuild the 17 relations of the three tiers under ``target``, and count their rows.
 
-    Each tier is built on the stored one below it, from one listing of the input. Each relation is
-    replaced as a whole, so running the job again completes a run that was stopped. Afterwards the
-    session can query the relations by name; other sessions call ``TableStore.create_views``.
+    All come from one listing of the input, and each tier reads the stored rows of the one below.
+    A relation is replaced as a whole, so running the job again completes a run that was stopped.
+    Afterwards the session can query them by name; other sessions call ``TableStore.create_views``.
     """
     store = TableStore(spark, target)
     publish = partial(_publish_tier, store=store, as_of=as_of)

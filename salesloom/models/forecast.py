@@ -36,6 +36,7 @@ def _monthly_revenue(star: Star, first_test_month: Column, last_month: Column) -
     """Every month from a country's first sale, if that is before the test; 0 without sales."""
     orders = orders_with_lines(star).filter(F.col("order_date") >= star.calendar.first_day)
     located = with_customer(orders, star)
+    # Gathered after the monthly sums, so it holds one entry per month.
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "net")))
     ages = F.sequence(F.lit(0), month_number(last_month) - month_number("first_month"))
     return (

@@ -32,17 +32,14 @@ def returns_line_sample(
 def returns_category_sample(spark: SparkSession, source: Source, *, seed: int = 0) -> DataFrame:
     """One random line per category, with a draft return of one unit unless it has a return.
 
-    The line with the lowest ticket wins, which each task can narrow down before the shuffle.
+    The line with the lowest ticket wins. Each product's winner is found first, so that only one
+    line per product has to look up its category.
     """
     star = open_star(spark, source)
     ticket = lottery_ticket("line_item_id", (seed, "category"))
-    details = ("line_item_id", "order_date", "unit_price", "discount")
-    winners = (
-        star.lines.join(star.orders, "order_id")
-        .join(star.products, "product_id")
-        .groupBy("category_id")
-        .agg(*(F.min_by(detail, ticket).alias(detail) for detail in details))
-    )
+    lines = star.lines.join(star.orders, "order_id").withColumn("ticket", ticket)
+    finalists = _lowest_ticket(lines, "product_id").join(star.products, "product_id")
+    winners = _lowest_ticket(finalists, "category_id")
     is_free = ~F.col("already_returned")
     return with_returned_flag(star, winners, "already_returned").select(
         "category_id",
@@ -51,3 +48,8 @@ def returns_category_sample(spark: SparkSession, source: Source, *, seed: int =
         F.when(is_free, F.date_add("order_date", DAYS_TO_RETURN)).alias("return_date"),
         F.when(is_free, to_cents(after_discount(F.col("unit_price")))).alias("return_amount"),
     )
+
+
+def _lowest_ticket(lines: DataFrame, group: str) -> DataFrame:
+    kept = ("ticket", "line_item_id", "order_date", "unit_price", "discount")
+    return lines.groupBy(group).agg(*(F.min_by(column, "ticket").alias(column) for column in kept))
