@@ -10,7 +10,7 @@ from salesloom.operators.joins import join_summary
 from salesloom.sources.scratch import materialized
 from salesloom.sources.star import Source, Star, open_star
 
-# Nearly all returns come within this many days. Younger lines would pass for kept ones.
+# Most returns come within this many days. Younger lines would pass for kept ones.
 SETTLING_DAYS = 45
 SLOW_SHIPPING_DAYS = 14
 HIGH_DISCOUNT = 0.1

@@ -14,13 +14,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES_PER_PARTITION = 8
-MAX_SLICES = 8192
+MIN_SLICES, MAX_SLICES = 64, 8192
 
 
 def _slice_count(rows: DataFrame) -> int:
+    """As many slices as shuffle partitions, so that a slice is no larger than a usual task."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    return min(max(MIN_SLICES, partitions), MAX_SLICES)
 
 
 @dataclass(frozen=True)

@@ -42,7 +42,7 @@ def stream_order_status(
         news = _as_statuses(entries)
         # At most BUCKETS numbers.
         touched = [bucket for (bucket,) in news.select(_bucket()).distinct().collect()]
-        stored = statuses.read(before=batch, buckets=touched).drop("is_open")
+        stored = statuses.read_buckets(touched, before=batch).drop("is_open")
         current = _latest(stored.unionByName(news)).withColumn("bucket", _bucket())
         statuses.write(batch, current.hint("rebalance", "bucket"))
 

@@ -34,9 +34,9 @@ class StreamTable(ABC):
         """Where the stream that fills the table keeps its offsets: beside the rows they match."""
         return f"{self.folder}/checkpoint"
 
-    @abstractmethod
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now or, for the stream that writes it, as it was before a batch."""
+        return self._rows(self._current(self._folders(before)))
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store what a batch contributes, unless it already has, and return it as stored."""
@@ -48,6 +48,20 @@ class StreamTable(ABC):
             self._written[batch] = folder
         return self._rows([self._written[batch]])
 
+    def superseded(self) -> list[str]:
+        """The batch folders that a retention policy is free to expire.
+
+        The newest batch may be run again, so what it was built on is still needed.
+        """
+        batches = self._folders(before=None)
+        paths = self._current(batches) + self._current(batches[:-1])
+        needed = {path.partition("/bucket=")[0] for path in paths}
+        return [folder for folder in batches if folder not in needed]
+
+    @abstractmethod
+    def _current(self, batches: list[str]) -> list[str]:
+        """The paths that hold the table's rows after the batches in these folders."""
+
     @cached_property
     def _written(self) -> dict[int, str]:
         """The writer lists the table once, and then keeps track of its own writes."""
@@ -75,15 +89,15 @@ class StreamTable(ABC):
 class AppendedTable(StreamTable):
     """A table that holds the rows of all batches."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._rows(self._folders(before))
+    def _current(self, batches: list[str]) -> list[str]:
+        return batches
 
 
 class ReplacedTable(StreamTable):
     """A small table that every batch writes anew."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._rows(self._folders(before)[-1:])
+    def _current(self, batches: list[str]) -> list[str]:
+        return batches[-1:]
 
 
 class BucketedTable(StreamTable):
@@ -94,13 +108,17 @@ class BucketedTable(StreamTable):
 
     partition_by = ("bucket",)
 
-    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
-        wanted = None if buckets is None else {f"bucket={bucket}" for bucket in buckets}
+    def read_buckets(self, buckets: Collection[int], before: int) -> DataFrame:
+        """Some buckets as they were before a batch."""
+        wanted = {f"bucket={bucket}" for bucket in buckets}
+        return self._rows(self._current(self._folders(before), wanted))
+
+    def _current(self, batches: list[str], wanted: set[str] | None = None) -> list[str]:
         newest: dict[str, str] = {}
-        for folder in reversed(self._folders(before)):
+        for folder in reversed(batches):
             if newest.keys() == wanted:
                 break
             for bucket in folders.subfolders(self.spark, folder):
                 if wanted is None or bucket in wanted:
                     newest.setdefault(bucket, f"{folder}/{bucket}")
-        return self._rows(newest.values())
+        return list(newest.values())

@@ -85,6 +85,25 @@ def test_an_old_entry_keeps_the_status_and_only_its_bucket_is_rewritten(spark, t
     assert [bucket.name for bucket in newest] == ["bucket=0"]
 
 
+@pytest.mark.parametrize(
+    ("kind", "rows", "expired"),
+    [
+        (tables.AppendedTable, [0, 1, 2, 3], []),
+        (tables.ReplacedTable, [3], [0, 1]),
+        (tables.BucketedTable, [0, 3], [1]),
+    ],
+)
+def test_a_batch_is_superseded_once_no_reader_or_retry_needs_it(
+    spark, tmp_path, kind, rows, expired
+):
+    table = kind(spark, str(tmp_path), "id bigint")
+    for batch, bucket in enumerate([7, 8, 8, 8]):
+        table.write(batch, spark.sql(f"select {batch}L as id, {bucket} as bucket"))
+    assert sorted(row.id for row in table.read().collect()) == rows
+    batches = sorted(map(str, tmp_path.iterdir()))
+    assert table.superseded() == [batches[batch] for batch in expired]
+
+
 def test_a_run_without_new_files_writes_nothing(spark, tmp_path, awkward):
     stream_summary_sales(spark, awkward, target=str(tmp_path))
     written = set(tmp_path.glob("*/batch*"))
