@@ -1,0 +1,47 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+A step is a minimum per node and a join, so the neighbours of a node never gather in one task. No
+step adds links, and the number of rounds grows with the logarithm of the longest chain.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesloom.operators.joins import join_summary
+from salesloom.sources.scratch import materialized
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the lowest node of its component, for every node that is no root.
+
+    ``links`` has two columns of nodes, without nulls. Their direction and repeats do not matter.
+    """
+    ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
+    edges = materialized(links.select(*ends).filter("high > low").distinct())
+    while not _are_stars(edges):
+        edges = materialized(_small_star(materialized(_large_star(edges))))
+    return edges.toDF("node", "root")
+
+
+def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low")).toDF(node, "lowest")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's higher neighbours over to its lowest neighbour."""
+    joined = join_summary(edges, _lowest_neighbours(edges, "low"), "low", "left")
+    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its lower neighbours to the lowest of them."""
+    joined = join_summary(edges, _lowest_neighbours(edges, "high"), "high")
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other neighbour."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
+    return degrees.filter("is_high = 1 and n > 1").count() == 0
