@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.operators.components import connected_components
 from salesloom.operators.copies import find_copies
 from salesloom.operators.dealing import deal
 from salesloom.operators.hierarchy import roll_up
@@ -222,3 +223,12 @@ def test_span_of_no_rows_holds_nothing(spark):
     rows = spark.range(10)
     assert rows.filter(within_span(rows.filter("id in (3, 6)"), "id")).count() == 4
     assert rows.filter(within_span(rows.limit(0), "id")).count() == 0
+
+
+def test_components_of_a_chain_a_hub_and_repeated_links(spark):
+    chain = random.Random(1).sample(range(-20, 20), 40)
+    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400))]
+    links += [(50, 51), (51, 50), (60, 60)]
+    roots = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    hub = dict.fromkeys([*range(101, 400), 999], 100)
+    assert roots == dict.fromkeys(range(-19, 20), -20) | hub | {51: 50}
