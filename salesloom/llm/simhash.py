@@ -6,10 +6,11 @@ fingerprints differ in at most three bits, then by the pigeonhole principle eith
 * one segment is equal and the next, counting round, differs in at most two bits. Then they share
   a key made of the first segment and a codeword of the second; or
 * each segment differs in exactly one bit. Then they share a key made of a codeword of each. Of two
-  such segments one has odd parity, and only that one needs to list more than its own codeword.
+  such segments one has odd parity, and only that one needs to list more than its own codeword. As
+  all three parities flip, the key also says which of them are equal.
 
-That makes about 48 keys of 33 to 36 bits per distinct fingerprint. No link is missed, and two
-unrelated fingerprints meet about once in 0 million. Those that meet are checked bit by bit.
+That makes about 48 keys per distinct fingerprint. No link is missed, and two
+unrelated fingerprints meet about once in 7 million. Those that meet are checked bit by bit.
 """
 
 from functools import partial
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.arrays import bounds_of, pairs_with_following, rows_left_in_run, unite
-from salesloom.llm.components import connected_components
 from salesloom.llm.frames import identity, packed
 from salesloom.llm.golay import INDEX_BITS, nearby_codewords
 from salesloom.llm.tiles import map_tiles, tiled
 from salesloom.llm.words import text_udf
+from salesloom.operators.components import connected_components
 from salesloom.operators.joins import join_summary
 from salesloom.sources.scratch import materialized
 
@@ -104,9 +105,10 @@ def fuzzy_keys(fingerprints: pa.Array) -> pa.Array:
         table << 3 * INDEX_BITS | segments[table][:, None] << INDEX_BITS | nearby[(table + 1) % 3]
         for table in range(3)
     ]
-    triples = np.full((len(values), 1), 3)
-    for segment, codewords in zip(segments, nearby):
-        codewords[np.bitwise_count(segment) % 2 == 0, 1:] = -1
+    odd = [np.bitwise_count(segment) % 2 == 1 for segment in segments]
+    triples = (3 + 2 * (odd[0] != odd[1]) + (odd[1] != odd[2]))[:, None]
+    for is_odd, codewords in zip(odd, nearby):
+        codewords[~is_odd, 1:] = -1
         triples = np.hstack([triples << INDEX_BITS | column[:, None] for column in codewords.T])
     keys = np.hstack([*keys, triples])
     return pa.ListArray.from_arrays(bounds_of((keys >= 0).sum(axis=1)), keys[keys >= 0])

@@ -1,6 +1,5 @@
 """The steps that several corpus operators share."""
 
-import random
 from collections import Counter
 from itertools import combinations
 
@@ -9,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesloom.llm.components import connected_components
 from salesloom.llm.fitting import fit_logistic, sigmoid
 from salesloom.llm.frames import labelled_sample
 from salesloom.llm.tiles import tiled
@@ -52,15 +50,6 @@ def test_tiles_hold_each_pair_once_and_stay_small(spark):
     assert max(map(len, tiles.values())) < 100
 
 
-def test_components_of_a_chain_a_hub_and_repeated_links(spark):
-    chain = random.Random(1).sample(range(-20, 20), 40)
-    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400))]
-    links += [(50, 51), (51, 50), (60, 60)]
-    roots = dict(connected_components(frame(spark, links, "a long, b long")).collect())
-    hub = dict.fromkeys([*range(101, 400), 999], 100)
-    assert roots == dict.fromkeys(range(-19, 20), -20) | hub | {51: 50}
-
-
 def test_a_labelled_sample_is_bounded_and_repeatable(spark):
     docs = spark.range(3000).selectExpr("id", "string(id) as body")
     labels = spark.range(3000).selectExpr("id", "nullif(id % 3, 2) as good")
