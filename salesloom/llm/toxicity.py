@@ -24,8 +24,8 @@ from salesloom.llm.words import CONTINUATION_BYTES, Words, families, text_udf
 from salesloom.sources.scratch import materialized
 
 _FOLDS = 4
-# The log-odds of a text without a passage, and their rise with the logarithm of the surprise.
-_PRIOR_CALIBRATION = np.array([-4.0, 2.0])
+# The log-odds of a text without a passage, and their rise with the surprise.
+_PRIOR_CALIBRATION = np.array([-4.0, 0.6])
 
 _PASSAGES = "array<struct<start: bigint, end: bigint, log_odds: double, expected: double>>"
 
@@ -119,9 +119,9 @@ def _segments(words: Words, lexicon: Lexicon) -> list[list[Segment]]:
 
 
 def _evidence(peaks: list[float], n_words: int, chance: ChanceModel, max_expected: float) -> float:
-    """The logarithm of one plus the joint surprise of the segments that count as passages."""
+    """The joint surprise of the segments that count as passages."""
     surprises = (chance.surprise(peak, n_words) for peak in peaks)
-    return math.log1p(joint_surprise([one for one in surprises if one > -math.log(max_expected)]))
+    return joint_surprise([one for one in surprises if one > -math.log(max_expected)])
 
 
 def _peaks_by_fold(texts: list[bytes], folds: pa.Array, lexicons: Broadcast) -> dict:
