@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The type of a sum of prices. A sum of discounted prices is a decimal(38,4) by itself.
 GROSS_TOTAL = "decimal(38,2)"
 
+# What a line comes to before its discount, the discount, and what is left.
+LINE_AMOUNTS = ("total_price", "discount_amount", "net_price")
+
 Number = int | float | Decimal
 
 
@@ -21,33 +24,20 @@ def is_below(amount: Column, limit: Column) -> Column:
     return amount - limit < 0
 
 
-def gross_amount() -> Column:
-    """What a line comes to before its discount."""
-    return F.col("quantity") * F.col("unit_price")
-
-
 def after_discount(amount: Column) -> Column:
     """``amount`` less the line's discount; null if the discount is null."""
     return amount * (Decimal("1.00") - F.col("discount"))
 
 
-def net_amount() -> Column:
-    """What a line comes to after its discount; null if the discount is null."""
-    return after_discount(gross_amount())
-
-
 def cost_amount() -> Column:
     """What the goods on a line cost. Needs the product's ``unit_cost`` on the row."""
     return F.col("quantity") * F.col("unit_cost")
 
 
 def line_amounts() -> dict[str, Column]:
-    """The three amounts that are stored with every line, by column name."""
-    return {
-        "total_price": gross_amount(),
-        "discount_amount": gross_amount() * F.col("discount"),
-        "net_price": net_amount(),
-    }
+    """How the ``LINE_AMOUNTS`` are computed. Only the first has a value if the discount is null."""
+    gross = F.col("quantity") * F.col("unit_price")
+    return dict(zip(LINE_AMOUNTS, (gross, gross * F.col("discount"), after_discount(gross))))
 
 
 def gross_sum(amount: Column | str) -> Column:
@@ -58,3 +48,13 @@ def gross_sum(amount: Column | str) -> Column:
 def to_cents(amount: Column | str) -> Column:
     """The amount to the nearest cent, halves away from zero."""
     return F.round(amount, 2).cast(GROSS_TOTAL)
+
+
+def share_in_cents(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` to the nearest cent, for whole numbers ``part`` and ``whole``.
+
+    A decimal division rounds by itself, and rounding that again can be a cent off. So the quotient
+    is first cut, exactly, to four decimals, which cannot carry it past a half cent.
+    """
+    scaled = (amount * 10_000).cast("decimal(38,0)") * part
+    return to_cents((scaled - scaled % whole) / whole / 10_000)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.money import net_amount
 from salesloom.functions.ratios import percent
 from salesloom.operators.periods import sum_over_periods
 from salesloom.sources.star import Source, open_star
@@ -19,7 +18,7 @@ def promotion_uplift(spark: SparkSession, source: Source) -> DataFrame:
         "product_id",
         F.col("order_date").alias("day"),
         F.col("quantity").alias("units"),
-        net_amount().alias("revenue"),
+        F.col("net_price").alias("revenue"),
     )
     start, end = F.col("start_date"), F.col("end_date")
     eve = F.date_sub(start, 1)

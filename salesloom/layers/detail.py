@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.money import cost_amount, gross_amount, net_amount
+from salesloom.functions.money import cost_amount
 from salesloom.plans.dimensions import with_order, with_product
 from salesloom.sources.star import Source, open_star
 
@@ -28,8 +28,8 @@ def base_sales(spark: SparkSession, source: Source) -> DataFrame:
         "quantity",
         "unit_price",
         "discount",
-        gross_amount().alias("total_price"),
-        net_amount().alias("net_price"),
+        "total_price",
+        "net_price",
         cost_amount().alias("total_cost"),
     )
 

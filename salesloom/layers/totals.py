@@ -8,10 +8,9 @@ joins on unique keys, which Spark drops for a reader that selects no return colu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.money import GROSS_TOTAL, cost_amount, gross_sum, net_amount
+from salesloom.functions.money import GROSS_TOTAL, cost_amount, gross_sum
 from salesloom.functions.ratios import percent, ratio
 from salesloom.layers.detail import base_returns, base_sales
-from salesloom.operators.joins import join_summary
 from salesloom.plans.dimensions import with_customer, with_order, with_product
 from salesloom.sources.star import Star, reusable
 
@@ -23,6 +22,14 @@ def _returns_per(star: Star, *keys: str) -> DataFrame:
     return returns.agg(F.count("*").alias("returns"), F.sum("returned_quantity").alias("returned"))
 
 
+def _line_totals() -> list[Column]:
+    return [
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("units"),
+        F.sum("net_price").alias("revenue"),
+    ]
+
+
 def _once_per_return(units: str) -> Column:
     return F.col(units) * F.coalesce("returns", F.lit(1))
 
@@ -33,11 +40,7 @@ def order_sales(star: Star) -> DataFrame:
 
     Readers must still apply ``with_customer``, which they do at the coarsest grain they can.
     """
-    totals = [
-        F.count("*").alias("line_count"),
-        F.sum("quantity").alias("units"),
-        F.sum(net_amount()).alias("revenue"),
-    ]
+    totals = _line_totals()
     detail = star.stored.get(base_sales.__name__)
     if detail is not None:
         return detail.groupBy(*_ORDER_COLUMNS).agg(*totals, gross_sum("total_cost").alias("cost"))
@@ -69,18 +72,14 @@ def customer_totals(star: Star) -> DataFrame:
 @reusable
 def product_totals(star: Star) -> DataFrame:
     """Sales and returns per sold product, with returns paired to lines by order and product."""
-    lines = star.stored.get(base_sales.__name__)
-    if lines is None:
-        lines = with_order(star.lines, star)
-    pairing = ["order_id", "product_id"]
     totals = (
-        join_summary(lines, _returns_per(star, *pairing), pairing, "left")
+        _ordered_products(star)
         .groupBy("product_id")
         .agg(
-            F.sum("quantity").alias("units_sold"),
-            F.sum(net_amount()).alias("revenue"),
-            F.sum(_once_per_return("quantity")).alias("total_units_sold"),
-            F.sum("returned").alias("total_units_returned"),
+            F.sum("units").alias("units_sold"),
+            F.sum("revenue").alias("revenue"),
+            F.sum(_once_per_return("units")).alias("total_units_sold"),
+            F.sum(F.col("returned") * F.col("line_count")).alias("total_units_returned"),
         )
     )
     return (
@@ -88,3 +87,24 @@ def product_totals(star: Star) -> DataFrame:
         .withColumn("cost", (F.col("units_sold") * F.col("unit_cost")).cast(GROSS_TOTAL))
         .withColumn("margin_pct", percent(F.col("revenue") - F.col("cost"), "revenue"))
     )
+
+
+def _ordered_products(star: Star) -> DataFrame:
+    """The totals of the sales lines, and of their returns, per order and product.
+
+    From the star this takes one scan of the lines and two shuffles: the sums reuse the partitions
+    of the join with the orders.
+    """
+    pairing = ["order_id", "product_id"]
+    detail = star.stored.get(base_sales.__name__)
+    if detail is not None:
+        sales = detail.groupBy(*pairing).agg(*_line_totals())
+        return sales.join(_returns_per(star, *pairing), pairing, "left")
+    per_line = star.returns.groupBy("line_item_id").agg(
+        F.count("*").alias("returns"), F.sum("quantity").alias("returned")
+    )
+    return (
+        with_order(star.lines.join(per_line, "line_item_id", "left"), star)
+        .groupBy(*pairing)
+        .agg(*_line_totals(), *(F.sum(name).alias(name) for name in ("returns", "returned")))
+    )

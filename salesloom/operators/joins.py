@@ -3,7 +3,7 @@
 No join is hinted as a broadcast. Spark broadcasts a side once it has found it small enough, and
 otherwise shuffles both and splits the partitions that a hot key has made too large. It can do
 neither where the join shares its partitions with the step before or after it, which happens when
-both work on the same key. ``join_summary`` and ``spread`` part the two steps.
+both work on the same key. ``join_summary`` parts the two steps.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +18,12 @@ def join_summary(
     return rows.join(summary.repartition(F.xxhash64(*keys)), keys, how)
 
 
-def spread(joined: DataFrame) -> DataFrame:
-    """Spread the result of a join evenly, before another step on the same key."""
-    return joined.hint("rebalance")
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row ``times`` times, or once if that is null. In blocks, so that no array gets long."""
+    count, block = F.coalesce(times, F.lit(1)), 4096
+    blocks = rows.withColumn("_left", F.explode(F.sequence(count, F.lit(1), F.lit(-block))))
+    copies = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(block))))
+    return blocks.withColumn("_left", copies).drop("_left")
 
 
 def with_match_flag(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:

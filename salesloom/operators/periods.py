@@ -1,9 +1,8 @@
 """Dated rows against periods: quotas, campaigns and assignments.
 
-The obvious join tries every row of a key against every period of that key. That is the fastest
-way while all keys have few periods, and it never ends for a key that has many of both. So the
-operators count first, and beyond ``few_periods`` go day by day instead, with the same result.
-A window or list then holds one entry per day, however many rows and periods the key has.
+The obvious join tries every row of a key against every period of that key, and never ends for a key
+that has many of both. These operators reduce the rows to one per key and day first, so the work for
+a period is bounded by the calendar, however many rows its key has.
 
 Dated rows have the column ``day``. Periods have ``first_day`` and ``last_day``, both included.
 A period that ends before it starts holds no day.
@@ -14,44 +13,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.operators.joins import join_summary, spread
-
-FEW_PERIODS = 256
-
 
 def sum_over_periods(
-    periods: DataFrame,
-    dated: DataFrame,
-    key: str,
-    amounts: Sequence[str],
-    few_periods: int = FEW_PERIODS,
+    periods: DataFrame, dated: DataFrame, key: str, amounts: Sequence[str]
 ) -> DataFrame:
     """Add to each period the sums of ``amounts`` over its key's rows in it, 0 if there are none.
 
     ``periods`` must have no repeated row and no open end.
     """
-    dated = dated.select(key, "day", *amounts)
-    if _has_at_most(periods, key, few_periods):
-        matches = _try_each_period(dated, periods, key, "inner")
-        terms = matches.unionByName(periods, allowMissingColumns=True)
-    else:
-        terms = _running_sums_at_both_ends(periods, dated, key, amounts)
+    terms = _running_sums_at_both_ends(periods, dated.select(key, "day", *amounts), key, amounts)
     sums = (F.zeroifnull(F.sum(amount)).alias(amount) for amount in amounts)
     return terms.groupBy(*periods.columns).agg(*sums)
 
 
-def join_in_force(
-    dated: DataFrame, periods: DataFrame, key: str, value: str, few_periods: int = FEW_PERIODS
-) -> DataFrame:
+def join_in_force(dated: DataFrame, periods: DataFrame, key: str, value: str) -> DataFrame:
     """Left join each row with the ``value`` of each of its key's periods that holds its day.
 
     A result row stands for ``period_count`` periods with that value. A null ``last_day`` is open.
     """
-    periods = periods.select(key, value, "first_day", "last_day")
-    if _has_at_most(periods, key, few_periods):
-        pairs = _try_each_period(dated, periods.withColumn("period_count", F.lit(1)), key, "left")
-        return spread(pairs.drop("first_day", "last_day"))
-    return dated.join(_values_by_day(periods, dated, key, value), [key, "day"], "left")
+    days = dated.select(key, "day").distinct()
+    in_force = _holding(days, periods.select(key, value, "first_day", "last_day"), key, "inner")
+    counted = in_force.groupBy(key, "day", value).agg(F.count("*").alias("period_count"))
+    return dated.join(counted, [key, "day"], "left")
+
+
+def timeline(periods: DataFrame, key: str, value: str, precedence: Sequence[str]) -> DataFrame:
+    """Resolve overlapping periods into the longest runs of days with one ``value``.
+
+    A day belongs to the period that holds it and is highest in ``precedence``. Days in no period
+    are in no run. A null ``last_day`` is open. Values are never null.
+    """
+    claims = periods.groupBy(key, "first_day", "last_day").agg(
+        F.max(F.struct(*precedence, value)).alias("_claim")
+    )
+    turns = F.array_compact(F.array("first_day", F.date_add("last_day", 1)))
+    days = claims.select(key, F.explode(turns).alias("day")).distinct()
+    in_order = Window.partitionBy(key).orderBy("day")
+    return (
+        _holding(days, claims, key, "left")
+        .groupBy(key, "day")
+        .agg(F.max("_claim")[value].alias(value))
+        .withColumn("_before", F.lag(value).over(in_order))
+        .filter(~F.col(value).eqNullSafe(F.col("_before")))
+        .withColumn("last_day", F.date_sub(F.lead("day").over(in_order), 1))
+        .filter(F.col(value).isNotNull())
+        .select(key, value, F.col("day").alias("first_day"), "last_day")
+    )
 
 
 def overlapping(periods: DataFrame, key: str) -> DataFrame:
@@ -89,18 +96,10 @@ def _lasts_until(day: Column) -> Column:
     return F.col("last_day").isNull() | (F.col("last_day") >= day)
 
 
-def _holds(day: Column) -> Column:
-    return (F.col("first_day") <= day) & _lasts_until(day)
-
-
-def _has_at_most(periods: DataFrame, key: str, limit: int) -> bool:
-    most = periods.groupBy(key).count().agg(F.max("count")).first()[0]
-    return most is None or most <= limit
-
-
-def _try_each_period(dated: DataFrame, periods: DataFrame, key: str, how: str) -> DataFrame:
-    in_force = (F.col(key) == F.col("_key")) & _holds(F.col("day"))
-    return dated.join(periods.withColumnRenamed(key, "_key"), in_force, how).drop("_key")
+def _holding(days: DataFrame, periods: DataFrame, key: str, how: str) -> DataFrame:
+    day = F.col("day")
+    holds = (F.col(key) == F.col("_key")) & (F.col("first_day") <= day) & _lasts_until(day)
+    return days.join(periods.withColumnRenamed(key, "_key"), holds, how).drop("_key")
 
 
 def _running_sums_at_both_ends(
@@ -125,15 +124,3 @@ def _running_sums_at_both_ends(
     )
     signed = {name: F.col(name) * F.col("_sign") for name in amounts}
     return ends.join(running, [key, "day"]).withColumns(signed)
-
-
-def _values_by_day(periods: DataFrame, dated: DataFrame, key: str, value: str) -> DataFrame:
-    """For each day on which a key has rows: how many of its periods hold each value."""
-    busy_days = dated.groupBy(key).agg(F.sort_array(F.collect_set("day")).alias("_days"))
-    covering = join_summary(periods, busy_days, key).withColumn("_days", F.filter("_days", _holds))
-    return (
-        spread(covering)
-        .select(key, value, F.explode("_days").alias("day"))
-        .groupBy(key, "day", value)
-        .agg(F.count("*").alias("period_count"))
-    )

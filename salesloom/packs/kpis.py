@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import year_and_quarter
-from salesloom.functions.money import net_amount
 from salesloom.functions.ratios import percent, ratio
 from salesloom.plans.quotas import line_weighted_quotas
 from salesloom.plans.returns import return_weighted_units
@@ -32,9 +31,11 @@ def kpi_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     orders = star.orders.filter(star.calendar.holds("order_date"))
     return (
         star.lines.join(orders.select("order_id", *year_and_quarter("order_date")), "order_id")
+        .groupBy("year", "quarter", "product_id")
+        .agg(F.sum("net_price").alias("net"))
         .join(star.products, "product_id")
         .groupBy("year", "quarter", "category_id")
-        .agg(F.sum(net_amount()).alias("net_revenue"))
+        .agg(F.sum("net").alias("net_revenue"))
     )
 
 

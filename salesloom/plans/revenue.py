@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import year_and_month
-from salesloom.functions.money import gross_amount, gross_sum, net_amount
+from salesloom.functions.money import gross_sum
 from salesloom.operators.joins import within_span
 from salesloom.plans.dimensions import with_customer
 from salesloom.sources.star import Star, reusable
@@ -21,8 +21,8 @@ from salesloom.sources.star import Star, reusable
 def _with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     totals = lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
-        gross_sum(gross_amount()).alias("gross"),
-        F.sum(net_amount()).alias("net"),
+        gross_sum("total_price").alias("gross"),
+        F.sum("net_price").alias("net"),
     )
     return orders.join(totals, "order_id", "left")
 
@@ -73,6 +73,6 @@ def product_revenue(star: Star) -> DataFrame:
     """Per ``product_id`` on any line: ``net``, and the ``net_units`` that went into it."""
     has_net = F.col("discount").isNotNull()
     return star.lines.groupBy("product_id").agg(
-        F.sum(net_amount()).alias("net"),
+        F.sum("net_price").alias("net"),
         F.sum(F.when(has_net, F.col("quantity"))).alias("net_units"),
     )

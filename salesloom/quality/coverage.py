@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.money import gross_amount, gross_sum, net_amount
+from salesloom.functions.money import gross_sum
 from salesloom.functions.text import first_that_applies
 from salesloom.operators.joins import with_match_flag
 from salesloom.sources.star import Source, Star, open_star
@@ -30,8 +30,8 @@ def dq_unreported_lines(spark: SparkSession, source: Source) -> DataFrame:
     verdict = F.coalesce(order_fault, first_that_applies(line_faults), F.lit("reported"))
     return lines.groupBy(verdict.alias("verdict")).agg(
         F.count("*").alias("line_count"),
-        gross_sum(gross_amount()).alias("gross_amount"),
-        F.sum(net_amount()).alias("net_amount"),
+        gross_sum("total_price").alias("gross_amount"),
+        F.sum("net_price").alias("net_amount"),
     )
 
 

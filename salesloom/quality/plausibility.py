@@ -27,7 +27,7 @@ def dq_duplicate_orders(spark: SparkSession, source: Source) -> DataFrame:
     """
     star = open_star(spark, source)
     headers = star.orders.select("order_id", "customer_id", "order_date")
-    copies = find_copies(headers, star.lines.drop("line_item_id"), "order_id")
+    copies = find_copies(headers, star.table(LINES).drop("line_item_id"), "order_id")
     sizes = copies.groupBy("original").agg((F.count("*") + 1).alias("group_size"))
     return join_summary(copies, sizes, "original").select(
         *headers.columns, F.col("original").alias("first_order_id"), "group_size"

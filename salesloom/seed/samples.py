@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.draws import lottery_ticket, uniform
-from salesloom.functions.money import after_discount, net_amount, to_cents
+from salesloom.functions.money import after_discount, to_cents
 from salesloom.plans.returns import with_returned_flag
 from salesloom.sources.star import Source, open_star
 
@@ -21,7 +21,7 @@ def returns_line_sample(
     if not 0 <= share <= 1:
         raise ValueError(f"share must be from 0 to 1, not {share}")
     star = open_star(spark, source)
-    refund = to_cents(net_amount()).alias("return_amount")
+    refund = to_cents("net_price").alias("return_amount")
     return (
         star.lines.filter(uniform("line_item_id", seed) < share)
         .join(star.orders, "order_id")

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Join by hash instead of sorting wherever every measured partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Split a hot key in a join even if the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Decimal arithmetic is dear per byte, so let several tasks share a small file or shuffle.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

@@ -32,11 +32,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its key; ``business_key`` is declared unique as well."""
+    """A table whose first field is its key; ``business_key`` is declared unique as well.
+
+    The warehouse keeps its rows sorted by the columns ``stored_with``, and then by the key.
+    """
 
     name: str
     fields: tuple[Field, ...]
     business_key: tuple[str, ...] = ()
+    stored_with: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -150,6 +154,7 @@ LINES = Table(
             "discount", "decimal(5,2)", required=False, default=0, check="discount between 0 and 1"
         ),
     ),
+    stored_with=("order_id",),
 )
 
 RETURNS = Table(
@@ -163,6 +168,7 @@ RETURNS = Table(
         Field("return_amount", "decimal(12,2)", required=False),
         Field("reason", "string", required=False, max_length=100),
     ),
+    stored_with=("line_item_id",),
 )
 
 QUOTAS = Table(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import STANDARD_CALENDAR, Calendar, date_literal
+from salesloom.functions.money import LINE_AMOUNTS, line_amounts
 from salesloom.session import run_together
 from salesloom.sources import schema
 from salesloom.sources.schema import Table
@@ -37,7 +38,6 @@ class Star:
     customers = _table_property(schema.CUSTOMERS)
     products = _table_property(schema.PRODUCTS)
     orders = _table_property(schema.ORDERS)
-    lines = _table_property(schema.LINES)
     returns = _table_property(schema.RETURNS)
     quotas = _table_property(schema.QUOTAS)
     assignments = _table_property(schema.ASSIGNMENTS)
@@ -73,6 +73,18 @@ class Star:
             self._opened.setdefault(table.name, rows)
         return self._opened[table.name]
 
+    @property
+    def lines(self) -> DataFrame:
+        """The order lines and their ``LINE_AMOUNTS``: read where they are stored, else computed."""
+        stored = self.stored.get(schema.LINES.name)
+        if stored is not None and set(LINE_AMOUNTS) <= set(stored.columns):
+            return stored.select(*schema.LINES.columns, *LINE_AMOUNTS)
+        return self.table(schema.LINES).withColumns(line_amounts())
+
+    def relisted(self) -> Star:
+        """The same source, with the files of its folder listed anew."""
+        return Star(self.spark, self.folder, stored=self.stored, calendar=self.calendar)
+
     def view(self, query: Query) -> DataFrame:
         """The stored result of a query if there is one, else its plan over this star."""
         stored = self.stored.get(query.__name__)

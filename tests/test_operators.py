@@ -21,7 +21,6 @@ from tests.support.compare import assert_same_rows
 
 DATED = "id long, key long, day date, amount long"
 PERIODS = "id long, key long, first_day date, last_day date, value long"
-BOTH_WAYS = pytest.mark.parametrize("few_periods", [1000, 2], ids=["each period", "day by day"])
 
 
 @pytest.fixture
@@ -66,25 +65,23 @@ def sum_or_none(amounts):
     return sum(known) if known else None
 
 
-@BOTH_WAYS
-def test_sum_over_periods(spark, dated, periods, few_periods):
+def test_sum_over_periods(spark, dated, periods):
     expected = [
         (*period, sum(amount or 0 for _, key, when, amount in dated if holds(period, key, when)))
         for period in periods
     ]
     frames = spark.createDataFrame(periods, PERIODS), spark.createDataFrame(dated, DATED)
-    assert_same_rows(sum_over_periods(*frames, "key", ["amount"], few_periods).collect(), expected)
+    assert_same_rows(sum_over_periods(*frames, "key", ["amount"]).collect(), expected)
 
 
-@BOTH_WAYS
-def test_join_in_force(spark, dated, open_periods, few_periods):
+def test_join_in_force(spark, dated, open_periods):
     expected = Counter()
     for number, key, when, _ in dated:
         values = [period[4] for period in open_periods if holds(period, key, when)]
         expected.update((number, value) for value in values or [None])
     frames = spark.createDataFrame(dated, DATED), spark.createDataFrame(open_periods, PERIODS)
     actual = Counter()
-    for row in join_in_force(*frames, "key", "value", few_periods).collect():
+    for row in join_in_force(*frames, "key", "value").collect():
         actual[row.id, row.value] += row.period_count or 1
     assert actual == expected
 
