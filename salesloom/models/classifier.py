@@ -7,32 +7,38 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.sources.scratch import materialized
-
 REGULARISATION = 0.001
 TOLERANCE = 1e-4
-# Features are taken to the nearest multiple of this step.
-FEATURE_STEP = 0.125
+# With this many examples of the rarer outcome, the fit and the prior count alike.
+PRIOR_EXAMPLES = 5
 
 
-def learn_probability(examples: DataFrame, features: Mapping[str, Column], label: Column) -> Column:
-    """Fit the boolean ``label``, and return its probability as an expression over the features.
+def learn_probability(
+    rows: DataFrame,
+    features: Mapping[str, Column],
+    label: Column,
+    prior: Column,
+    weight: Column | float = 1.0,
+) -> Column:
+    """Fit the boolean ``label`` where it is not null, and return its probability as an expression.
 
-    The expression scores any rows that have the examples' columns. A null feature counts as 0.
-    Features should be flags or logarithms: examples that are equal to within ``FEATURE_STEP`` are
-    merged into one with a weight, so the iterations of the fit read a small table.
+    The expression scores any rows with these columns. A null feature counts as 0. The probability
+    moves from ``prior`` to that of the fit as examples of both outcomes accrue. ``rows`` are read
+    several times, so pass stored rows.
     """
-    values = {name: F.zeroifnull(feature.cast("double")) for name, feature in features.items()}
-    steps = (F.rint(value / FEATURE_STEP).alias(name) for name, value in values.items())
-    merged = materialized(examples.groupBy(*steps, label.cast("int").alias("label")).count())
-    outcomes = dict(merged.groupBy("label").sum("count").collect())
-    if len(outcomes) < 2:
-        # Without both outcomes there is nothing to learn but a smoothed share.
-        return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
-    vector = array_to_vector(F.array(*(F.col(name) * FEATURE_STEP for name in values)))
-    regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=TOLERANCE)
-    model = regression.fit(merged.withColumn("features", vector))
+    values = [F.zeroifnull(feature.cast("double")) for feature in features.values()]
+    examples = rows.filter(label.isNotNull()).select(
+        array_to_vector(F.array(*values)).alias("features"),
+        label.cast("int").alias("label"),
+        F.lit(weight).alias("weight"),
+    )
+    rarer = min(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+    trust = rarer / (rarer + PRIOR_EXAMPLES)
+    if not trust:
+        return prior
+    regression = LogisticRegression(weightCol="weight", regParam=REGULARISATION, tol=TOLERANCE)
+    model = regression.fit(examples)
     # The last digits of a fit depend on the order in which tasks finish. Reruns should agree.
-    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
-    terms = (value * weight for value, weight in zip(values.values(), weights))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
+    intercept, *slopes = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    log_odds = sum((value * slope for value, slope in zip(values, slopes)), F.lit(intercept))
+    return trust / (1 + F.exp(-log_odds)) + (1 - trust) * prior

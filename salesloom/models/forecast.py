@@ -8,15 +8,13 @@ from salesloom.plans.dimensions import with_customer
 from salesloom.plans.revenue import orders_with_lines, sum_orders
 from salesloom.sources.star import Source, Star, open_star
 
-# In a shorter history a trend cannot be told from the seasons.
-MONTHS_FOR_TREND = 24
-
 
 def revenue_forecast(spark: SparkSession, source: Source, *, months: int = 6) -> DataFrame:
     """Forecast the latest complete months from the earlier ones, beside their actual revenue.
 
     The forecast is a country's own linear trend times a factor for the month of the year. All
-    countries share those factors, so that a small country's noise is not taken for a season.
+    countries share those factors, so that a small country's noise is not taken for a season. Trend
+    and seasons are fitted in turn, twice. A slope counts as far as it stands out from the noise.
     """
     star = open_star(spark, source)
     running_month = month_start(date_literal(star.latest_order_date))
@@ -25,7 +23,9 @@ def revenue_forecast(spark: SparkSession, source: Source, *, months: int = 6) ->
     series = _monthly_revenue(star, first_test_month, F.add_months(running_month, -1))
     return (
         series.withColumn("past", F.when(is_past, F.col("actual_revenue").cast("double")))
-        .withColumn("trend", _trend())
+        .withColumn("trend", _trend(F.col("past")))
+        .withColumn("season", _season(is_past))
+        .withColumn("trend", _trend(F.try_divide("past", "season")))
         .withColumn("forecast_revenue", F.col("trend") * _season(is_past))
         .filter(~is_past)
         .select("country", "month", "actual_revenue", "forecast_revenue")
@@ -51,12 +51,14 @@ def _monthly_revenue(star: Star, first_test_month: Column, last_month: Column) -
     )
 
 
-def _trend() -> Column:
+def _trend(revenue: Column) -> Column:
+    """The least-squares line, its slope shrunk by ``t² / (1 + t²)`` for the slope's t-statistic."""
     country, time = Window.partitionBy("country"), month_number("month")
-    is_long = F.count("past").over(country) >= MONTHS_FOR_TREND
-    slope = F.when(is_long, F.regr_slope("past", time).over(country)).otherwise(0)
-    from_middle = time - F.regr_avgx("past", time).over(country)
-    return F.greatest(F.avg("past").over(country) + slope * from_middle, F.lit(0))
+    fit = F.regr_r2(revenue, time).over(country)
+    signal = fit * (F.count(revenue).over(country) - 2)
+    slope = F.regr_slope(revenue, time).over(country) * F.try_divide(signal, signal + (1 - fit))
+    from_middle = time - F.regr_avgx(revenue, time).over(country)
+    return F.greatest(F.avg(revenue).over(country) + F.zeroifnull(slope) * from_middle, F.lit(0))
 
 
 def _season(is_past: Column) -> Column:

@@ -2,49 +2,89 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesloom.functions.dates import month_number
 from salesloom.models.classifier import learn_probability
+from salesloom.sources.scratch import materialized
 from salesloom.sources.star import Source, Star, open_star
 
+DAYS_PER_MONTH = 30.4
+# Each period of silence leaves this share of the doubt whether a customer has really stopped.
+DOUBT_PER_PERIOD = 0.2
+
 
 def customer_inactivity_model(
     spark: SparkSession, source: Source, *, as_of: date | None = None, months: int = 6
 ) -> DataFrame:
-    """Predict, from earlier orders alone, which customers place none in the last months.
+    """Predict, from earlier orders alone, which customers place none from the last months on.
 
-    The model learns from the same question one period earlier, whose answer was known by then.
+    The model learns from the same question as it stood one period earlier, two periods earlier, and
+    so on through the whole history. Until those have answers, it goes by each customer's own pace.
+    A customer who fell silent only lately may yet come back, and so weighs less as an example.
     """
+    if months < 1:
+        raise ValueError(f"months must be at least 1, not {months}")
     star = open_star(spark, source)
-    cutoff = star.cutoff(as_of, months)
-    known_orders = star.orders.filter(F.col("order_date") < cutoff)
-    examples = _habits(star, known_orders, F.add_months(cutoff, -months))
-    probability = learn_probability(examples, _features(), F.col("became_inactive"))
-    return _habits(star, star.orders, cutoff).select(
+    habits = materialized(_habits(star, star.cutoff(as_of, months), months))
+    known_outcome = F.when(F.col("periods_back") > 0, ~F.col("ordered_again"))
+    exposure = F.col("days_known") / (F.col("days_known") + months * DAYS_PER_MONTH)
+    at_own_pace = F.pow(exposure, F.col("orders"))
+    weight = F.when(known_outcome, 1 - F.pow(DOUBT_PER_PERIOD, "periods_back")).otherwise(1.0)
+    probability = learn_probability(habits, _features(), known_outcome, at_own_pace, weight)
+    return habits.filter("periods_back = 0").select(
         "customer_id", "became_inactive", probability.alias("inactivity_probability")
     )
 
 
-def _habits(star: Star, orders: DataFrame, day: Column) -> DataFrame:
-    """How each known customer ordered before ``day``, and whether ``orders`` has none after."""
-    age = F.when(F.col("order_date") < day, F.datediff(day, "order_date"))
+def _habits(star: Star, cutoff: Column, months: int) -> DataFrame:
+    """How each known customer had ordered by the cutoff, and by each whole period before it.
+
+    The orders of period ``n`` lead up to the day ``n`` periods before the cutoff. Those from the
+    cutoff on have period -1, and enter nothing but ``became_inactive``.
+    """
+    ordered, period = F.col("order_date"), F.col("periods_back")
+    months_back = month_number(cutoff) - month_number(ordered)
+    whole_months = months_back - (ordered >= F.add_months(cutoff, -months_back)).cast("int")
+    with_orders = (
+        star.orders.groupBy("customer_id", F.greatest(F.floor(whole_months / months), F.lit(-1)))
+        .agg(F.count("*"), F.min(ordered), F.max(ordered))
+        .toDF("customer_id", "periods_back", "placed", "first", "last")
+        .join(star.customers, "customer_id", "left_semi")
+    )
+    customer = Window.partitionBy("customer_id")
+    in_time = customer.orderBy(period.desc())
+    next_period = F.coalesce(F.lead(period).over(in_time), F.lit(-1))
+    day = F.add_months(cutoff, (-months * F.col("snapshot")).cast("int"))
+    two_periods = in_time.rowsBetween(-1, 0)
     return (
-        orders.groupBy("customer_id")
-        .agg(
-            F.count(age).alias("orders"),
-            F.count_if(age <= 365).alias("orders_last_year"),
-            F.min(age).alias("days_silent"),
-            F.max(age).alias("days_known"),
-            (F.max("order_date") < day).alias("became_inactive"),
+        with_orders.withColumns(
+            {
+                "orders": F.sum("placed").over(in_time),
+                "first": F.min("first").over(in_time),
+                "next_period": next_period,
+                "became_inactive": F.min(period).over(customer) >= 0,
+            }
+        )
+        .filter(period >= 0)
+        .withColumn("snapshot", F.explode(F.sequence(F.col("next_period") + 1, period)))
+        .select(
+            "customer_id",
+            F.col("snapshot").alias("periods_back"),
+            "orders",
+            F.when(F.col("snapshot") == period, F.col("placed")).alias("recent_orders"),
+            F.datediff(day, "last").alias("days_silent"),
+            F.datediff(day, "first").alias("days_known"),
+            (F.col("next_period") >= 0).alias("ordered_again"),
+            "became_inactive",
         )
-        .filter(F.col("orders") > 0)
-        .join(star.customers.select("customer_id"), "customer_id")
+        .withColumn("recent_orders", F.sum("recent_orders").over(two_periods))
     )
 
 
 def _features() -> dict[str, Column]:
-    counts = ("orders", "orders_last_year", "days_silent", "days_known")
+    counts = ("orders", "recent_orders", "days_silent", "days_known")
     silent_share = F.col("days_silent") / F.col("days_known")
     return {
         **{name: F.log1p(name) for name in counts},

@@ -2,21 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.models.classifier import learn_probability
-from salesloom.operators.joins import join_summary
 from salesloom.sources.scratch import materialized
 from salesloom.sources.star import Source, Star, open_star
 
-# Most returns come within this many days. Younger lines would pass for kept ones.
-SETTLING_DAYS = 45
 SLOW_SHIPPING_DAYS = 14
 HIGH_DISCOUNT = 0.1
-# A track record starts with this many imaginary lines that come back at the overall rate.
+# A track record starts with this many imaginary lines that come back at the overall rate, and the
+# overall rate with as many that come back at the usual one.
 PRIOR_LINES = 30
+USUAL_RETURN_RATE = 0.1
 TRACKED = ("category_id", "product_id", "customer_id")
+FOLDS = 8
 
 
 def return_risk_model(
@@ -24,18 +24,32 @@ def return_risk_model(
 ) -> DataFrame:
     """Score the lines of the last twelve months with a model that has seen nothing of them.
 
-    The features are the return rates of a line's category, product and customer in earlier
-    years, its shipping and its discount. The model is fitted on the year before the scored one,
-    whose rates come from the years before that, so no line's outcome is among its own features.
+    It learns from all earlier lines. The features are the return rates of a line's category,
+    product and customer, its shipping and its discount. The rates of a training line come from the
+    other folds, so no outcome is among its own features. A line that has not come back yet weighs
+    as much as the share of returns that would have come by its age.
     """
     star = open_star(spark, source)
-    cutoff, training_start = star.cutoff(as_of, 12), star.cutoff(as_of, 24)
-    day = F.col("order_date")
-    came_back = F.coalesce(F.col("first_return") < cutoff, F.lit(False))
+    cutoff = star.cutoff(as_of, 12)
+    is_past = F.col("order_date") < cutoff
+    came_back = F.when(is_past, F.coalesce(F.col("first_return") < cutoff, F.lit(False)))
     lines = materialized(_lines_with_outcome(star)).withColumn("came_back", came_back)
-    examples = _lines_since(training_start, lines).filter(day < F.date_sub(cutoff, SETTLING_DAYS))
-    probability = learn_probability(examples, _features(), F.col("came_back"))
-    return _lines_since(cutoff, lines).select(
+
+    delays = lines.filter("came_back").withColumn("days", F.datediff("first_return", "order_date"))
+    half_life = max([1, *delays.approxQuantile("days", [0.5], relativeError=1e-4)])
+    settled = 1 - F.pow(0.5, F.datediff(cutoff, "order_date") / half_life)
+    lines = lines.withColumns(
+        {
+            "weight": F.when(F.col("came_back"), 1.0).when(is_past, settled),
+            "fold": F.when(is_past, F.pmod(F.xxhash64("order_id"), F.lit(FOLDS))).otherwise(FOLDS),
+        }
+    )
+    overall = lines.agg(_rate(*_record(), USUAL_RETURN_RATE)).first()[0]
+    described = materialized(_with_track_records(lines, overall).drop(*TRACKED))
+    probability = learn_probability(
+        described, _features(), F.col("came_back"), prior=F.lit(overall), weight=F.col("weight")
+    )
+    return described.filter(~is_past).select(
         "line_item_id",
         F.col("first_return").isNotNull().alias("was_returned"),
         probability.alias("return_probability"),
@@ -50,6 +64,7 @@ def _lines_with_outcome(star: Star) -> DataFrame:
         .join(star.products, "product_id", "left")
         .select(
             "line_item_id",
+            "order_id",
             "order_date",
             "first_return",
             "discount",
@@ -59,20 +74,24 @@ def _lines_with_outcome(star: Star) -> DataFrame:
     )
 
 
-def _lines_since(start: Column, lines: DataFrame) -> DataFrame:
-    """The lines ordered from ``start`` on, with what the earlier lines say about their keys.
+def _record() -> tuple[Column, Column]:
+    return F.count_if("came_back").alias("returned"), F.zeroifnull(F.sum("weight")).alias("lines")
 
-    ``<key>_risk`` is the logarithm of the key's return rate over the overall rate.
-    """
-    is_earlier = F.col("order_date") < start
-    history, recent = lines.filter(is_earlier), lines.filter(~is_earlier)
-    returned, ordered = F.count_if("came_back"), F.count("*")
-    overall = history.agg((returned + 1) / (ordered + 2)).first()[0]
-    risk = F.log((returned / overall + PRIOR_LINES) / (ordered + PRIOR_LINES))
+
+def _rate(returned: Column, lines: Column, prior_rate: float) -> Column:
+    return (returned + PRIOR_LINES * prior_rate) / (lines + PRIOR_LINES)
+
+
+def _with_track_records(lines: DataFrame, overall: float) -> DataFrame:
+    """Add ``<key>_risk``: the logarithm of the key's rate in the other folds over ``overall``."""
+    described = lines
     for key in TRACKED:
-        track_records = history.groupBy(key).agg(risk.alias(f"{key}_risk"))
-        recent = join_summary(recent, track_records, key, "left")
-    return recent
+        all_folds = Window.partitionBy(key)
+        elsewhere = (F.sum(name).over(all_folds) - F.col(name) for name in ("returned", "lines"))
+        risk = F.log(_rate(*elsewhere, overall) / overall).alias(f"{key}_risk")
+        records = lines.groupBy(key, "fold").agg(*_record()).select(key, "fold", risk)
+        described = described.join(records, [key, "fold"], "left")
+    return described
 
 
 def _features() -> dict[str, Column]:

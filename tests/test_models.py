@@ -27,21 +27,37 @@ def area_under_roc(outcome: pd.Series, score: pd.Series) -> float:
     return (score.rank()[outcome].sum() - positive * (positive + 1) / 2) / (positive * negative)
 
 
-@pytest.mark.parametrize("tables", ["sample", "large_sample"])
 @pytest.mark.parametrize(
-    ("model", "least_area", "most_bias"),
-    [(return_risk_model, 0.66, 0.03), (customer_inactivity_model, 0.82, 0.1)],
+    ("model", "tables", "as_of"),
+    [
+        (return_risk_model, "sample", None),
+        (return_risk_model, "large_sample", None),
+        (return_risk_model, "sample", date(2023, 12, 1)),
+        (return_risk_model, "large_sample", date(2023, 12, 1)),
+        (customer_inactivity_model, "sample", None),
+        (customer_inactivity_model, "large_sample", None),
+        (customer_inactivity_model, "large_sample", date(2024, 7, 1)),
+        (customer_inactivity_model, "large_sample", date(2025, 7, 1)),
+    ],
 )
-def test_probabilities_rank_well_and_are_calibrated(
-    spark, request, tables, model, least_area, most_bias
-):
-    scores = model(spark, request.getfixturevalue(tables)).toPandas()
+def test_probabilities_rank_well_and_are_calibrated(spark, request, model, tables, as_of):
+    least_area, most_bias = (0.66, 0.03) if model is return_risk_model else (0.82, 0.1)
+    scores = model(spark, request.getfixturevalue(tables), as_of=as_of).toPandas()
     outcome, probability = scores.iloc[:, 1], scores.iloc[:, 2]
     assert probability.between(0, 1).all()
     assert area_under_roc(outcome, probability) >= least_area
     assert abs(probability.mean() - outcome.mean()) <= most_bias
 
 
+@pytest.mark.parametrize(
+    ("model", "as_of"),
+    [(return_risk_model, date(2023, 1, 15)), (customer_inactivity_model, date(2022, 12, 1))],
+)
+def test_a_short_history_still_tells_rows_apart(spark, sample, model, as_of):
+    scores = model(spark, sample, as_of=as_of).toPandas()
+    assert area_under_roc(scores.iloc[:, 1], scores.iloc[:, 2]) > 0.55
+
+
 def probabilities(result) -> dict[int, float]:
     return {key: probability for key, _, probability in result.collect()}
 
@@ -156,6 +172,23 @@ def test_forecast_continues_a_trend_and_does_not_see_the_test_months(spark, tmp_
     assert [row.forecast_revenue for row in rows] == pytest.approx([460, 470])
 
 
+@pytest.mark.parametrize("history", [5, 23, 24])
+def test_forecast_continues_a_straight_line_of_any_length(spark, tmp_path, history):
+    months = [date(2022 + n // 12, n % 12 + 1, 15) for n in range(history + 7)]
+    tables = {
+        REGIONS: [{}],
+        CUSTOMERS: [{}],
+        ORDERS: [{"order_id": n, "order_date": day} for n, day in enumerate(months)],
+        LINES: [
+            {"line_item_id": n, "order_id": n, "unit_price": 100 + 10 * n, "discount": 0}
+            for n in range(len(months))
+        ],
+    }
+    rows = revenue_forecast(spark, write_star(tmp_path, tables)).collect()
+    actual = [float(row.actual_revenue) for row in rows]
+    assert len(rows) == 6 and [row.forecast_revenue for row in rows] == pytest.approx(actual)
+
+
 def test_forecast_loses_no_month_to_a_clock_change_at_midnight(spark, tmp_path):
     orders = [{"order_date": "2023-10-05"}, {"order_id": 2, "order_date": "2025-06-01"}]
     source = write_star(tmp_path, {REGIONS: [{}], CUSTOMERS: [{}], ORDERS: orders, LINES: [{}]})
