@@ -7,13 +7,13 @@ from salesloom.operators.joins import join_summary, within_span
 from salesloom.sources.schema import ENTRIES
 from salesloom.sources.scratch import fresh_folder
 from salesloom.sources.star import Source, open_star
-from salesloom.streaming.feed import follow
+from salesloom.streaming.feed import arrivals, follow
 from salesloom.streaming.tables import AppendedTable, ReplacedTable
 
 
 def landed_entries(spark: SparkSession, target: str) -> AppendedTable:
     """Every entry of the feed once, as it came."""
-    return AppendedTable(spark, f"{target}/landed_entries", ENTRIES.ddl)
+    return AppendedTable(spark, f"{target}/landed_entries", ENTRIES.ddl, key="entry_id")
 
 
 def hourly_entry_counts(spark: SparkSession, target: str) -> ReplacedTable:
@@ -47,7 +47,8 @@ def stream_entries_ingest(
         untouched = counts.read(before=batch).join(_hours(fresh), "hour_start", "left_anti")
         counts.write(batch, untouched.unionByName(recounted))
 
-    follow(open_star(spark, source), ENTRIES, land, landed.checkpoint, every, files_per_batch)
+    feed = arrivals(open_star(spark, source), ENTRIES, files_per_batch)
+    follow(feed, land, landed.checkpoint, every)
     return counts.read()
 
 

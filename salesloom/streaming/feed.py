@@ -8,29 +8,36 @@ from salesloom.sources.schema import Table
 from salesloom.sources.star import Star
 
 
+def arrivals(star: Star, table: Table, files_per_batch: int | None) -> DataFrame:
+    """The rows of a source table as a stream, file by file."""
+    if table.name in star.stored:
+        raise ValueError(
+            f"a stream follows the files that arrive in the source, but {table.name} comes from a "
+            "warehouse or a DataFrame, where it is replaced as a whole: leave that out"
+        )
+    reader = star.spark.readStream.schema(table.ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes a folder or a pattern, but no single file. This pattern matches either.
+    folder, _, name = star.path(table).rpartition("/")
+    return reader.parquet(f"{folder}/{{{name}}}")
+
+
 def follow(
-    star: Star,
-    table: Table,
+    stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     every: str | None,
-    files_per_batch: int | None,
 ) -> None:
-    """Pass each new micro-batch of a table and its number to ``apply_batch``.
+    """Pass each new micro-batch of a stream and its number to ``apply_batch``.
 
     With an interval such as ``"5 minutes"`` in ``every``, this runs until it is stopped. Without
     one it returns when it has caught up. Either way it resumes from ``checkpoint``, and a batch
     that was cut short comes again with the same number and rows.
     """
-    reader = star.spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a folder or a pattern, but no single file. This pattern matches either.
-    folder, _, name = star.path(table).rpartition("/")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        reader.parquet(f"{folder}/{{{name}}}")
-        .writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -1,27 +1,23 @@
 """The current status of every order in the feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.status import is_open, status_or_default
 from salesloom.sources.schema import ENTRIES
 from salesloom.sources.scratch import fresh_folder
 from salesloom.sources.star import Source, open_star
-from salesloom.streaming.feed import follow
-from salesloom.streaming.tables import BucketedTable
+from salesloom.streaming.feed import arrivals, follow
+from salesloom.streaming.tables import MergedTable
 
-# Runs of 2**16 neighbouring order ids share a bucket, so that new orders touch few buckets.
-RUN_BITS = 16
-BUCKETS = 256
 
-
-def order_statuses(spark: SparkSession, target: str) -> BucketedTable:
+def order_statuses(spark: SparkSession, target: str) -> MergedTable:
     """One row per order, with the status from its latest entry and the id of that entry."""
     ddl = """
         order_id bigint, status string, is_open boolean,
         first_entered_at timestamp_ntz, last_entered_at timestamp_ntz, entry_id bigint
     """
-    return BucketedTable(spark, f"{target}/order_statuses", ddl)
+    return MergedTable(spark, f"{target}/order_statuses", ddl, key="order_id", merge=_latest)
 
 
 def stream_order_status(
@@ -34,26 +30,19 @@ def stream_order_status(
 ) -> DataFrame:
     """Keep each order's current status under ``target`` while entries come late and out of order.
 
-    The entry that was saved last decides, whenever it arrives and whether or not it is valid.
+    The entry that was saved last decides, whenever it arrives and whether or not it is valid. A
+    batch reads no stored row, and writes one for each order that it has.
     """
     statuses = order_statuses(spark, target or fresh_folder(spark))
 
     def update(entries: DataFrame, batch: int) -> None:
-        news = _as_statuses(entries)
-        # At most BUCKETS numbers.
-        touched = [bucket for (bucket,) in news.select(_bucket()).distinct().collect()]
-        stored = statuses.read_buckets(touched, before=batch).drop("is_open")
-        current = _latest(stored.unionByName(news)).withColumn("bucket", _bucket())
-        statuses.write(batch, current.hint("rebalance", "bucket"))
+        statuses.write(batch, _latest(_as_statuses(entries)))
 
-    follow(open_star(spark, source), ENTRIES, update, statuses.checkpoint, every, files_per_batch)
+    feed = arrivals(open_star(spark, source), ENTRIES, files_per_batch)
+    follow(feed, update, statuses.checkpoint, every)
     return statuses.read().drop("entry_id")
 
 
-def _bucket() -> Column:
-    return F.pmod(F.shiftright("order_id", RUN_BITS), F.lit(BUCKETS))
-
-
 def _as_statuses(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("order_id").isNotNull()).select(
         "order_id",
@@ -72,6 +61,12 @@ def _latest(statuses: DataFrame) -> DataFrame:
             F.min("first_entered_at").alias("first_entered_at"),
             F.max(F.struct("last_entered_at", "entry_id", "status")).alias("latest"),
         )
-        .select("order_id", "first_entered_at", "latest.*")
-        .withColumn("is_open", is_open(F.col("status")))
+        .select(
+            "order_id",
+            "latest.status",
+            is_open(F.col("latest.status")).alias("is_open"),
+            "first_entered_at",
+            "latest.last_entered_at",
+            "latest.entry_id",
+        )
     )

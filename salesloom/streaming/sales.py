@@ -1,6 +1,6 @@
 """The sales summary per region and month, kept current as order lines arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import month_start
@@ -11,8 +11,8 @@ from salesloom.plans.dimensions import with_customer
 from salesloom.sources.schema import LINES, ORDERS
 from salesloom.sources.scratch import fresh_folder
 from salesloom.sources.star import Source, Star, open_star
-from salesloom.streaming.feed import follow
-from salesloom.streaming.tables import AppendedTable, ReplacedTable
+from salesloom.streaming.feed import arrivals, follow
+from salesloom.streaming.tables import AppendedTable, MergedTable, ReplacedTable
 
 _GROUP = ("country", "region_name", "month")
 _SUMS = ("total_revenue", "total_cost", "order_count", "units_sold")
@@ -24,7 +24,18 @@ _GROUP_AND_SUMS = """
 
 def sales_postings(spark: SparkSession, target: str) -> AppendedTable:
     """What each batch added for each order. ``order_count`` is 1 only in an order's first."""
-    return AppendedTable(spark, f"{target}/sales_postings", f"order_id bigint, {_GROUP_AND_SUMS}")
+    ddl = f"order_id bigint, {_GROUP_AND_SUMS}"
+    return AppendedTable(spark, f"{target}/sales_postings", ddl, key="order_id")
+
+
+def early_lines(spark: SparkSession, target: str) -> MergedTable:
+    """The lines that came before their order, and whether each ``is_waiting`` still."""
+
+    def merge(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*LINES.columns).agg(F.bool_and("is_waiting").alias("is_waiting"))
+
+    ddl = f"{LINES.ddl}, is_waiting boolean"
+    return MergedTable(spark, f"{target}/early_lines", ddl, key="order_id", merge=merge)
 
 
 def current_sales_summary(spark: SparkSession, target: str) -> ReplacedTable:
@@ -43,27 +54,51 @@ def stream_summary_sales(
 ) -> DataFrame:
     """Add arriving order lines to the sales summary under ``target``, without rebuilding it.
 
-    An order is counted once, even if its lines arrive apart. Orders and dimensions are read as
-    they are when the job starts, so they must be there before their lines.
+    An order is counted once, even if its lines arrive apart. A line that comes before its order
+    waits, and is added when the order arrives. Dimensions are listed anew for each batch, and must
+    be there before the rows that refer to them.
     """
     star, target = open_star(spark, source), target or fresh_folder(spark)
     postings, summary = sales_postings(spark, target), current_sales_summary(spark, target)
+    early = early_lines(spark, target)
 
-    def post(lines: DataFrame, batch: int) -> None:
-        added = postings.write(batch, _postings(star, lines, postings.read(before=batch)))
+    def post(news: DataFrame, batch: int) -> None:
+        is_near, current = within_span(news, "order_id"), star.relisted()
+        orders = current.orders.filter(is_near)
+        lines = _ready_lines(news, orders, early, is_near, batch)
+        ready = current.with_stored({LINES.name: lines, ORDERS.name: orders})
+        added = postings.write(batch, _postings(ready, postings.read(before=batch).filter(is_near)))
         both = summary.read(before=batch).unionByName(added, allowMissingColumns=True)
         totals = both.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _SUMS))
         summary.write(batch, totals.withColumn("gross_margin", gross_margin()))
 
-    follow(star, LINES, post, postings.checkpoint, every, files_per_batch)
+    # A new order enters the stream as a row that has nothing but its id.
+    new_orders = arrivals(star, ORDERS, files_per_batch).select("order_id")
+    news = arrivals(star, LINES, files_per_batch).unionByName(new_orders, allowMissingColumns=True)
+    follow(news, post, postings.checkpoint, every)
     return summary.read()
 
 
-def _postings(star: Star, lines: DataFrame, earlier: DataFrame) -> DataFrame:
-    is_near = within_span(lines, "order_id")
-    arrived = star.with_stored({LINES.name: lines, ORDERS.name: star.orders.filter(is_near)})
-    counted = earlier.filter(is_near & (F.col("order_count") == 1)).select("order_id")
-    orders = with_match_flag(order_sales(arrived), "order_id", counted, "was_counted")
+def _ready_lines(
+    news: DataFrame, orders: DataFrame, early: MergedTable, is_near: Column, batch: int
+) -> DataFrame:
+    """The new lines whose order is known, and the waiting lines whose order is new.
+
+    Which lines start and stop waiting is stored first. A batch that is run again goes by that, even
+    if more orders have come meanwhile.
+    """
+    lines, new_orders = news.filter("line_item_id is not null"), news.filter("line_item_id is null")
+    waiting = early.read(before=batch).filter(is_near & F.col("is_waiting"))
+    parked = lines.join(orders, "order_id", "left_anti").withColumn("is_waiting", F.lit(True))
+    freed = waiting.join(new_orders, "order_id", "left_semi").withColumn("is_waiting", F.lit(False))
+    changes = early.write(batch, parked.unionByName(freed))
+    on_time = lines.join(changes.filter("is_waiting"), "line_item_id", "left_anti")
+    return on_time.unionByName(changes.filter("not is_waiting").drop("is_waiting"))
+
+
+def _postings(star: Star, earlier: DataFrame) -> DataFrame:
+    counted = earlier.filter("order_count = 1").select("order_id")
+    orders = with_match_flag(order_sales(star), "order_id", counted, "was_counted")
     return with_customer(orders, star).select(
         "order_id",
         "country",

@@ -5,10 +5,9 @@ So a batch that is run again after a stop neither loses a row nor doubles one.
 """
 
 import re
-from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import cached_property
-from itertools import count
+from itertools import count, islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,13 +15,18 @@ from pyspark.sql.types import StructType
 from salesloom.sources import folders
 from salesloom.sources.store import is_complete, write_with_marker
 
-_ATTEMPT = re.compile(r"batch([0-9]{9})-[0-9]{9}")
+# So many folders are compacted into one.
+FAN_IN = 8
 
+_BATCH, _COMPACTED = "batch", "compacted"
+_ATTEMPT = re.compile(rf"({_BATCH}|{_COMPACTED})([0-9]{{9}})-[0-9]{{9}}")
+
+# The finished folders of a table, by their batch and kind.
+_Listing = Mapping[tuple[int, str], str]
 
-class StreamTable(ABC):
-    """The folders of one table. Each kind of table says which of them hold its rows."""
 
-    partition_by: tuple[str, ...] = ()
+class StreamTable:
+    """The folders of one table. Each kind of table says which of them hold its rows."""
 
     def __init__(self, spark: SparkSession, folder: str, ddl: str):
         self.spark = spark
@@ -36,49 +40,53 @@ class StreamTable(ABC):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now or, for the stream that writes it, as it was before a batch."""
-        return self._rows(self._current(self._folders(before)))
+        if before is not None:
+            return self._rows(self._current(self._written, before - 1))
+        listing = self._list()
+        return self._rows(self._current(listing, _newest(listing)))
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store what a batch contributes, unless it already has, and return it as stored."""
-        if batch not in self._written:
-            attempts = (f"{self.folder}/batch{batch:09d}-{attempt:09d}" for attempt in count())
-            folder = next(path for path in attempts if not folders.exists(self.spark, path))
-            columns = [*self.schema.names, *self.partition_by]
-            write_with_marker(rows.select(*columns), folder, *self.partition_by)
-            self._written[batch] = folder
-        return self._rows([self._written[batch]])
+        return self._write_once(batch, _BATCH, rows)
 
     def superseded(self) -> list[str]:
-        """The batch folders that a retention policy is free to expire.
+        """The folders that a retention policy is free to expire.
 
-        The newest batch may be run again, so what it was built on is still needed.
+        The newest batch may be run again, so it and what it was built on are still needed.
         """
-        batches = self._folders(before=None)
-        paths = self._current(batches) + self._current(batches[:-1])
-        needed = {path.partition("/bucket=")[0] for path in paths}
-        return [folder for folder in batches if folder not in needed]
-
-    @abstractmethod
-    def _current(self, batches: list[str]) -> list[str]:
-        """The paths that hold the table's rows after the batches in these folders."""
+        listing = self._list()
+        newest = _newest(listing)
+        needed = self._current(listing, newest - 1)
+        older = (folder for (batch, _), folder in listing.items() if batch < newest)
+        return [folder for folder in older if folder not in needed]
+
+    def _current(self, listing: _Listing, batch: int) -> list[str]:
+        """The folders that hold the table's rows after a batch."""
+        return [folder for _, folder in _covering(listing, batch)]
+
+    def _write_once(self, batch: int, kind: str, rows: DataFrame) -> DataFrame:
+        if (batch, kind) not in self._written:
+            attempts = (f"{self.folder}/{kind}{batch:09d}-{attempt:09d}" for attempt in count())
+            folder = next(path for path in attempts if not folders.exists(self.spark, path))
+            write_with_marker(rows.select(*self.schema.names), folder)
+            self._written[batch, kind] = folder
+        return self._rows([self._written[batch, kind]])
 
     @cached_property
-    def _written(self) -> dict[int, str]:
+    def _written(self) -> dict[tuple[int, str], str]:
         """The writer lists the table once, and then keeps track of its own writes."""
-        return self._list_batches()
+        return self._list()
 
-    def _list_batches(self) -> dict[int, str]:
-        """Each finished batch's last attempt, in order. Only the newest can be unfinished."""
+    def _list(self) -> dict[tuple[int, str], str]:
+        """The last attempt at each finished write. Only the newest batch's can be unfinished."""
         names = map(_ATTEMPT.fullmatch, folders.subfolders(self.spark, self.folder))
-        attempts = {int(name[1]): f"{self.folder}/{name[0]}" for name in names if name}
-        if attempts and not is_complete(self.spark, attempts[max(attempts)]):
-            del attempts[max(attempts)]
-        return attempts
-
-    def _folders(self, before: int | None) -> list[str]:
-        if before is None:
-            return list(self._list_batches().values())
-        return [folder for batch, folder in self._written.items() if batch < before]
+        attempts = {(int(name[2]), name[1]): f"{self.folder}/{name[0]}" for name in names if name}
+        newest = _newest(attempts)
+        return {
+            write: folder
+            for write, folder in attempts.items()
+            if write[0] < newest or is_complete(self.spark, folder)
+        }
 
     def _rows(self, paths: Collection[str]) -> DataFrame:
         if not paths:
@@ -86,39 +94,79 @@ class StreamTable(ABC):
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+class ReplacedTable(StreamTable):
+    """A small table that every batch writes anew."""
+
+    def _current(self, listing: _Listing, batch: int) -> list[str]:
+        return [folder for _, folder in islice(_covering(listing, batch), 1)]
+
+
 class AppendedTable(StreamTable):
-    """A table that holds the rows of all batches."""
+    """A table that holds the rows of all batches.
 
-    def _current(self, batches: list[str]) -> list[str]:
-        return batches
+    Every 8th batch compacts the last 8 into one folder sorted by ``key``, every 64th the last 64,
+    and so on. A row is rewritten once per such level, and a reader opens at most 7 folders of each:
+    no more than 42 in all after 250,000 batches.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, key: str):
+        super().__init__(spark, folder, ddl)
+        self.key = key
 
-class ReplacedTable(StreamTable):
-    """A small table that every batch writes anew."""
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store what a batch contributes, compact if that is due, and return the batch's rows."""
+        stored, span = super().write(batch, rows), _span(batch)
+        if span > 1:
+            due = takewhile(lambda found: found[0] > batch - span, _covering(self._written, batch))
+            together = self._reduced(self._rows([folder for _, folder in due]))
+            self._write_once(batch, _COMPACTED, together.orderBy(self.key))
+        return stored
 
-    def _current(self, batches: list[str]) -> list[str]:
-        return batches[-1:]
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
-class BucketedTable(StreamTable):
-    """A large table of which a batch writes anew only the buckets that it changes.
+class MergedTable(AppendedTable):
+    """A large table to which a batch appends only its changes.
 
-    Rows to be written name their bucket in the integer column ``bucket``.
+    ``merge`` folds the rows of a key into one, when the table is read and when it is compacted. It
+    must give the same however the rows are grouped and ordered.
     """
 
-    partition_by = ("bucket",)
-
-    def read_buckets(self, buckets: Collection[int], before: int) -> DataFrame:
-        """Some buckets as they were before a batch."""
-        wanted = {f"bucket={bucket}" for bucket in buckets}
-        return self._rows(self._current(self._folders(before), wanted))
-
-    def _current(self, batches: list[str], wanted: set[str] | None = None) -> list[str]:
-        newest: dict[str, str] = {}
-        for folder in reversed(batches):
-            if newest.keys() == wanted:
-                break
-            for bucket in folders.subfolders(self.spark, folder):
-                if wanted is None or bucket in wanted:
-                    newest.setdefault(bucket, f"{folder}/{bucket}")
-        return list(newest.values())
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        ddl: str,
+        key: str,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, folder, ddl, key)
+        self.merge = merge
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The merged rows, as they are now or as they were before a batch."""
+        return self.merge(super().read(before))
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows)
+
+
+def _newest(listing: _Listing) -> int:
+    return max((batch for batch, _ in listing), default=-1)
+
+
+def _span(batch: int) -> int:
+    """How many batches, up to this one, its compaction takes in."""
+    span = 1
+    while (batch + 1) % (span * FAN_IN) == 0:
+        span *= FAN_IN
+    return span
+
+
+def _covering(listing: _Listing, batch: int) -> Iterator[tuple[int, str]]:
+    """The fewest folders that hold this batch and all before it, each with its last batch."""
+    while batch >= 0:
+        compacted = listing.get((batch, _COMPACTED))
+        yield batch, compacted or listing[batch, _BATCH]
+        batch -= _span(batch) if compacted else 1

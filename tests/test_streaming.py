@@ -2,17 +2,29 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salesloom import Star
 from salesloom.definitions import definition
-from salesloom.sources.schema import ENTRIES, LINES
+from salesloom.sources.schema import (
+    CATEGORIES,
+    CUSTOMERS,
+    ENTRIES,
+    LINES,
+    ORDERS,
+    PRODUCTS,
+    REGIONS,
+    REPS,
+)
 from salesloom.streaming import tables
 from salesloom.streaming.entries import landed_entries, stream_entries_ingest
-from salesloom.streaming.order_status import RUN_BITS, order_statuses, stream_order_status
+from salesloom.streaming.order_status import order_statuses, stream_order_status
 from salesloom.streaming.sales import stream_summary_sales
+from salesloom.warehouse.maintenance import line_amounts_build
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import add_file, write_star
@@ -31,11 +43,14 @@ def source_in_three_files(folder: Path, table) -> tuple[str, list[dict]]:
 @pytest.mark.parametrize(
     ("stream", "table", "stop_at"),
     [
-        (stream_entries_ingest, ENTRIES, "landed_entries"),
-        (stream_entries_ingest, ENTRIES, "hourly_entry_counts"),
-        (stream_order_status, ENTRIES, "order_statuses"),
-        (stream_summary_sales, LINES, "sales_postings"),
-        (stream_summary_sales, LINES, "current_sales_summary"),
+        (stream_entries_ingest, ENTRIES, "landed_entries/batch"),
+        (stream_entries_ingest, ENTRIES, "landed_entries/compacted"),
+        (stream_entries_ingest, ENTRIES, "hourly_entry_counts/batch"),
+        (stream_order_status, ENTRIES, "order_statuses/batch"),
+        (stream_order_status, ENTRIES, "order_statuses/compacted"),
+        (stream_summary_sales, LINES, "early_lines/batch"),
+        (stream_summary_sales, LINES, "sales_postings/batch"),
+        (stream_summary_sales, LINES, "current_sales_summary/batch"),
     ],
 )
 def test_a_stop_at_any_write_loses_and_doubles_nothing(
@@ -43,11 +58,12 @@ def test_a_stop_at_any_write_loses_and_doubles_nothing(
 ):
     source, late_rows = source_in_three_files(tmp_path / "source", table)
     options = {"target": str(tmp_path / "target"), "files_per_batch": 1}
+    monkeypatch.setattr(tables, "FAN_IN", 2)
     write = tables.write_with_marker
 
-    def write_and_stop(rows, folder, *partition_by):
-        write(rows, folder, *partition_by)
-        if f"{stop_at}/batch000000001" in folder:
+    def write_and_stop(rows, folder):
+        write(rows, folder)
+        if f"{stop_at}000000001" in folder:
             if not is_marked:
                 Path(folder, "_SUCCESS").unlink()
             raise InterruptedError("stopped by the test")
@@ -71,37 +87,77 @@ def test_each_entry_lands_once_even_if_a_whole_file_is_replayed(spark, tmp_path)
     assert_matches_sql(landed, "select distinct * from stg_order_entries", source)
 
 
-def test_an_old_entry_keeps_the_status_and_only_its_bucket_is_rewritten(spark, tmp_path):
-    far = 5 << RUN_BITS
+def test_an_old_entry_keeps_the_status_and_a_batch_writes_only_its_own_orders(spark, tmp_path):
     closed = {"entry_id": 2, "order_id": 1, "entered_at": "2026-12-02", "status": " Closed"}
-    source = write_star(tmp_path / "source", {ENTRIES: [closed, {"order_id": far}]})
+    source = write_star(tmp_path / "source", {ENTRIES: [closed, {"order_id": 2}]})
     target = str(tmp_path / "target")
     stream_order_status(spark, source, target=target)
     add_file(source, ENTRIES, [{"entry_id": 3, "order_id": 1, "entered_at": "2026-12-01"}])
     first, second = stream_order_status(spark, source, target=target).sort("order_id").collect()
     assert (first.status, first.is_open, first.first_entered_at.day) == ("Closed", False, 1)
-    assert (second.order_id, second.status, second.is_open) == (far, "Pending", True)
-    newest = Path(order_statuses(spark, target).folder).glob("batch000000001-*/bucket=*")
-    assert [bucket.name for bucket in newest] == ["bucket=0"]
+    assert (second.order_id, second.status, second.is_open) == (2, "Pending", True)
+    newest = f"{order_statuses(spark, target).folder}/batch000000001-000000000"
+    assert spark.read.parquet(newest).count() == 1
+
+
+def folders_read(rows) -> list[str]:
+    return sorted({Path(file).parent.name.partition("-")[0] for file in rows.inputFiles()})
+
+
+def test_dozens_of_batches_leave_few_folders_to_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 3)
+    entries = awkward_tables(seed=2)[ENTRIES]
+    source = write_star(tmp_path / "source", {ENTRIES: entries[::31]})
+    for start in range(1, 31):
+        add_file(source, ENTRIES, entries[start::31])
+    statuses = stream_order_status(spark, source, target=str(tmp_path), files_per_batch=1)
+    assert_matches_sql(statuses, definition("stream_order_status"), source)
+    assert folders_read(statuses) == ["batch000000030", "compacted000000026", "compacted000000029"]
 
 
 @pytest.mark.parametrize(
-    ("kind", "rows", "expired"),
+    ("kind", "rows", "needed"),
     [
-        (tables.AppendedTable, [0, 1, 2, 3], []),
-        (tables.ReplacedTable, [3], [0, 1]),
-        (tables.BucketedTable, [0, 3], [1]),
+        (
+            partial(tables.AppendedTable, key="id"),
+            range(7),
+            {"compacted3", "compacted5", "batch6"},
+        ),
+        (tables.ReplacedTable, [6], {"batch5", "batch6"}),
     ],
 )
-def test_a_batch_is_superseded_once_no_reader_or_retry_needs_it(
-    spark, tmp_path, kind, rows, expired
+def test_a_folder_is_superseded_once_no_reader_or_retry_needs_it(
+    spark, tmp_path, monkeypatch, kind, rows, needed
 ):
+    monkeypatch.setattr(tables, "FAN_IN", 2)
     table = kind(spark, str(tmp_path), "id bigint")
-    for batch, bucket in enumerate([7, 8, 8, 8]):
-        table.write(batch, spark.sql(f"select {batch}L as id, {bucket} as bucket"))
-    assert sorted(row.id for row in table.read().collect()) == rows
-    batches = sorted(map(str, tmp_path.iterdir()))
-    assert table.superseded() == [batches[batch] for batch in expired]
+    for batch in range(7):
+        table.write(batch, spark.range(batch, batch + 1, numPartitions=1))
+    assert sorted(row.id for row in table.read().collect()) == list(rows)
+    left = (path.name for path in tmp_path.iterdir() if str(path) not in table.superseded())
+    assert {name.replace("0", "").rstrip("-") for name in left} == needed
+
+
+def test_a_line_that_precedes_its_order_is_counted_once_when_that_arrives(spark, tmp_path):
+    line = {"unit_price": 100, "discount": 0}
+    known = dict.fromkeys([REGIONS, CATEGORIES, REPS, CUSTOMERS, PRODUCTS, ORDERS], [{}])
+    lines = [line, {**line, "line_item_id": 2, "order_id": 2}]
+    source = write_star(tmp_path / "source", {**known, LINES: lines})
+
+    def totals() -> tuple:
+        summary = stream_summary_sales(spark, source, target=str(tmp_path / "target"))
+        return summary.select("total_revenue", "order_count").first()
+
+    assert totals() == (100, 1)
+    for _ in range(2):
+        add_file(source, ORDERS, [{"order_id": 2}])
+        assert totals() == (200, 2)
+
+
+def test_the_line_stream_refuses_a_warehouse(spark, awkward, tmp_path):
+    line_amounts_build(spark, awkward, target=str(tmp_path))
+    with pytest.raises(ValueError, match="fact_order_line_items comes from a warehouse"):
+        stream_summary_sales(spark, Star(spark, awkward).with_warehouse(str(tmp_path)))
 
 
 def test_a_run_without_new_files_writes_nothing(spark, tmp_path, awkward):
