@@ -80,7 +80,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs = [_open(spark, options)] if options.command in QUERIES else []
     result = function(spark, *inputs, **keywords)
     if options.output:
-        result = TableStore(spark, options.output).publish(options.command, result)
+        store = TableStore(spark, options.output)
+        store.publish(options.command, result)
+        result = store.read_in_order(options.command)
     result.show(options.show, truncate=False)
 
 

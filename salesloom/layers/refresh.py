@@ -36,15 +36,20 @@ TIERS = {1: DETAIL_TIER, 2: SUMMARY_TIER, 3: REPORT_TIER}
 
 
 def reporting_layers_refresh(
-    spark: SparkSession, source: Source, *, target: str | None = None, as_of: date | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str | None = None,
+    database: str | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Rebuild the 17 relations of the three tiers under ``target``, and count their rows.
 
     All come from one listing of the input, and each tier reads the stored rows of the one below.
     A relation is replaced as a whole, so running the job again completes a run that was stopped.
-    Afterwards the session can query them by name; other sessions call ``TableStore.create_views``.
+    Afterwards the session can query them by name, and with a ``database`` every other session too.
     """
-    store = TableStore(spark, target)
+    store = TableStore(spark, target, database)
     publish = partial(_publish_tier, store=store, as_of=as_of)
     star = publish(open_star(spark, source), DETAIL_TIER)
     star = star.with_materialized(order_sales, product_totals).with_materialized(customer_totals)

@@ -30,6 +30,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def remove_now(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that was to go at exit. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this application has just written removed when it ends."""
     file_system, location = _locate(spark, path)

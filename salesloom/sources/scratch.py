@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
+from collections import defaultdict
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesloom.sources.folders import remove_at_exit
+from salesloom.sources.folders import remove_at_exit, remove_now
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialized`` has written, by Spark application.
+_MATERIALIZED: dict[str, list[str]] = defaultdict(list)
+
 
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
@@ -41,11 +45,22 @@ def materialized(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
 
     This cuts the lineage as a checkpoint does. In addition, later steps can prune columns, and
-    the planner knows the true size when it chooses how to join. The table lasts as long as the
-    Spark application.
+    the planner knows the true size when it chooses how to join. The table lasts until
+    ``release_scratch`` is called or the Spark application ends.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark)
     rows.write.parquet(folder)
     remove_at_exit(spark, folder)
+    _MATERIALIZED[spark.sparkContext.applicationId].append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this application has written so far.
+
+    A long-lived session calls this between jobs, once their results are stored or collected. Those
+    results cannot be computed again afterwards. Published tables are not touched.
+    """
+    for folder in _MATERIALIZED.pop(spark.sparkContext.applicationId, []):
+        remove_now(spark, folder)

@@ -7,20 +7,24 @@ point, and may read the very table that it is replacing. A table has one writer
 
 import logging
 import re
+from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesloom.sources import folders
 from salesloom.sources.scratch import fresh_folder
 
 _LOG = logging.getLogger(__name__)
+_CATALOG = Lock()
 _VERSION = re.compile(r"v[0-9]{9}")
 
 
-def write_with_marker(rows: DataFrame, folder: str, *partition_by: str) -> None:
+def write_with_marker(rows: DataFrame, folder: str) -> None:
     """Write a new folder that ends with a marker file, even where the cluster turns those off."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, partitionBy=list(partition_by))
+    writer.parquet(folder)
     _LOG.info("wrote %s", folder)
 
 
@@ -29,17 +33,28 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return folders.exists(spark, f"{folder}/_SUCCESS")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 class TableStore:
-    """The tables under ``root``, by default a new folder inside ``spark.checkpoint.dir``."""
+    """The tables under ``root``, by default a new folder inside ``spark.checkpoint.dir``.
+
+    With a ``database``, each table that is published gets a view of its name there, which every
+    session that shares the catalog can query. Other names in the database are left as they are.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
+        self.database = database
         self.root = fresh_folder(spark) if root is None else str(root).rstrip("/")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as they are stored."""
         folder = self._folder(name, max(self._versions(name), default=0) + 1)
         write_with_marker(rows, folder)
+        if self.database:
+            self._point_view(name, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self, name: str) -> DataFrame:
@@ -49,6 +64,11 @@ class TableStore:
             raise FileNotFoundError(f"no table {name} has been published under {self.root}")
         return self.spark.read.parquet(folder)
 
+    def read_in_order(self, name: str) -> DataFrame:
+        """The current rows in the order in which they were published, as of a sorted report."""
+        file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+        return self.read(name).orderBy(F.length(file), file, row)
+
     def location(self, name: str) -> str | None:
         """The plain Parquet folder that holds the table now, for any tool to read."""
         newest_first = (self._folder(name, number) for number in reversed(self._versions(name)))
@@ -77,6 +97,17 @@ class TableStore:
         written = (self._folder(name, number) for number in self._versions(name))
         return [folder for folder in written if folder < current]
 
+    def view_name(self, name: str) -> str:
+        """What SQL calls the catalog's view of a table."""
+        return f"{_quoted(self.database)}.{_quoted(name)}"
+
+    def _point_view(self, name: str, folder: str) -> None:
+        files = _quoted(unquote(folders.qualified(self.spark, folder)))
+        view = f"{self.view_name(name)} as select * from parquet.{files}"
+        with _CATALOG:
+            self.spark.sql(f"create database if not exists {_quoted(self.database)}")
+            self.spark.sql(f"create or replace view {view}")
+
     def _versions(self, name: str) -> list[int]:
         found = folders.subfolders(self.spark, f"{self.root}/{name}")
         return [int(version[1:]) for version in found if _VERSION.fullmatch(version)]

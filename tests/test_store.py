@@ -1,13 +1,15 @@
 """Publishing tables, and the shared folder for intermediate results."""
 
+from collections import defaultdict
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesloom import Star, TableStore
+from salesloom import Star, TableStore, release_scratch
 from salesloom.plans.revenue import all_order_totals
+from salesloom.sources import scratch
 from salesloom.sources.schema import ORDERS
 from salesloom.sources.scratch import materialized, shared_folder
 
@@ -87,3 +89,21 @@ def test_replacing_a_table_forgets_what_was_derived_from_it(spark, small_sample)
     assert star.latest_order_date is not None
     emptied = star.with_stored({ORDERS.name: star.orders.limit(0)})
     assert emptied.latest_order_date is None and all_order_totals(emptied).isEmpty()
+
+
+def test_a_sorted_report_is_read_back_in_its_order(spark, tmp_path):
+    numbers = spark.range(0, -9000, -1, numPartitions=7)
+    store = TableStore(spark, tmp_path)
+    # Later files are larger, and Spark reads the largest first.
+    store.publish("report", numbers.withColumn("filler", F.expr("repeat(id, -id div 500)")))
+    assert [row.id for row in store.read_in_order("report").collect()] == list(range(0, -9000, -1))
+
+
+def test_releasing_scratch_removes_intermediate_tables_only(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_MATERIALIZED", defaultdict(list))
+    intermediate = materialized(spark.range(5))
+    published = TableStore(spark).publish("numbers", intermediate)
+    folder = Path(intermediate.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.exists()
+    release_scratch(spark)
+    assert not folder.exists() and published.count() == 5
