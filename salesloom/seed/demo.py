@@ -11,7 +11,8 @@ from salesloom.sources import schema
 from salesloom.sources.star import Star
 from salesloom.sources.store import TableStore
 from salesloom.warehouse.calendar_days import store_calendar
-from salesloom.warehouse.load import STATIC_TABLES, as_stored
+from salesloom.warehouse.layout import store_table
+from salesloom.warehouse.load import STATIC_TABLES, with_defaults
 from salesloom.warehouse.maintenance import capped_lines
 
 # The sizes at scale 1.
@@ -37,7 +38,7 @@ def demo_warehouse_build(
         if table in STATIC_TABLES and store.has_rows(table.name):
             stored = store.read(table.name)
         else:
-            stored = store.publish(table.name, as_stored(table, table.conform(build(star))))
+            stored = store_table(store, table, with_defaults(table, table.conform(build(star))))
         star = star.with_stored({table.name: stored})
     return row_counts(star.stored.values(), [{"table_name": name} for name in star.stored])
 
