@@ -1,6 +1,7 @@
 with tidy as (
     select distinct
-           entry_id, entered_at, order_id, line_item_id, customer_id, sales_rep_id, product_id,
+           entry_id, entered_at, received_at,
+           order_id, line_item_id, customer_id, sales_rep_id, product_id,
            trim(order_date, ' ') as ordered,
            nullif(trim(shipping_date, ' '), '') as shipped,
            coalesce(nullif(trim(status, ' '), ''), 'Pending') as status,

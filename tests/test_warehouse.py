@@ -4,18 +4,22 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesloom import Star, TableStore
 from salesloom.definitions import definition
+from salesloom.layers.summary import summary_sales
 from salesloom.quality.constraints import dq_check_ranges, dq_foreign_keys, dq_unique_keys
 from salesloom.sources import schema
 from salesloom.warehouse.calendar_days import calendar_build
+from salesloom.warehouse.deliveries import LOG_TABLE, feed_incremental_load
 from salesloom.warehouse.load import warehouse_full_load
 from salesloom.warehouse.maintenance import (
     line_amounts_build,
     line_price_cap_update,
     order_total_backfill,
 )
+from salesloom.warehouse.nightly import warehouse_nightly_run
 from salesloom.warehouse.staging import (
     ACCEPTED_TABLE,
     REJECTED_TABLE,
@@ -30,6 +34,8 @@ from tests.support.tables import add_file, write_star
 DIMENSIONS = dict.fromkeys(
     (schema.REGIONS, schema.CATEGORIES, schema.REPS, schema.CUSTOMERS, schema.PRODUCTS), [{}]
 )
+IDS = ("order_id", "line_item_id", "customer_id", "sales_rep_id", "product_id")
+ENTRY = {**dict.fromkeys(IDS, 1), "order_date": "2026-12-01", "quantity": 2, "unit_price": 5}
 
 
 @pytest.fixture
@@ -119,13 +125,82 @@ def test_a_job_stores_what_it_reports_and_changes_nothing_the_second_time(
 
 
 def test_the_quarantine_keeps_the_raw_text(spark, tmp_path, store):
-    ids = ("order_id", "line_item_id", "customer_id", "sales_rep_id", "product_id")
-    good = {**dict.fromkeys(ids, 1), "order_date": "2026-12-01", "quantity": 2, "unit_price": 5}
     # The decimal comma is a typing error made up for the test.
-    entries = [good, good, {**good, "entry_id": 2, "unit_price": " 19,90"}]
+    entries = [ENTRY, ENTRY, {**ENTRY, "entry_id": 2, "unit_price": " 19,90"}]
     source = write_star(tmp_path / "source", {**DIMENSIONS, schema.ENTRIES: entries})
     staged_entries_validate(spark, source, target=store.root)
     (accepted,) = store.read(ACCEPTED_TABLE).collect()
     (rejected,) = store.read(REJECTED_TABLE).collect()
     assert (accepted.quantity, accepted.discount, accepted.status) == (2, 0, "Pending")
     assert (rejected.unit_price, rejected.reject_reason) == (" 19,90", "bad_price")
+
+
+@pytest.mark.parametrize(
+    ("merge", "column", "values"),
+    [
+        (staged_orders_merge, "status", ["Closed", "Pending", "Invoiced"]),
+        (staged_lines_merge, "quantity", [5, 1, 6]),
+    ],
+)
+def test_an_older_entry_in_a_later_feed_changes_nothing(
+    spark, tmp_path, store, merge, column, values
+):
+    outcomes = []
+    for number, (saved_on, value) in enumerate(zip([5, 1, 6], values)):
+        entry = {**ENTRY, "entry_id": number, "entered_at": f"2026-12-0{saved_on}", column: value}
+        feed = write_star(tmp_path / str(number), {**DIMENSIONS, schema.ENTRIES: [entry]})
+        star = Star(spark, feed).with_warehouse(store.root) if number else feed
+        outcomes += merge(spark, star, target=store.root).select(column, "action").collect()
+    assert outcomes == [(values[0], "inserted"), (values[0], "unchanged"), (values[2], "updated")]
+
+
+@pytest.mark.parametrize("stop_at", [schema.LINES.name, LOG_TABLE])
+def test_deliveries_give_the_same_over_stopped_runs_and_a_shrinking_feed(
+    spark, sample, store, stop_at
+):
+    star, options = Star(spark, sample), {"target": store.root}
+    feed_incremental_load(spark, star, last_delivery=date(2026, 11, 28), **options)
+    with stopped_at(stop_at):
+        feed_incremental_load(spark, star, last_delivery=date(2026, 12, 7), **options)
+    rest = {schema.ENTRIES.name: star.entries.filter("received_at >= '2026-12-08'")}
+    log = feed_incremental_load(spark, star.with_stored(rest), **options)
+    assert_matches_sql(log, definition("feed_incremental_load"), sample)
+    for table, job in (schema.ORDERS, "staged_orders_merge"), (schema.LINES, "staged_lines_merge"):
+        sql = f"select {', '.join(table.columns)} from ({definition(job)})"
+        assert_matches_sql(store.read(table.name).select(*table.columns), sql, sample)
+    assert store.read(REJECTED_TABLE).count() == sum(row.rejected_count for row in log.collect())
+    before = store.location(schema.LINES.name)
+    assert_same_rows(feed_incremental_load(spark, star, **options).collect(), log.collect())
+    assert store.location(schema.LINES.name) == before
+
+
+def test_reports_read_the_stored_amounts(spark, tmp_path):
+    tables = {**DIMENSIONS, schema.ORDERS: [{}], schema.LINES: [{"discount": 0}]}
+    star = Star(spark, write_star(tmp_path, tables))
+    marked = star.lines.withColumn("net_price", F.lit(7).cast("decimal(28,4)"))
+    summary = summary_sales(spark, star.with_stored({schema.LINES.name: marked}))
+    assert summary.first().total_revenue == 7
+
+
+def test_a_restarted_nightly_run_reconciles_with_its_published_summary(spark, tmp_path, store):
+    line = {"quantity": 3, "unit_price": "0.99", "discount": "0.5"}
+    tables = {
+        **DIMENSIONS,
+        schema.CUSTOMERS: [{}, {"customer_id": 2}],
+        schema.ORDERS: [{}, {"order_id": 2}, {"order_id": 3, "customer_id": 2}],
+        schema.LINES: [line, {"line_item_id": 2}, {"line_item_id": 3, "order_id": 3}],
+        schema.RETURNS: [{"return_amount": 4}, {"return_id": 2, "line_item_id": 3}],
+        schema.ENTRIES: [
+            {**ENTRY, "order_id": 3, "line_item_id": 4},
+            {**ENTRY, "entry_id": 2, "customer_id": 2},
+        ],
+    }
+    source = write_star(tmp_path / "source", tables)
+    with stopped_at("base_sales"):
+        warehouse_nightly_run(spark, source, target=store.root)
+    totals = warehouse_nightly_run(spark, source, target=store.root).drop("country")
+    january = (date(2024, 1, 1), 2, 2, *map(Decimal, ["3.97", "1.485", "2.485", "2.49"]), 4)
+    assert_same_rows(totals.collect(), [january, (date(2026, 12, 1), 1, 1, 10, 0, 10, 10, 0)])
+    published = store.read("summary_sales").select("month", "total_revenue")
+    assert_same_rows(published.collect(), totals.select("month", "net_revenue").collect())
+    assert store.read(REJECTED_TABLE).first().reject_reason == "unknown_customer"
