@@ -1,12 +1,22 @@
 """Every query and job by name, for the command line and for schedulers."""
 
-from salesloom.insights import backlog, categories, corrected, estimates, promotions
+from salesloom.insights import (
+    backlog,
+    baskets,
+    bridge,
+    categories,
+    corrected,
+    customers,
+    estimates,
+    promotions,
+)
 from salesloom.layers.refresh import (
     DETAIL_TIER,
     REPORT_TIER,
     SUMMARY_TIER,
     reporting_layers_refresh,
 )
+from salesloom.layers.views import catalog_views_publish
 from salesloom.models import clusters, forecast, inactivity, return_risk
 from salesloom.packs.joined import order_summary_export
 from salesloom.packs.publish import PACKS, report_packs_publish
@@ -14,7 +24,15 @@ from salesloom.quality import constraints, coverage, plausibility
 from salesloom.seed import planning, samples
 from salesloom.sources.star import Query
 from salesloom.streaming import entries, order_status, sales
-from salesloom.warehouse import calendar_days, load, maintenance, staging
+from salesloom.warehouse import (
+    calendar_days,
+    deliveries,
+    history,
+    load,
+    maintenance,
+    nightly,
+    staging,
+)
 
 GROUPS: dict[str, tuple[Query, ...]] = {
     "warehouse": (
@@ -26,8 +44,17 @@ GROUPS: dict[str, tuple[Query, ...]] = {
         staging.staged_entries_validate,
         staging.staged_orders_merge,
         staging.staged_lines_merge,
+        deliveries.feed_incremental_load,
+        history.order_history_build,
+        history.assignment_timeline_build,
+        nightly.warehouse_nightly_run,
+    ),
+    "publishing": (
+        reporting_layers_refresh,
+        catalog_views_publish,
+        report_packs_publish,
+        order_summary_export,
     ),
-    "publishing": (reporting_layers_refresh, report_packs_publish, order_summary_export),
     "detail tier": DETAIL_TIER,
     "summary tier": SUMMARY_TIER,
     "report tier": REPORT_TIER,
@@ -53,6 +80,11 @@ GROUPS: dict[str, tuple[Query, ...]] = {
         corrected.monthly_trend_corrected,
         promotions.promotion_uplift,
         backlog.order_status_pivot,
+        backlog.order_backlog_daily,
+        bridge.revenue_bridge,
+        customers.customer_cohort_retention,
+        customers.customer_master_match,
+        baskets.products_bought_together,
         categories.category_tree_rollup,
         estimates.approx_active_customers,
         estimates.approx_order_value_quantiles,

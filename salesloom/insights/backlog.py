@@ -1,13 +1,17 @@
-"""The order backlog at a glance."""
+"""The order backlog at a glance, and day by day."""
 
+from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesloom.functions.dates import month_start
-from salesloom.functions.status import STATUSES, status_or_default
+from salesloom.functions.dates import date_literal, month_start
+from salesloom.functions.money import gross_sum
+from salesloom.functions.status import STATUSES, is_open, status_or_default
 from salesloom.plans.dimensions import with_customer
+from salesloom.plans.revenue import order_totals
+from salesloom.sources.scratch import materialized
 from salesloom.sources.star import Source, open_star
 
 
@@ -38,3 +42,52 @@ def order_status_pivot(spark: SparkSession, source: Source) -> DataFrame:
 
 def _orders_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
+def order_backlog_daily(
+    spark: SparkSession, source: Source, *, as_of: date | None = None, overdue_days: int = 14
+) -> DataFrame:
+    """Per country and calendar day: the orders waiting to ship, their gross value, and the overdue.
+
+    An order waits from its date until the day before it ships. Without a shipping date it waits for
+    as long as its status is open. Each order only books its coming and its going, and the days are
+    a running sum of those bookings.
+    """
+    star = open_star(spark, source)
+    placed, shipped = F.col("order_date"), F.col("shipping_date")
+    first_day = star.calendar.first_day
+    last_day = date_literal(star.calendar.latest_up_to(star.last_reported_day(as_of)))
+    overdue_from = F.date_add(placed, max(overdue_days + 1, 0))
+
+    def booking(day: Column, since: Column, waiting: int, overdue: int) -> Column:
+        waits = F.coalesce(shipped > since, is_open(F.col("status")))
+        counts = F.lit(waiting).alias("waiting"), F.lit(overdue).alias("overdue")
+        entry = F.struct(F.greatest(day, F.lit(first_day)).alias("day"), *counts)
+        return F.when(waits & day.isNotNull(), entry)
+
+    bookings = F.array(
+        booking(placed, placed, 1, 0),
+        booking(shipped, placed, -1, 0),
+        booking(overdue_from, overdue_from, 0, 1),
+        booking(shipped, overdue_from, 0, -1),
+    )
+    # A booking that does not apply has a null day. It keeps its country in the result.
+    changes = materialized(
+        with_customer(order_totals(star), star)
+        .select("country", "gross", F.inline(bookings))
+        .groupBy("country", F.col("day").alias("snapshot_date"))
+        .agg(
+            F.sum("waiting").alias("waiting_orders"),
+            gross_sum(F.col("waiting") * F.col("gross")).alias("waiting_value"),
+            F.sum("overdue").alias("overdue_orders"),
+        )
+    )
+    every_day = F.explode(F.sequence(F.lit(0), F.lit((star.calendar.last_day - first_day).days)))
+    days = changes.select("country").distinct().withColumn("snapshot_date", every_day)
+    so_far = Window.partitionBy("country").orderBy("snapshot_date")
+    return (
+        days.withColumn("snapshot_date", F.date_add(F.lit(first_day), "snapshot_date"))
+        .filter(F.col("snapshot_date") <= last_day)
+        .join(changes, days.columns, "left")
+        .withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in changes.columns[2:]})
+    )

@@ -8,7 +8,6 @@ import pytest
 
 from salesloom.catalog import QUERIES
 from salesloom.definitions import definition, has_definition
-from salesloom.operators.periods import FEW_PERIODS
 from salesloom.sources.schema import ASSIGNMENTS, LINES, ORDERS, PROMOTIONS, QUOTAS
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql
@@ -43,7 +42,7 @@ def test_query_matches_its_sql(comparisons, tables, name):
 
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory) -> str:
-    """The busiest rep, customer and product have too many periods to try them one by one."""
+    """The busiest rep, customer and product each have hundreds of periods."""
     tables = awkward_tables(seed=3)
     for table, key, facts in (
         (QUOTAS, "sales_rep_id", ORDERS),
@@ -51,7 +50,7 @@ def crowded(tmp_path_factory) -> str:
         (PROMOTIONS, "product_id", LINES),
     ):
         busiest = mode(row[key] for row in tables[facts])
-        patterns = islice(cycle(tables[table]), FEW_PERIODS + 1)
+        patterns = islice(cycle(tables[table]), 300)
         tables[table] += [
             {**row, table.key: 10**7 + number, key: busiest} for number, row in enumerate(patterns)
         ]
@@ -66,6 +65,7 @@ def crowded(tmp_path_factory) -> str:
         "promotion_uplift",
         "rep_customer_mismatch",
         "dq_business_rules",
+        "assignment_timeline_build",
     ],
 )
 def test_query_matches_its_sql_where_one_key_has_very_many_periods(spark, crowded, name):

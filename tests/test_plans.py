@@ -83,3 +83,33 @@ def test_a_hot_key_is_split_when_it_meets_its_periods(spark, skewed, plan_of):
         per_key = join_in_force(skewed, periods, "key", "value").groupBy("key").max()
         assert len(per_key.collect()) == 1000
         assert "skew=true" in plan_of(per_key)
+
+
+def shuffles_above_lines(rows: DataFrame) -> list[list[str]]:
+    """For each scan of the lines: the keys by which they are shuffled before they are summed."""
+
+    def walk(node, above: list[str]) -> list[list[str]]:
+        text, children = node.simpleString(100), node.children()
+        if children.isEmpty():
+            return [above] if "line_items" in node.verboseStringWithOperatorId() else []
+        if "Aggregate" in node.nodeName():
+            above = []
+        above = re.findall(r"^Exchange \w+\((\w+)#", text) + above
+        return [path for n in range(children.size()) for path in walk(children.apply(n), above)]
+
+    return walk(rows._jdf.queryExecution().executedPlan().initialPlan(), [])
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("summary_product_returns", ["line_item_id", "order_id"]),
+        ("kpi_net_revenue", ["order_id"]),
+        ("promotion_uplift", ["order_id"]),
+        ("revenue_bridge", ["order_id"]),
+        ("kpi_quota_attainment", []),
+    ],
+)
+def test_lines_are_scanned_once_and_summed_early(spark, small_sample, name, keys):
+    with changed_settings(spark, NO_BROADCAST):
+        assert shuffles_above_lines(QUERIES[name](spark, small_sample)) == [keys]
