@@ -29,10 +29,11 @@ def uniform(*keys: Column | str) -> Column:
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, limit: int, id_column: str, text_column: str
 ) -> DataFrame:
-    """``text`` and the boolean ``label`` of the documents of at most ``limit`` labelled ids.
+    """``text`` and the boolean ``label`` of at most ``limit`` labelled documents.
 
-    The ids are chosen by their hash. Rows of ``labels`` with a null id or label are ignored, and
-    an id that is labelled both ways counts as true.
+    The ids are chosen by their hash. Rows of ``labels`` with a null id or label are ignored, an
+    id that is labelled both ways counts as true, and of several texts with one id the last in sort
+    order is taken.
     """
     known = (
         labels.groupBy(F.col(id_column).alias("id"))
@@ -43,7 +44,8 @@ def labelled_sample(
     thinned = known.filter(uniform("id") * known.count() <= 2 * limit + 100)
     chosen = thinned.orderBy(uniform("id"), "id").limit(limit)
     texts = docs.select(id_column, F.col(text_column).cast("string")).toDF("id", "text")
-    return texts.join(F.broadcast(chosen), "id").select("text", "label")
+    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label")
+    return examples.agg(F.max("text").alias("text")).select("text", "label")
 
 
 @contextmanager

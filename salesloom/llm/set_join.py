@@ -129,7 +129,7 @@ def verified_matches(
         np.add.at(similar, left, copies[right])
         np.add.at(similar, right, copies[left])
         np.minimum.at(earliest, right, left)
-    found = {"set_id": tiles["set_id"], "similar": similar, "earliest": tiles["first"].take(earliest)}
+    found = dict(set_id=tiles["set_id"], similar=similar, earliest=tiles["first"].take(earliest))
     return pa.record_batch(found).filter(similar > 0)
 
 
