@@ -25,6 +25,9 @@ from salesloom.llm.words import PUNCTUATION, Words, chunks, lower_cased
 from salesloom.sources.scratch import materialized
 
 STEM_BYTES = 4
+# A word adds at most so many documents to its stem, so that one common word cannot speak for all.
+STEM_DOCUMENTS_PER_WORD = 10
+FALSE_DISCOVERY_RATE = 0.3
 
 _COUNTING_BYTES = 4 << 20
 
@@ -79,9 +82,17 @@ class TokenCounts:
         )
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
         totals = np.reshape(by_word.agg(*sums).first(), (folds, 2))
-        is_common = sum(map(F.col, names)) >= float(min_share * totals.sum())
+        by_word = by_word.withColumn("documents", sum(map(F.col, names)))
+        is_common = F.col("documents") >= float(min_share * totals.sum())
         words = by_word.filter(is_common).toArrow()
-        stems = by_word.groupBy("stem").agg(*sums).filter(is_common).toArrow()
+        voice = F.least(STEM_DOCUMENTS_PER_WORD / F.col("documents"), F.lit(1))
+        stems = (
+            by_word.withColumns({name: F.col(name) * voice for name in names})
+            .groupBy("stem")
+            .agg(F.sum("documents").alias("documents"), *sums)
+            .filter(is_common)
+            .toArrow()
+        )
 
         def counts(table: pa.Table) -> np.ndarray:
             return np.column_stack([table[name] for name in names]).reshape(-1, folds, 2)
@@ -116,8 +127,7 @@ class TokenCounts:
         word_scores, leans = log_odds(word_counts, leaning), leaning > 0
         telling = (word_scores >= min_log_odds) & (leans | is_beyond_chance(word_counts))
 
-        pooled = totals - stem_counts[telling_stem].sum(axis=0)
-        pooled += word_counts[leans].sum(axis=0) - word_counts[telling].sum(axis=0)
+        pooled = totals - word_counts[telling].sum(axis=0)
         other = min(float(np.log(pooled[1] / pooled[0]) - base_log_odds), 0.0)
         # A harmless word with a telling stem is listed too, as an exception.
         listed = telling | leans
@@ -126,10 +136,14 @@ class TokenCounts:
 
 
 def _is_beyond_chance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """A likelihood-ratio test, so strict that fewer than one of the rows should pass by chance."""
+    """Likelihood-ratio tests, with the step-up rule of Benjamini and Hochberg over all rows."""
     expected = counts.sum(axis=1, keepdims=True) * shares
     ratios = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
-    return (counts * np.log(ratios)).sum(axis=1) > np.log1p((counts.sum(axis=1) > 2).sum())
+    # What stands in only one or two documents cannot pass, and so is no test.
+    tests = 1 + (counts.sum(axis=1) > 2).sum()
+    as_strong_by_chance = tests * np.exp(-(counts * np.log(ratios)).sum(axis=1))
+    allowed = (FALSE_DISCOVERY_RATE * np.arange(1, len(counts) + 1)).clip(min=1)
+    return as_strong_by_chance <= allowed[np.sort(as_strong_by_chance) <= allowed].max(initial=0)
 
 
 def _looked_up(hashes: np.ndarray, keys: np.ndarray, values: np.ndarray, default) -> np.ndarray:
