@@ -32,7 +32,7 @@ RULE_WEIGHTS = {
     "markup_signs": 8.0,
     "exclamations": 5.0,
     "capitals": 6.0,
-    "digits": 6.0,
+    "digits": 4.0,
     "overlong_words": 3.0,
     "stutter": 8.0,
     "repeated_words": 3.0,
@@ -41,6 +41,7 @@ RULE_WEIGHTS = {
     "stock_phrase": 6.0,
     "seen_before": 5.0,
     "short_at_an_edge": 1.0,
+    "shorter_than_usual": 1.0,
     "share_of_document": -1.0,
     "constant": -3.0,
 }
@@ -175,6 +176,7 @@ class _Lines:
             ],
             "seen_before": self.seen_before,
             "short_at_an_edge": at_an_edge * (1 - share) * (counts <= 16),
+            "shorter_than_usual": (1 - share * np.diff(self.bounds)[text_of]).clip(min=0),
             "share_of_document": share,
             "constant": np.ones(len(counts)),
         }

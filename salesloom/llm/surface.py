@@ -30,7 +30,7 @@ def surface_features(words: Words, hashes: np.ndarray) -> np.ndarray:
     in_text = words.text_of.view(np.uint64) << 64 - text_bits | hashes >> text_bits
     last_bytes = np.frombuffer(words.data, np.uint8)[np.append(1, words.ends)[words.bounds[1:]] - 1]
     features = {
-        "shortness": np.exp(-words.counts / 16),
+        "shortness": np.exp(-words.counts / 8),
         "markup_signs": 2 * words.count_bytes(b"#*$%&|<>{}[]^~_=\\") / word_count,
         "exclamations": 2 * words.count_bytes(b"!") / word_count,
         "capitals": words.count_bytes(string.ascii_uppercase.encode()) / byte_count,

@@ -1,6 +1,7 @@
 """The counts equal their definitions, and the chain model tells content from boilerplate."""
 
 import random
+import textwrap
 from collections import Counter
 from itertools import pairwise, product
 
@@ -79,10 +80,14 @@ def test_the_sample_corpus_and_its_held_out_labels(spark, sample):
     assert not any(row.kept and row.base_failed for row in rows)
 
     held_out = is_held_out(F.col("doc_id"))
-    judged = assess_quality(docs, fit_line_model(docs, labels.filter(~held_out)))
+    model = fit_line_model(docs, labels.filter(~held_out))
+    judged = assess_quality(docs, model)
     tested = judged.select("row.doc_id", "content_share").join(labels.filter(held_out), "doc_id")
     assert np.mean([(row.content_share >= 0.4) == row.quality for row in tested.collect()]) >= 0.97
 
+    wrapped = textwrap.fill(corpus.prose(random.Random(1), lines=9), width=60)
+    assert assess_quality(corpus.frame(spark, [(1, wrapped)]), model).first().content_share > 0.9
+
 
 def test_odd_and_repetitive_rows(spark):
     chance = random.Random(2)
