@@ -34,7 +34,10 @@ def join_in_force(dated: DataFrame, periods: DataFrame, key: str, value: str) ->
     days = dated.select(key, "day").distinct()
     in_force = _holding(days, periods.select(key, value, "first_day", "last_day"), key, "inner")
     counted = in_force.groupBy(key, "day", value).agg(F.count("*").alias("period_count"))
-    return dated.join(counted, [key, "day"], "left")
+    # Joined as one value, key and day get partitions of their own, which Spark is free to split.
+    place = F.struct(key, "day")
+    by_place = counted.select(place.alias("_place"), value, "period_count")
+    return dated.join(by_place, place == F.col("_place"), "left").drop("_place")
 
 
 def timeline(periods: DataFrame, key: str, value: str, precedence: Sequence[str]) -> DataFrame:
