@@ -14,6 +14,7 @@ from salesloom.llm.queries import SHARDS, cycling_weights, read_table
 from salesloom.llm.sharding import assign_shards
 from salesloom.llm.simhash import drop_near_duplicates
 from salesloom.sources.scratch import materialized
+from salesloom.sources.store import TableStore
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +51,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread.
+
+    With a ``target`` the results are published there under the stages' names, so that what a stage
+    dropped can be looked up. Otherwise they are scratch tables.
+    """
+    docs, store = read_table(spark, sf_dir, "documents"), TableStore(spark, target)
+    for name, stage in STAGES:
+        kept = stage(spark, docs, sf_dir)
+        docs = store.publish(name, kept) if target else materialized(kept)
     return docs
