@@ -10,7 +10,8 @@ Rates become copies by Pareto order sampling (Rosén, 1997). A document gets the
 rate. The fractions then queue in a random order that favours the larger ones, and get one more copy
 until the source has its words. A source so ends within half a document of its target.
 
-Nothing about a source leaves the cluster, and no task sees more than a slice of its documents.
+No task sees more than a slice of a source's documents. Only the targets, one row per source, are
+worked out in a single task.
 """
 
 import math

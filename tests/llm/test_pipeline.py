@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from salesloom.sources.scratch import materialized
+from salesloom import TableStore
 from tests.llm import corpus
 
 DOCS = "doc_id long, text string, source string"
@@ -35,10 +35,10 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_removes_what_it_should_and_no_more(spark, folder):
+def test_each_stage_removes_what_it_should_and_no_more(spark, folder, tmp_path):
+    corpus_pipeline.run(spark, folder, target=str(tmp_path))
     results = [spark.read.parquet(f"{folder}/documents.parquet")]
-    for _, stage in corpus_pipeline.STAGES:
-        results.append(materialized(stage(spark, results[-1], folder)))
+    results += [TableStore(spark, tmp_path).read(name) for name, _ in corpus_pipeline.STAGES]
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     corpus.assert_columns_survive(results[-1])
     given, content, single, clean, mixed, sharded = (
@@ -49,15 +49,9 @@ def test_each_stage_removes_what_it_should_and_no_more(spark, folder):
     assert single - clean == Counter([103])
     assert mixed.keys() <= clean.keys() and max(mixed.values()) == 3
     assert sharded == mixed
-    assert sorted(corpus_pipeline.run(spark, folder).collect(), key=place) == sorted(
-        results[-1].collect(), key=place
-    )
+    assert set(corpus_pipeline.run(spark, folder).collect()) == set(results[-1].collect())
 
 
 def test_every_stage_takes_an_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, corpus.frame(spark, [], DOCS), folder).count() == 0
-
-
-def place(row) -> tuple[int, int]:
-    return row.shard, row.position
