@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.operators.periods import sum_over_periods, timeline
+from salesloom.operators.versions import versions
 from salesloom.plans.revenue import order_totals
 from salesloom.sources.scratch import materialized
 from salesloom.sources.star import Source, open_star
@@ -27,27 +28,23 @@ def order_history_build(
     header starts the next. ``valid_to`` is exclusive, and null in the current version.
     """
     star, state = open_star(spark, source), F.struct(*_ORDER_STATE)
-    entries = accepted_entries(checked_entries(star)).groupBy("order_id", "entered_at")
-    saves = entries.agg(F.max_by(state, "entry_id").alias("state"))
-    in_turn = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("entered_at"))
-    replaced_at = F.lead("entered_at").over(in_turn)
-    versions = (
-        star.orders.select("order_id", state.alias("state"))
-        .unionByName(saves, allowMissingColumns=True)
-        # Ranges serve the window as well as a hash does, and leave the files sorted.
-        .repartitionByRange("order_id")
-        .withColumn("before", F.lag("state").over(in_turn))
-        .filter(~F.col("state").eqNullSafe(F.col("before")))
-        .select(
-            "order_id",
-            F.row_number().over(in_turn).alias("version"),
-            "state.*",
-            F.col("entered_at").alias("valid_from"),
-            replaced_at.alias("valid_to"),
-            replaced_at.isNull().alias("is_current"),
-        )
+    saves = materialized(
+        accepted_entries(checked_entries(star))
+        .groupBy("order_id", F.col("entered_at").alias("valid_from"))
+        .agg(F.max_by(state, "entry_id").alias("state"))
     )
-    return TableStore(spark, target).publish(ORDER_HISTORY_TABLE, versions)
+    stored = star.orders.select("order_id", state.alias("state"))
+    amended = saves.select("order_id").distinct()
+    states = saves.unionByName(stored.join(amended, "order_id"), allowMissingColumns=True)
+    untouched = stored.join(amended, "order_id", "left_anti").withColumn("version", F.lit(1))
+    history = (
+        versions(states, "order_id")
+        .unionByName(untouched, allowMissingColumns=True)
+        .select("order_id", "version", "state.*", "valid_from", "valid_to")
+        .withColumn("is_current", F.col("valid_to").isNull())
+        .orderBy("order_id", "version")
+    )
+    return TableStore(spark, target).publish(ORDER_HISTORY_TABLE, history)
 
 
 def assignment_timeline_build(

@@ -2,8 +2,9 @@
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from salesloom.operators.components import connected_components
 from salesloom.operators.copies import find_copies
 from salesloom.operators.dealing import deal
 from salesloom.operators.hierarchy import roll_up
-from salesloom.operators.joins import within_span
+from salesloom.operators.joins import repeated, within_span
 from salesloom.operators.ordering import Slices, with_rank, with_row_numbers, with_running_sum
-from salesloom.operators.periods import join_in_force, overlapping, sum_over_periods
+from salesloom.operators.periods import join_in_force, overlapping, sum_over_periods, timeline
 from salesloom.operators.top import latest_per_key
 from salesloom.operators.upsert import apply_changes, find_changes, with_action
+from salesloom.operators.versions import versions
 from tests.support.compare import assert_same_rows
 
 DATED = "id long, key long, day date, amount long"
@@ -86,6 +88,40 @@ def test_join_in_force(spark, dated, open_periods):
     assert actual == expected
 
 
+def test_timeline(spark, open_periods):
+    def owner(key: int, when: date) -> int | None:
+        claims = [(one[2], one[0], one[4]) for one in open_periods if holds(one, key, when)]
+        return max(claims)[2] if claims else None
+
+    expected, days = [], [day(number) for number in range(-5, 40)]
+    for key in range(30):
+        for value, run in groupby(days, lambda when: owner(key, when)):
+            run = list(run)
+            if value is not None:
+                expected.append((key, value, run[0], None if run[-1] == days[-1] else run[-1]))
+    rows = spark.createDataFrame(open_periods, PERIODS)
+    assert_same_rows(timeline(rows, "key", "value", ["first_day", "id"]).collect(), expected)
+
+
+def test_versions_within_and_across_days(spark, rng):
+    times = [None, *(datetime(2024, 3, 28) + timedelta(hours=5 * step) for step in range(40))]
+    saves, expected = [], []
+    for key in range(1, 12):
+        own = [(key, at, rng.choice([1, 1, None])) for at in times if rng.randrange(key) == 0]
+        starts = [next(run) for _, run in groupby(own, lambda save: save[2])]
+        ends = [save[1] for save in starts[1:]] + [None]
+        expected += [(key, n + 1, state, at, ends[n]) for n, (_, at, state) in enumerate(starts)]
+        saves += own
+    rows = spark.createDataFrame(saves, "key long, valid_from timestamp_ntz, state long")
+    assert_same_rows(versions(rows, "key").collect(), expected)
+
+
+def test_rows_are_repeated_across_blocks(spark):
+    rows = spark.createDataFrame(zip([None, 1, 4096, 4097, 9000]), "times long")
+    counts = dict(repeated(rows, "times").groupBy("times").count().collect())
+    assert counts == {None: 1, 1: 1, 4096: 4096, 4097: 4097, 9000: 9000}
+
+
 def test_overlapping(spark, open_periods):
     def meet(one: tuple, other: tuple) -> bool:
         when = max(one[2], other[2])

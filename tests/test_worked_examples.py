@@ -1,5 +1,6 @@
 """One small business whose reports were worked out by hand, row by row."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -192,9 +193,16 @@ def report(spark, tmp_path_factory):
     return lambda name, **options: QUERIES[name](spark, source, **options)
 
 
+@pytest.fixture(scope="module")
+def results(report):
+    """The reports, started side by side because each alone leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: report(query).collect(), name) for name in EXPECTED}
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_whole_report(report, name):
-    assert_same_rows(report(name).collect(), EXPECTED[name])
+def test_whole_report(results, name):
+    assert_same_rows(results[name].result(), EXPECTED[name])
 
 
 @pytest.mark.parametrize(("limit", "products"), [(123, [3]), (124, [1, 2, 3])])
