@@ -74,8 +74,8 @@ def fit_text_classifier(
 
     sample = labelled_sample(docs, labels, label_column, max_documents, id_column, text_column)
     described = text_udf(describe, "features array<float>")("text")["features"].alias("features")
-    examples = materialized(sample.select(F.xxhash64("text").alias("hash"), "label", described))
-    examples = examples.orderBy("hash", "label").toArrow()
+    examples = sample.select(F.xxhash64("text", "label").alias("hash"), "label", described)
+    examples = examples.toArrow().sort_by("hash")
     flat = examples["features"].combine_chunks().flatten().to_numpy()
     features, good = flat.reshape(-1, _FEATURES).astype(float), examples["label"].to_numpy()
     weights = fit_logistic(features, good, np.zeros(_FEATURES), precision=0.3)
