@@ -128,7 +128,6 @@ def _candidates(sets: DataFrame, threshold: Fraction, block_size: int) -> DataFr
         tiled(entries, "set_id", block_size).drop("side"),
         partial(candidate_groups, threshold=threshold),
         "set_id bigint, group bigint",
-        order=["size"],
     )
     # A set is in no more groups than its prefix has words.
     return members.groupBy("set_id").agg(F.sort_array(F.collect_set("group")).alias("groups"))

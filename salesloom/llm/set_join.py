@@ -74,18 +74,19 @@ def _signatures(lines: list[bytes], classes: np.ndarray, threshold: Fraction) ->
 def candidate_groups(
     tiles: pa.RecordBatch, heads: np.ndarray, threshold: Fraction
 ) -> pa.RecordBatch:
-    """Filter the sets that share a prefix word. Each tile is sorted by ``size``.
+    """Filter the sets that share a prefix word.
 
     Returns ``set_id`` and ``group``, such that any two sets that pass share a group. A group is
     named after one of its sets, so the same sets mostly form the same group under each word.
     """
+    tile_of = np.cumsum(heads) << 40
+    tiles = tiles.take(np.argsort(tile_of | tiles["size"].to_numpy()))
     ids, bitmaps = tiles["set_id"].to_numpy(), _bitmaps(tiles)
     sizes = tiles["size"].to_numpy().astype(np.int64)
     words_left = sizes - tiles["position"].to_numpy()
     above, below = threshold.as_integer_ratio()
     # The largest partner that a set's remaining words allow. At position 0 this is ``size / t``.
     largest = (words_left * (above + below) // above - sizes).clip(min=0)
-    tile_of = np.cumsum(heads) << 40
     reach = np.searchsorted(tile_of | sizes, tile_of | largest, "right")
 
     by_id = np.argsort(ids)

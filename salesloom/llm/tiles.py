@@ -60,7 +60,7 @@ def map_tiles(
     """Call ``compare`` with batches of whole tiles, and whether each row is its tile's first."""
 
     def heads_of(batch: pa.RecordBatch) -> np.ndarray:
-        return run_heads(batch["bucket"].to_numpy(), batch["tile"].to_numpy())
+        return run_heads(batch["tile"].to_numpy())
 
     def compare_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -74,5 +74,11 @@ def map_tiles(
         for batch in unfinished:
             yield compare(batch, heads_of(batch))
 
-    arranged = tiles.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", *order)
-    return arranged.mapInArrow(compare_partition, schema)
+    return (
+        tiles.repartition("bucket", "tile")
+        # Spark sorts a single integer by radix, which is several times as fast as comparing rows.
+        .withColumn("tile", F.xxhash64("bucket", "tile"))
+        .drop("bucket")
+        .sortWithinPartitions("tile", *order)
+        .mapInArrow(compare_partition, schema)
+    )
