@@ -11,6 +11,7 @@ No bucket is capped: crowded ones are tiled over many tasks. Up to step 3 a word
 by a 48-bit hash.
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 
@@ -156,7 +157,8 @@ def _verified(
         .drop("groups", "number")
     )
     found = map_tiles(
-        tiled(members, "set_id", block_size),
+        # A pair takes far longer to verify than to filter, so these tiles are smaller.
+        tiled(members, "set_id", math.ceil(block_size / 4)),
         partial(verified_matches, threshold=threshold),
         members.selectExpr("set_id", "copies as similar", "first as earliest").schema,
         order=["first"],
