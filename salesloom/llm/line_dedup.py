@@ -114,7 +114,7 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
         .agg(
             F.min("place").alias("first"),
             F.count("*").alias("copies"),
-            F.any_value("prefix").alias("prefix"),
+            *(F.any_value(name).alias(name) for name in ("wide", "prefix")),
         )
         .withColumn("set_id", F.monotonically_increasing_id())
     )
@@ -123,7 +123,7 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
 def _candidates(sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
     """``set_id`` and its sorted ``groups``, for the sets that pass the filters with another."""
     entries = sets.select(
-        "set_id", "size", "low", "high", F.posexplode("prefix").alias("position", "bucket")
+        "set_id", "size", "low", "high", "wide", F.posexplode("prefix").alias("position", "bucket")
     )
     members = map_tiles(
         tiled(entries, "set_id", block_size).drop("side"),

@@ -10,6 +10,8 @@ least ``t`` then pass each of these tests:
 """
 
 from fractions import Fraction
+from functools import cache, reduce
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,11 @@ from salesloom.llm.arrays import (
 )
 from salesloom.llm.word_counts import cells, plain_words
 
-SIGNATURE = "struct<digest: bigint, size: int, low: bigint, high: bigint, prefix: array<int>>"
+SIGNATURE = """struct<
+    digest: bigint, size: int, low: bigint, high: bigint, wide: binary, prefix: array<int>>"""
+
+# 128 bits cannot tell large sets apart. Those get a bit per word as well, up to a limit.
+_LARGE_SET, _WIDEST_BITMAP = 160, 4096
 
 # A word of a line is sorted as one integer: the line, the word's frequency class, and its hash.
 _LINE_BITS, _CLASS_BITS, _HASH_BITS = 10, 6, 48
@@ -66,11 +72,22 @@ def _signatures(lines: list[bytes], classes: np.ndarray, threshold: Fraction) ->
         "size": sizes.astype(np.int32),
         "low": bitmaps.view(np.int64)[0::2],
         "high": bitmaps.view(np.int64)[1::2],
+        "wide": _wide_bitmaps(ranked.view(np.int64), bounds),
         "prefix": pa.ListArray.from_arrays(bounds_of(prefix_sizes), prefixes),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _wide_bitmaps(words: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each large set a parity bitmap whose width is a power of two, and null for the others."""
+    bitmaps = [None] * (len(bounds) - 1)
+    for line in np.flatnonzero(np.diff(bounds) > _LARGE_SET):
+        own = words[bounds[line] : bounds[line + 1]]
+        width = min(1 << len(own).bit_length(), _WIDEST_BITMAP)
+        bitmaps[line] = np.packbits(np.bincount(own % width, minlength=width) % 2).tobytes()
+    return pa.array(bitmaps, pa.binary())
+
+
 def candidate_groups(
     tiles: pa.RecordBatch, heads: np.ndarray, threshold: Fraction
 ) -> pa.RecordBatch:
@@ -95,6 +112,9 @@ def candidate_groups(
         both = sizes[left] + sizes[right]
         passes = _is_enough(words_left[right], both, threshold)
         passes &= _is_enough((both - _differing_bits(bitmaps, left, right)) // 2, both, threshold)
+        large = np.flatnonzero(passes & (sizes[left] > _LARGE_SET))
+        differing = _differing_wide_bits(tiles["wide"], left[large], right[large])
+        passes[large] = _is_enough((both[large] - differing) // 2, both[large], threshold)
         unite(roots, node[left[passes]], node[right[passes]])
     has_partner = np.bincount(roots)[roots[node]] > 1
     groups = tiles["crowd"].fill_null(pa.array(ids[by_id[roots[node]]]))
@@ -144,3 +164,15 @@ def _bitmaps(tiles: pa.RecordBatch) -> list[np.ndarray]:
 
 def _differing_bits(bitmaps: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(np.bitwise_count(half[left] ^ half[right]) for half in bitmaps)
+
+
+def _differing_wide_bits(bitmaps: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The right bitmap is at least as wide as the left one, and is folded onto it."""
+    bitmap = cache(lambda row: bitmaps[row].as_py())
+
+    def differing(narrow: bytes, wide: bytes) -> int:
+        folds = (wide[at : at + len(narrow)] for at in range(0, len(wide), len(narrow)))
+        return reduce(xor, map(int.from_bytes, folds), int.from_bytes(narrow)).bit_count()
+
+    pairs = zip(left.tolist(), right.tolist())
+    return np.array([differing(bitmap(one), bitmap(other)) for one, other in pairs], np.int64)

@@ -4,10 +4,14 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesloom.llm.line_dedup import drop_repeated_lines, line_matches
 from salesloom.llm.queries import deduplicated_lines, read_table
+from salesloom.llm.set_join import candidate_groups, signatures
+from salesloom.llm.word_counts import CELL_BITS
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
 
@@ -40,7 +44,8 @@ def plain_matches(docs: list[tuple], threshold: Fraction) -> list[tuple]:
 @pytest.mark.parametrize(("threshold", "block_size"), [("0.8", 512), ("0.8", 8), ("0.55", 16)])
 def test_families_of_lines_around_the_threshold(spark, threshold, block_size):
     chance = random.Random(1)
-    originals = [" ".join(corpus.words(chance, size)) for size in (1, 4, 5, 9, 10, 20, 45, 300)]
+    sizes = (1, 4, 5, 9, 10, 20, 45, 220, 300, 385)
+    originals = [" ".join(corpus.words(chance, size)) for size in sizes]
 
     def variant() -> str:
         line = chance.choice(originals)
@@ -54,6 +59,19 @@ def test_families_of_lines_around_the_threshold(spark, threshold, block_size):
     assert_same_rows(rows, plain_matches(docs, Fraction(threshold)))
 
 
+def test_long_lines_are_candidates_only_if_they_are_alike():
+    chance, threshold = random.Random(1), Fraction("0.8")
+    vocabulary = [f"w{number}" for number in range(3000)]
+    sets = [chance.sample(vocabulary, 1020) for _ in range(20)]
+    lines = [" ".join(words).encode() for words in [*sets, [*sets[0], *"abcdefgh"]]]
+    signed = signatures(lines, np.zeros(1 << CELL_BITS, np.uint8), threshold)
+    assert {len(bitmap) for bitmap in signed.field("wide").to_pylist()} == {128, 256}
+    columns = {name: signed.field(name) for name in ("size", "low", "high", "wide")}
+    columns |= {"set_id": range(21), "position": [0] * 21, "crowd": pa.nulls(21, pa.int64())}
+    groups = candidate_groups(pa.record_batch(columns), np.arange(21) == 0, threshold)
+    assert groups.to_pydict() == {"set_id": [0, 20], "group": [0, 0]}
+
+
 def test_the_sample_corpus(spark, small_sample):
     docs = read_table(spark, small_sample, "documents").select("doc_id", "text").collect()
     expected = [
