@@ -123,10 +123,11 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
 def _candidates(sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
     """``set_id`` and its sorted ``groups``, for the sets that pass the filters with another."""
     entries = sets.select(
-        "set_id", "size", "low", "high", "wide", F.posexplode("prefix").alias("position", "bucket")
+        "set_id", "size", "low", "high", "wide", F.posexplode("prefix").alias("position", "word")
     )
     members = map_tiles(
-        tiled(entries, "set_id", block_size).drop("side"),
+        tiled(entries, "word", "set_id", block_size).drop("side"),
+        "word",
         partial(candidate_groups, threshold=threshold),
         "set_id bigint, group bigint",
     )
@@ -152,13 +153,14 @@ def _verified(
         .select("sets", F.split("text", "\n").alias("lines"))
         .select(F.inline(with_line))
         .dropDuplicates(["set_id"])
-        .select("*", F.posexplode("groups").alias("number", "bucket"))
+        .select("*", F.posexplode("groups").alias("number", "group"))
         .withColumn("earlier_groups", F.slice("groups", 1, F.col("number")))
         .drop("groups", "number")
     )
     found = map_tiles(
         # A pair takes far longer to verify than to filter, so these tiles are smaller.
-        tiled(members, "set_id", math.ceil(block_size / 4)),
+        tiled(members, "group", "set_id", math.ceil(block_size / 4)),
+        "group",
         partial(verified_matches, threshold=threshold),
         members.selectExpr("set_id", "copies as similar", "first as earliest").schema,
         order=["first"],

@@ -126,7 +126,8 @@ def fingerprint_components(
     keys = F.explode(F.arrow_udf(fuzzy_keys, "array<bigint>")("fingerprint"))
     members = distinct.repartition(partitions, "fingerprint").withColumn("bucket", keys)
     links = map_tiles(
-        tiled(members, "fingerprint", block_size).drop("side", "crowd"),
+        tiled(members, "bucket", "fingerprint", block_size).drop("side", "crowd"),
+        "bucket",
         partial(_spanning_links, max_distance=max_distance),
         "fingerprint bigint, root bigint",
     )

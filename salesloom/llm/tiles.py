@@ -22,7 +22,7 @@ from salesloom.sources.scratch import materialized
 _COUNTED_PER_BLOCK = 32
 
 
-def tiled(members: DataFrame, member: str, block_size: int) -> DataFrame:
+def tiled(members: DataFrame, bucket: str, member: str, block_size: int) -> DataFrame:
     """Deal the rows of each ``bucket`` to its tiles. ``member`` tells the rows of a bucket apart.
 
     Adds ``tile``, ``side`` and ``crowd``. In a tile of two blocks, ``side`` is -1 for one block and
@@ -33,14 +33,14 @@ def tiled(members: DataFrame, member: str, block_size: int) -> DataFrame:
     blocks_needed = F.ceil(F.count("*") / share / block_size)
     crowded = materialized(
         members.filter(uniform(member) <= share)
-        .groupBy("bucket")
+        .groupBy(bucket)
         .agg(blocks_needed.alias("blocks"), F.min(member).alias("crowd"))
         .filter("blocks > 1")
     )
     blocks = F.coalesce("blocks", F.lit(1))
     own, other = F.pmod(F.hash(member), blocks), F.col("other")
     return (
-        members.join(crowded, "bucket", "left")
+        members.join(crowded, bucket, "left")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
             *members.columns,
@@ -53,6 +53,7 @@ def tiled(members: DataFrame, member: str, block_size: int) -> DataFrame:
 
 def map_tiles(
     tiles: DataFrame,
+    bucket: str,
     compare: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
     schema,
     order: Sequence[str] = (),
@@ -75,10 +76,10 @@ def map_tiles(
             yield compare(batch, heads_of(batch))
 
     return (
-        tiles.repartition("bucket", "tile")
+        tiles.repartition(bucket, "tile")
         # Spark sorts a single integer by radix, which is several times as fast as comparing rows.
-        .withColumn("tile", F.xxhash64("bucket", "tile"))
-        .drop("bucket")
+        .withColumn("tile", F.xxhash64(bucket, "tile"))
+        .drop(bucket)
         .sortWithinPartitions("tile", *order)
         .mapInArrow(compare_partition, schema)
     )

@@ -38,7 +38,7 @@ def test_word_counts_cover_every_word(spark):
 def test_tiles_hold_each_pair_once_and_stay_small(spark):
     members = spark.range(260).selectExpr("id", "id div 250 as bucket")
     tiles = {}
-    for row in tiled(members, "id", block_size=32).collect():
+    for row in tiled(members, "bucket", "id", block_size=32).collect():
         tiles.setdefault((row.bucket, row.tile), []).append((row.id, row.side))
     met = Counter(
         (one[0], other[0])
