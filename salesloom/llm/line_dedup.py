@@ -5,7 +5,7 @@
 3. Join the sets on the words of their prefixes, and apply the filters of ``set_join``. Only a few
    numbers per set travel, and what comes out is groups of candidates, never pairs.
 4. Fetch the text of the candidates, and verify their Jaccard similarity.
-5. Drop the lines that have an earlier match.
+5. Drop the lines that have an earlier match, and name the class that each line's matches lead to.
 
 No bucket is capped: crowded ones are tiled over many tasks. Up to step 3 a word stands for itself
 by a 48-bit hash.
@@ -31,6 +31,8 @@ from salesloom.llm.set_join import (
 from salesloom.llm.tiles import map_tiles, tiled
 from salesloom.llm.word_counts import count_words
 from salesloom.llm.words import text_udf
+from salesloom.operators.components import connected_components
+from salesloom.operators.joins import join_summary
 from salesloom.sources.scratch import materialized
 
 _SET_KEY = ["digest", "size", "low", "high"]
@@ -51,7 +53,8 @@ def line_matches(
     id and line number. ``matches`` has an entry for each line with a match: its ``line_no`` from 0,
     the number of lines that it matches as ``n_links``, the earliest of them and itself as
     ``first_doc_id`` and ``first_line_no``, and whether it is ``removed``, as it is if that is
-    another line. A task compares about ``2 * block_size`` sets of a bucket at most.
+    another line. ``class_doc_id`` and ``class_line_no`` name the earliest line that any chain of
+    matches leads to. A task compares about ``2 * block_size`` sets of a bucket at most.
 
     A null text stays null, lines without words stay, and a text that loses all lines is empty. Long
     texts and lines are compared whole. A null id comes first, and texts with one id are ordered by
@@ -69,7 +72,8 @@ def line_matches(
         sets = materialized(_distinct_sets(lines))
         candidates = materialized(_candidates(sets, exact_threshold, block_size))
         verified = _verified(candidates, sets, texts, exact_threshold, block_size)
-        matches = materialized(_matches_by_document(lines, sets, verified))
+        classes = _with_classes(materialized(verified))
+        matches = materialized(_matches_by_document(lines, sets, classes))
 
     gone = F.filter("matches", lambda match: match["removed"])["line_no"]
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
@@ -138,7 +142,7 @@ def _candidates(sets: DataFrame, threshold: Fraction, block_size: int) -> DataFr
 def _verified(
     candidates: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fraction, block_size: int
 ) -> DataFrame:
-    """For each ``set_id`` that matches another: the ``similar`` lines and the ``earliest`` one."""
+    """What ``verified_matches`` finds in all tiles, summed per ``set_id`` and ``linked`` set."""
     described = F.struct("set_id", "first", "copies", "groups", "size", "low", "high")
     wanted = materialized(
         sets.join(candidates, "set_id")
@@ -157,26 +161,39 @@ def _verified(
         .withColumn("earlier_groups", F.slice("groups", 1, F.col("number")))
         .drop("groups", "number")
     )
+    columns = "set_id", "set_id as linked", "copies as similar", "first as earliest"
     found = map_tiles(
         # A pair takes far longer to verify than to filter, so these tiles are smaller.
         tiled(members, "group", "set_id", math.ceil(block_size / 4)),
         "group",
         partial(verified_matches, threshold=threshold),
-        members.selectExpr("set_id", "copies as similar", "first as earliest").schema,
+        members.selectExpr(*columns).schema,
         order=["first"],
     )
-    return found.groupBy("set_id").agg(
-        F.sum("similar").alias("similar"), F.min("earliest").alias("earliest")
-    )
+    return _summed(found, "set_id", "linked")
+
+
+def _summed(found: DataFrame, *keys: str) -> DataFrame:
+    sums = F.sum("similar").alias("similar"), F.min("earliest").alias("earliest")
+    return found.groupBy(*keys).agg(*sums)
+
+
+def _with_classes(verified: DataFrame) -> DataFrame:
+    """Per ``set_id``: the ``similar`` lines, the ``earliest`` one, and that of its ``class``."""
+    roots = connected_components(verified.select("set_id", "linked")).toDF("set_id", "root")
+    rooted = _summed(verified, "set_id").join(roots, "set_id", "left")
+    rooted = materialized(rooted.withColumn("root", F.coalesce("root", "set_id")))
+    classes = rooted.groupBy("root").agg(F.min("earliest").alias("class"))
+    return join_summary(rooted, classes, "root")
 
 
-def _matches_by_document(lines: DataFrame, sets: DataFrame, verified: DataFrame) -> DataFrame:
+def _matches_by_document(lines: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
     matched_sets = materialized(
-        sets.join(verified, "set_id", "left")
+        sets.join(classes, "set_id", "left")
         .select(
             *_SET_KEY,
             (F.col("copies") - 1 + F.zeroifnull("similar")).alias("n_links"),
-            F.coalesce("earliest", "first").alias("earliest"),
+            *(F.coalesce(place, "first").alias(place) for place in ("earliest", "class")),
         )
         .filter("n_links > 0")
     )
@@ -186,6 +203,8 @@ def _matches_by_document(lines: DataFrame, sets: DataFrame, verified: DataFrame)
         F.col("earliest.document.id").alias("first_doc_id"),
         F.col("earliest.line_no").alias("first_line_no"),
         (F.col("earliest") != F.col("place")).alias("removed"),
+        F.col("class.document.id").alias("class_doc_id"),
+        F.col("class.line_no").alias("class_line_no"),
     )
     return (
         lines.join(matched_sets, _SET_KEY)

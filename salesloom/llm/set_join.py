@@ -126,8 +126,9 @@ def verified_matches(
 ) -> pa.RecordBatch:
     """Compute the similarity of the candidates from their words. Each tile is sorted by ``first``.
 
-    Returns for each ``set_id`` with a match the number of ``similar`` lines, and the ``earliest``
-    place among its own and theirs. A pair counts in the first group that has both.
+    Returns for each ``set_id`` with a match the number of ``similar`` lines, the ``earliest`` place
+    among its own and theirs, and one ``linked`` set, such that these links connect the same sets as
+    the matches do. A pair counts in the first group that has both.
     """
     sizes, sides = tiles["size"].to_numpy().astype(np.int64), tiles["side"].to_numpy()
     copies, bitmaps = tiles["copies"].to_numpy(), _bitmaps(tiles)
@@ -135,7 +136,8 @@ def verified_matches(
     sets = [set(some.tolist()) for some in np.split(words.numbered()[0], words.bounds[1:-1])]
     met_in = [set(groups) for groups in tiles["earlier_groups"].to_pylist()]
 
-    similar, earliest = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
+    similar = np.zeros(len(tiles), np.int64)
+    earliest, roots = np.arange(len(tiles)), np.arange(len(tiles))
     for left, right in pairs_with_following(rows_left_in_run(heads)):
         both = sizes[left] + sizes[right]
         passes = _is_enough((both - _differing_bits(bitmaps, left, right)) // 2, both, threshold)
@@ -150,10 +152,27 @@ def verified_matches(
         np.add.at(similar, left, copies[right])
         np.add.at(similar, right, copies[left])
         np.minimum.at(earliest, right, left)
-    found = dict(set_id=tiles["set_id"], similar=similar, earliest=tiles["first"].take(earliest))
+        unite(roots, left, right)
+    found = {
+        "set_id": tiles["set_id"],
+        "linked": tiles["set_id"].take(_links_by_block(roots, sides)),
+        "similar": similar,
+        "earliest": tiles["first"].take(earliest),
+    }
     return pa.record_batch(found).filter(similar > 0)
 
 
+def _links_by_block(roots: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Link each row to the first of its block that has its root, and those first rows to the root.
+
+    So the many tiles of a crowd report nearly the same links, and few distinct ones remain.
+    """
+    _, firsts, block = np.unique(3 * roots + sides, return_index=True, return_inverse=True)
+    linked = firsts[block]
+    linked[firsts] = roots[firsts]
+    return linked
+
+
 def _is_enough(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return overlap * threshold.denominator >= (both_sizes - overlap) * threshold.numerator
 

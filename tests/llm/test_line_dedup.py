@@ -24,18 +24,27 @@ def plain_matches(docs: list[tuple], threshold: Fraction) -> list[tuple]:
         if (words := set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line)))
     ]
     above, below = threshold.as_integer_ratio()
-    matches = {doc_id: [] for doc_id, _ in docs}
-    for place, words in lines:
-        similar = [
+    similar_to = {
+        place: [
             at
             for at, other in lines
             if len(words & other) * (above + below) >= above * (len(words) + len(other))
         ]
+        for place, words in lines
+    }
+    class_of, matches = {}, {doc_id: [] for doc_id, _ in docs}
+    for place, similar in similar_to.items():
+        reached = [place]
+        while reached:
+            if (at := reached.pop()) not in class_of:
+                class_of[at] = place
+                reached += similar_to[at]
         if len(similar) > 1:
-            matches[place[0]].append((place[1], len(similar) - 1, *similar[0], similar[0] != place))
+            links = len(similar) - 1, *similar[0], similar[0] != place
+            matches[place[0]].append((place[1], *links, *class_of[place]))
 
     def rest(doc_id: int, text: str) -> str:
-        removed = {match[0] for match in matches[doc_id] if match[-1]}
+        removed = {match[0] for match in matches[doc_id] if match[4]}
         return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in removed)
 
     return [(doc_id, rest(doc_id, text), matches[doc_id]) for doc_id, text in docs]
@@ -59,6 +68,16 @@ def test_families_of_lines_around_the_threshold(spark, threshold, block_size):
     assert_same_rows(rows, plain_matches(docs, Fraction(threshold)))
 
 
+@pytest.mark.parametrize("block_size", [512, 4])
+def test_a_chain_of_matches_is_one_class_though_its_ends_share_no_word(spark, block_size):
+    ids = random.Random(1).sample(range(40), 40)
+    docs = [(ids[at], " ".join(f"w{n}" for n in range(at, at + 9))) for at in range(40)]
+    found = line_matches(corpus.frame(spark, docs), block_size=block_size)
+    rows = found.select("row.doc_id", "text", "matches").collect()
+    assert {(row.matches[0].class_doc_id, row.matches[0].class_line_no) for row in rows} == {(0, 0)}
+    assert_same_rows(rows, plain_matches(docs, Fraction("0.8")))
+
+
 def test_long_lines_are_candidates_only_if_they_are_alike():
     chance, threshold = random.Random(1), Fraction("0.8")
     vocabulary = [f"w{number}" for number in range(3000)]
@@ -75,7 +94,7 @@ def test_long_lines_are_candidates_only_if_they_are_alike():
 def test_the_sample_corpus(spark, small_sample):
     docs = read_table(spark, small_sample, "documents").select("doc_id", "text").collect()
     expected = [
-        (doc_id, text, sum(one[-1] for one in found), sum(one[1] for one in found), found)
+        (doc_id, text, sum(one[4] for one in found), sum(one[1] for one in found), found)
         for doc_id, text, found in plain_matches(docs, Fraction("0.8"))
     ]
     assert_same_rows(deduplicated_lines(spark, small_sample).collect(), expected)
