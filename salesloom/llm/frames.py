@@ -1,12 +1,17 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark takes the largest 32-bit integer to mean that the bytes have no limit.
+_BATCHES_BY_ROWS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
 
 
 def identity(id_column: str, text_column: str) -> Column:
@@ -48,12 +53,28 @@ def labelled_sample(
     return examples.agg(F.max("text").alias("text")).select("text", "label")
 
 
-@contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each job's shuffle files when the job ends, for jobs that store results."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _changed_settings(spark, _SHUFFLE_CLEANUP)
+
+
+def batches_by_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Bound Arrow batches by their rows alone, for jobs whose rows are known to be small.
+
+    To bound the bytes as well, Spark measures the batch after every row. For narrow rows that
+    costs more than shuffling and sorting them.
+    """
+    return _changed_settings(spark, _BATCHES_BY_ROWS)
+
+
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """The settings hold for the whole session until the block ends."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.arrays import bounds_of
-from salesloom.llm.frames import identity, packed, prompt_shuffle_cleanup
+from salesloom.llm.frames import batches_by_rows, identity, packed, prompt_shuffle_cleanup
 from salesloom.llm.set_join import (
     SIGNATURE,
     candidate_groups,
@@ -70,7 +70,8 @@ def line_matches(
     with prompt_shuffle_cleanup(docs.sparkSession):
         lines = materialized(_signed_lines(texts, exact_threshold))
         sets = materialized(_distinct_sets(lines))
-        candidates = materialized(_candidates(sets, exact_threshold, block_size))
+        with batches_by_rows(docs.sparkSession):
+            candidates = materialized(_candidates(sets, exact_threshold, block_size))
         verified = _verified(candidates, sets, texts, exact_threshold, block_size)
         classes = _with_classes(materialized(verified))
         matches = materialized(_matches_by_document(lines, sets, classes))

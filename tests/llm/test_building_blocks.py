@@ -4,12 +4,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesloom.llm.fitting import fit_logistic, sigmoid
-from salesloom.llm.frames import labelled_sample
+from salesloom.llm.frames import batches_by_rows, labelled_sample
 from salesloom.llm.tiles import tiled
 from salesloom.llm.word_counts import cells, count_words, plain_words
 from salesloom.llm.words import Words
@@ -67,3 +68,15 @@ def test_logistic_regression_recovers_its_weights_or_keeps_its_prior():
     labels = chance.random(20_000) < sigmoid(features @ truth)
     assert fit_logistic(features, labels, np.zeros(3), 1.0) == pytest.approx(truth, abs=0.08)
     assert fit_logistic(features[:0], labels[:0], truth, 1.0) == pytest.approx(truth)
+
+
+def test_batches_stay_bounded_by_their_rows_and_the_byte_limit_comes_back(spark):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    byte_limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(byte_limit)
+    with batches_by_rows(spark):
+        found = spark.range(25_000, numPartitions=1).mapInArrow(sizes, "rows bigint").collect()
+    assert [batch.rows for batch in found] == [10_000, 10_000, 5000]
+    assert spark.conf.get(byte_limit) == before
