@@ -32,7 +32,7 @@ def customer_inactivity_model(
     exposure = F.col("days_known") / (F.col("days_known") + months * DAYS_PER_MONTH)
     at_own_pace = F.pow(exposure, F.col("orders"))
     weight = F.when(known_outcome, 1 - F.pow(DOUBT_PER_PERIOD, "periods_back")).otherwise(1.0)
-    probability = learn_probability(habits, _features(), known_outcome, at_own_pace, weight)
+    probability = learn_probability(habits, _features(months), known_outcome, at_own_pace, weight)
     return habits.filter("periods_back = 0").select(
         "customer_id", "became_inactive", probability.alias("inactivity_probability")
     )
@@ -83,10 +83,15 @@ def _habits(star: Star, cutoff: Column, months: int) -> DataFrame:
     )
 
 
-def _features() -> dict[str, Column]:
+def _features(months: int) -> dict[str, Column]:
     counts = ("orders", "recent_orders", "days_silent", "days_known")
     silent_share = F.col("days_silent") / F.col("days_known")
+    # How unlikely the silence is for a customer who still buys, at a pace known only from its own
+    # orders: the negative log-likelihood in the BG/NBD model (Fader, Hardie and Lee, 2005).
+    exposure = F.col("days_known") + months * DAYS_PER_MONTH
+    surprise = F.col("orders") * F.log(exposure / (exposure - F.col("days_silent")))
     return {
         **{name: F.log1p(name) for name in counts},
         "orders_missed": F.log1p(F.col("orders") * silent_share),
+        "surprise": F.log1p(surprise),
     }

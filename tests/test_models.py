@@ -36,7 +36,9 @@ def area_under_roc(outcome: pd.Series, score: pd.Series) -> float:
         (return_risk_model, "large_sample", date(2023, 12, 1)),
         (customer_inactivity_model, "sample", None),
         (customer_inactivity_model, "large_sample", None),
+        (customer_inactivity_model, "sample", date(2024, 7, 1)),
         (customer_inactivity_model, "large_sample", date(2024, 7, 1)),
+        (customer_inactivity_model, "sample", date(2025, 7, 1)),
         (customer_inactivity_model, "large_sample", date(2025, 7, 1)),
     ],
 )
