@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 # Spark takes the largest 32-bit integer to mean that the bytes have no limit.
 _BATCHES_BY_ROWS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
@@ -58,6 +59,11 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     return _changed_settings(spark, _SHUFFLE_CLEANUP)
 
 
+def plain_encoding(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write Parquet without trying dictionaries first, for tables that consist of hashes."""
+    return _changed_settings(spark, _PLAIN_ENCODING)
+
+
 def batches_by_rows(spark: SparkSession) -> AbstractContextManager[None]:
     """Bound Arrow batches by their rows alone, for jobs whose rows are known to be small.
 
@@ -70,11 +76,14 @@ def batches_by_rows(spark: SparkSession) -> AbstractContextManager[None]:
 @contextmanager
 def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """The settings hold for the whole session until the block ends."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

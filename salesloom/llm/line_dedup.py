@@ -20,8 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.arrays import bounds_of
-from salesloom.llm.frames import batches_by_rows, identity, packed, prompt_shuffle_cleanup
+from salesloom.llm.frames import (
+    batches_by_rows,
+    identity,
+    packed,
+    plain_encoding,
+    prompt_shuffle_cleanup,
+)
 from salesloom.llm.set_join import (
+    PREFIX_WORD_BYTES,
     SIGNATURE,
     candidate_groups,
     frequency_classes,
@@ -67,7 +74,7 @@ def line_matches(
     rows = packed(docs, document=identity(id_column, text_column))
     text = F.col("row")[text_column].cast("string")
     texts = rows.select("document", text.alias("text"))
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with prompt_shuffle_cleanup(docs.sparkSession), plain_encoding(docs.sparkSession):
         lines = materialized(_signed_lines(texts, exact_threshold))
         sets = materialized(_distinct_sets(lines))
         with batches_by_rows(docs.sparkSession):
@@ -81,8 +88,9 @@ def line_matches(
     rest = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     return (
         rows.join(matches, "document", "left")
-        .withColumns({"lines": F.split(text, "\n"), "matches": F.coalesce("matches", F.array())})
-        .select("row", F.when(F.isnotnull("lines"), rest).alias("text"), "matches")
+        .withColumn("matches", F.coalesce("matches", F.array()))
+        .withColumn("lines", F.when(F.array_contains("matches.removed", True), F.split(text, "\n")))
+        .select("row", F.when(F.isnull("lines"), text).otherwise(rest).alias("text"), "matches")
     )
 
 
@@ -127,8 +135,10 @@ def _distinct_sets(lines: DataFrame) -> DataFrame:
 
 def _candidates(sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
     """``set_id`` and its sorted ``groups``, for the sets that pass the filters with another."""
-    entries = sets.select(
-        "set_id", "size", "low", "high", "wide", F.posexplode("prefix").alias("position", "word")
+    starts = F.sequence(F.lit(1), F.length("prefix"), F.lit(PREFIX_WORD_BYTES))
+    word = F.hash(F.substring("prefix", "start", PREFIX_WORD_BYTES))
+    entries = sets.select("*", F.posexplode(starts).alias("position", "start")).select(
+        "set_id", "size", "low", "high", "wide", "position", word.alias("word")
     )
     members = map_tiles(
         tiled(entries, "word", "set_id", block_size).drop("side"),

@@ -29,7 +29,10 @@ from salesloom.llm.arrays import (
 from salesloom.llm.word_counts import cells, plain_words
 
 SIGNATURE = """struct<
-    digest: bigint, size: int, low: bigint, high: bigint, wide: binary, prefix: array<int>>"""
+    digest: bigint, size: int, low: bigint, high: bigint, wide: binary, prefix: binary>"""
+
+# A prefix is one string with this many bytes per word, which Spark stores far faster than an array.
+PREFIX_WORD_BYTES = 4
 
 # 128 bits cannot tell large sets apart. Those get a bit per word as well, up to a limit.
 _LARGE_SET, _WIDEST_BITMAP = 160, 4096
@@ -66,14 +69,16 @@ def _signatures(lines: list[bytes], classes: np.ndarray, threshold: Fraction) ->
     np.bitwise_xor.at(bitmaps, 2 * line_of + (ranked >> 6 & 1).view(np.int64), 1 << (ranked & 63))
     spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
     prefix_sizes = np.minimum(sizes, spare + 1)
-    prefixes = (ranked[ranges(bounds[:-1], prefix_sizes)] >> 8).astype(np.int32)
+    prefixes = (ranked[ranges(bounds[:-1], prefix_sizes)] >> 8).astype(f"<u{PREFIX_WORD_BYTES}")
+    offsets = bounds_of(PREFIX_WORD_BYTES * prefix_sizes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(prefixes)]
     fields = {
         "digest": run_sums(scrambled(ranked), bounds).view(np.int64),
         "size": sizes.astype(np.int32),
         "low": bitmaps.view(np.int64)[0::2],
         "high": bitmaps.view(np.int64)[1::2],
         "wide": _wide_bitmaps(ranked.view(np.int64), bounds),
-        "prefix": pa.ListArray.from_arrays(bounds_of(prefix_sizes), prefixes),
+        "prefix": pa.Array.from_buffers(pa.binary(), len(lines), buffers),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

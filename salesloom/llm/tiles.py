@@ -37,15 +37,15 @@ def tiled(members: DataFrame, bucket: str, member: str, block_size: int) -> Data
         .agg(blocks_needed.alias("blocks"), F.min(member).alias("crowd"))
         .filter("blocks > 1")
     )
-    blocks = F.coalesce("blocks", F.lit(1))
+    blocks = F.col("blocks")
     own, other = F.pmod(F.hash(member), blocks), F.col("other")
     return (
         members.join(crowded, bucket, "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("other", F.explode_outer(F.sequence(F.lit(0), blocks - 1)))
         .select(
             *members.columns,
-            (F.least(own, other) * blocks + F.greatest(own, other)).alias("tile"),
-            F.sign(own - other).cast("tinyint").alias("side"),
+            F.zeroifnull(F.least(own, other) * blocks + F.greatest(own, other)).alias("tile"),
+            F.zeroifnull(F.sign(own - other)).cast("tinyint").alias("side"),
             "crowd",
         )
     )
