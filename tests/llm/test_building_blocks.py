@@ -5,12 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesloom.llm.fitting import fit_logistic, sigmoid
-from salesloom.llm.frames import batches_by_rows, labelled_sample
+from salesloom.llm.frames import batches_by_rows, labelled_sample, plain_encoding
 from salesloom.llm.tiles import tiled
 from salesloom.llm.word_counts import cells, count_words, plain_words
 from salesloom.llm.words import Words
@@ -80,3 +81,14 @@ def test_batches_stay_bounded_by_their_rows_and_the_byte_limit_comes_back(spark)
         found = spark.range(25_000, numPartitions=1).mapInArrow(sizes, "rows bigint").collect()
     assert [batch.rows for batch in found] == [10_000, 10_000, 5000]
     assert spark.conf.get(byte_limit) == before
+
+
+def test_plain_encoding_ends_with_its_block(spark, tmp_path):
+    def gets_a_dictionary(name: str) -> bool:
+        spark.range(1000, numPartitions=1).selectExpr("id % 2").write.parquet(f"{tmp_path}/{name}")
+        (file,) = (tmp_path / name).glob("*.parquet")
+        return pq.read_metadata(file).row_group(0).column(0).has_dictionary_page
+
+    with plain_encoding(spark):
+        assert not gets_a_dictionary("inside")
+    assert gets_a_dictionary("after")
