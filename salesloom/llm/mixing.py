@@ -10,8 +10,8 @@ Rates become copies by Pareto order sampling (Rosén, 1997). A document gets the
 rate. The fractions then queue in a random order that favours the larger ones, and get one more copy
 until the source has its words. A source so ends within half a document of its target.
 
-No task sees more than a slice of a source's documents. Only the targets, one row per source, are
-worked out in a single task.
+No task sees more than a slice of a source's documents, or of the sources. So a source may hold most
+of the corpus, and there may be as many sources as the web has hosts.
 """
 
 import math
@@ -46,10 +46,11 @@ def mixture_plan(
     The result has the whole ``row``, its words as ``size``, its source's ``source_size`` and
     ``target``, its ``rate``, and its ``copies``. Reruns with the same ``seed`` agree.
 
-    Null is a source like any other. A source without a positive weight is left out, and repeated
-    weights add up. Null and empty texts have no words, and stay once if their source has a target.
-    Long texts are taken whole or not at all. Rows equal in id, null or not, and in text and source
-    get the same number of copies. An empty table gives no rows. Any other columns stay in ``row``.
+    Null is a source like any other. Weights count to 18 decimal places, and repeated ones add up. A
+    source without a positive weight is left out. Null and empty texts have no words, and stay once
+    if their source has a target. Long texts are taken whole or not at all. Rows equal in id, null
+    or not, and in text and source get the same number of copies. An empty table gives no rows. Any
+    other columns stay in ``row``.
     """
     if max_copies < 1 or total_share < 0:
         raise ValueError("max_copies must be at least 1, and total_share cannot be negative")
@@ -62,7 +63,7 @@ def mixture_plan(
     )
     measured = materialized(rows.drop("row"))
     lengths = materialized(measured.groupBy("source", "size").agg(F.sum("size").alias("words")))
-    targets = materialized(_targets(lengths, weights, total_share, max_copies))
+    targets = _targets(lengths, weights, total_share, max_copies)
     sources = _with_cutoffs(measured, _with_tilts(lengths, targets, max_copies), max_copies)
     rate = _rate(max_copies)
     copies = F.floor(rate).cast("int") + (_priority(rate) < F.col("cutoff")).cast("int")
@@ -94,30 +95,32 @@ def _priority(rate: Column) -> Column:
 
 
 def _targets(lengths: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """Per source: ``source_size``, ``target``, and its ``shortest`` and ``longest`` document."""
+    """Per source: ``source_size``, ``target``, and its ``shortest`` and ``longest`` document.
+
+    Each round shares out by weight what the full sources leave, until no further one fills up.
+    That is Newton's method on a concave function, so a few rounds do for any number of sources.
+    """
+    # Decimals add up to the same in any order, so that reruns agree to the last bit.
     wanted = weights.groupBy(_source_key("source").alias("source")).agg(
-        F.sum(F.col("weight").cast("double")).alias("weight")
+        F.sum(F.col("weight").cast("decimal(38,18)")).alias("weight")
     )
     sizes = lengths.groupBy("source").agg(
         F.sum("words").alias("source_size"),
         F.min(F.nullifzero("size")).alias("shortest"),
         F.max(F.nullifzero("size")).alias("longest"),
     )
-    weight, most = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_copies)
-    # Sources reach their limit in this order. Each supposes that those before it have, and shares
-    # the rest among the others. The true number of words per weight is the highest so found.
-    filling = Window.orderBy(F.try_divide(most, weight).asc_nulls_last(), "source")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    all_words = share * F.sum("source_size").over(everyone)
-    words_left = all_words - F.zeroifnull(F.sum(most).over(before))
-    weight_left = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(before))
-    return (
-        sizes.join(wanted, "source", "left")
-        .withColumn("level", F.when(weight > 0, words_left / F.greatest(weight_left, weight)))
-        .withColumn("target", F.least(most, weight * F.zeroifnull(F.max("level").over(everyone))))
-        .drop("level", "weight")
-    )
+    sources = materialized(sizes.join(wanted, "source", "left"))
+    weight, most = F.greatest("weight", F.lit(0)), F.col("source_size") * max_copies
+    words_per_weight = 0.0
+    while True:
+        is_full = weight * words_per_weight >= most
+        sums = "source_size", F.when(is_full, most).otherwise(0), F.when(~is_full, weight)
+        all_words, in_full_sources, weight_left = sources.agg(*map(F.sum, sums)).first()
+        raised = (share * all_words - in_full_sources) / float(weight_left) if weight_left else 0
+        if raised <= words_per_weight:
+            target = F.least(most.cast("double"), weight * words_per_weight)
+            return sources.withColumn("target", target).drop("weight")
+        words_per_weight = raised
 
 
 def _with_tilts(lengths: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:

@@ -5,7 +5,7 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 report has one row per row of the table that it is about.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.llm.decontamination import benchmark_overlap
@@ -20,6 +20,7 @@ from salesloom.llm.simhash import near_duplicate_groups
 from salesloom.llm.toxicity import fit_toxicity, score_toxicity
 from salesloom.llm.warc import read_archives, write_archives
 from salesloom.operators.joins import join_summary
+from salesloom.operators.ordering import with_row_numbers
 from salesloom.sources.folders import remove_at_exit
 from salesloom.sources.scratch import fresh_folder, materialized
 
@@ -56,8 +57,10 @@ def is_held_out(doc_id: Column) -> Column:
 
 def cycling_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in the order of their names, null last."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return docs.select("source").distinct().withColumn("weight", (rank - 1) % 3 + 1)
+    names = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    places = materialized(names.withColumn("place", F.monotonically_increasing_id()))
+    weight = (F.col("number") - 1) % 3 + 1
+    return with_row_numbers(places, "place", "number").select("source", weight.alias("weight"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

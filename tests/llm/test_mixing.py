@@ -9,6 +9,7 @@ import pytest
 from salesloom.llm.mixing import mix_sources, mixture_plan
 from salesloom.llm.queries import cycling_weights, source_mixture
 from tests.llm import corpus
+from tests.support.settings import changed_settings
 
 DOCS, WEIGHTS = "doc_id long, text string, source string", "source string, weight double"
 
@@ -72,6 +73,24 @@ def test_the_sample_corpus(spark, sample):
     assert_balanced(by_source, {name: n % 3 + 1 for n, name in enumerate(sorted(by_source))})
 
 
+def test_thousands_of_sources_over_many_partitions(spark):
+    chance = random.Random(1)
+    names = [*sorted(f"{chance.choice('aZé')}{number}" for number in range(2000)), None]
+    rows = [(n, "w " * int(chance.lognormvariate(2, 2)), name) for n, name in enumerate(names * 2)]
+    docs, by_source = corpus.frame(spark, chance.sample(rows, len(rows)), DOCS), defaultdict(list)
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for row in mixture_plan(docs, cycling_weights(docs)).collect():
+            by_source[row.row.source].append(row)
+    assert_balanced(by_source, {name: number % 3 + 1 for number, name in enumerate(names)})
+
+
+def test_only_positive_weights_count_and_repeated_ones_add_up(spark):
+    weights = [("a", 0.1), ("a", 0.2), ("b", 0.3), ("c", -1.0), ("d", None), ("e", math.nan)]
+    docs = corpus.frame(spark, [(n, "one two", name) for n, name in enumerate("abcdef")], DOCS)
+    mix = mix_sources(docs, corpus.frame(spark, [*weights, ("absent", 9.0)], WEIGHTS))
+    assert Counter(row.source for row in mix.collect()) == {"a": 3, "b": 3}
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(*row, "a" if row[0] else None) for row in corpus.odd_documents()]
     docs = corpus.with_clashing_columns(corpus.frame(spark, rows, DOCS))
