@@ -5,13 +5,17 @@ also holds ``labels`` and ``benchmark``. All but the last return the columns tha
 Every stage takes an empty table, and passes extra columns through under their own names.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from salesloom import build_session
 from salesloom.llm.decontamination import decontaminate
 from salesloom.llm.mixing import mix_sources
 from salesloom.llm.quality_rules import filter_by_quality, fit_line_model
 from salesloom.llm.queries import SHARDS, cycling_weights, read_table
-from salesloom.llm.sharding import assign_shards
+from salesloom.llm.sharding import assign_shards, write_shards
 from salesloom.llm.simhash import drop_near_duplicates
 from salesloom.sources.scratch import materialized
 from salesloom.sources.store import TableStore
@@ -51,14 +55,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, *, target: str | None = None, start_at: str | None = None
+) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and reread.
 
     With a ``target`` the results are published there under the stages' names, so that what a stage
-    dropped can be looked up. Otherwise they are scratch tables.
+    dropped can be looked up. Otherwise they are scratch tables. A run that was stopped goes on with
+    the stage ``start_at``, from what the stage before it last published.
     """
-    docs, store = read_table(spark, sf_dir, "documents"), TableStore(spark, target)
-    for name, stage in STAGES:
+    names, store = [name for name, _ in STAGES], TableStore(spark, target)
+    if start_at is not None and (start_at not in names or not target):
+        raise ValueError(f"start_at needs a target, and must be one of {', '.join(names)}")
+    first = names.index(start_at) if start_at else 0
+    docs = store.read(names[first - 1]) if first else read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[first:]:
         kept = stage(spark, docs, sf_dir)
         docs = store.publish(name, kept) if target else materialized(kept)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean a corpus, and write it as a folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of documents, labels and benchmark")
+    parser.add_argument("shards", help="a new folder for the shards")
+    parser.add_argument("--target", help="where to publish the result of each stage")
+    parser.add_argument("--start-at", choices=dict(STAGES), help="the stage to go on with")
+    given = parser.parse_args(arguments)
+    sharded = run(build_session(), given.corpus, target=given.target, start_at=given.start_at)
+    write_shards(sharded, given.shards)
+
+
+if __name__ == "__main__":
+    main()
