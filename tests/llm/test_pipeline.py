@@ -35,10 +35,16 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_removes_what_it_should_and_no_more(spark, folder, tmp_path):
-    corpus_pipeline.run(spark, folder, target=str(tmp_path))
+@pytest.fixture(scope="module")
+def published(spark, folder, tmp_path_factory) -> TableStore:
+    store = TableStore(spark, tmp_path_factory.mktemp("stages"))
+    corpus_pipeline.run(spark, folder, target=store.root)
+    return store
+
+
+def test_each_stage_removes_what_it_should_and_no_more(spark, folder, published):
     results = [spark.read.parquet(f"{folder}/documents.parquet")]
-    results += [TableStore(spark, tmp_path).read(name) for name, _ in corpus_pipeline.STAGES]
+    results += [published.read(name) for name, _ in corpus_pipeline.STAGES]
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
     corpus.assert_columns_survive(results[-1])
     given, content, single, clean, mixed, sharded = (
@@ -52,6 +58,25 @@ def test_each_stage_removes_what_it_should_and_no_more(spark, folder, tmp_path):
     assert set(corpus_pipeline.run(spark, folder).collect()) == set(results[-1].collect())
 
 
+def test_the_command_goes_on_from_a_stage_and_writes_the_same_shards(spark, published, tmp_path):
+    before, shards = published.read("sharding"), str(tmp_path / "shards")
+    # The folder has no corpus, so the rows can only come from the published stage.
+    corpus_pipeline.main([str(tmp_path), shards, "--target", published.root, "--start-at=sharding"])
+    written = spark.read.parquet(shards).select(*(f"`{name}`" for name in before.columns))
+    assert Counter(written.collect()) == Counter(before.collect())
+    rerun = [name for name, _ in corpus_pipeline.STAGES if published.superseded(name)]
+    assert rerun == ["sharding"]
+
+
+def test_a_later_start_needs_the_result_of_the_stage_before(spark, folder, tmp_path):
+    with pytest.raises(ValueError):
+        corpus_pipeline.run(spark, folder, start_at="sharding")
+    with pytest.raises(ValueError):
+        corpus_pipeline.run(spark, folder, target=str(tmp_path), start_at="no such stage")
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, folder, target=str(tmp_path), start_at="sharding")
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, corpus.frame(spark, [], DOCS), folder).count() == 0
