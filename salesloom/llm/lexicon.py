@@ -11,16 +11,14 @@ into one entry, whose log-odds are slightly negative.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.llm.fitting import sigmoid
 from salesloom.llm.words import PUNCTUATION, Words, chunks, lower_cased
 from salesloom.sources.scratch import materialized
 
@@ -54,22 +52,18 @@ class Lexicon(NamedTuple):
 
 @dataclass(frozen=True)
 class TokenCounts:
-    """In how many documents words stand. The last two axes are the fold, and clean or toxic."""
+    """In how many documents words and stems stand, in a column per fold and class.
 
-    words: np.ndarray
-    stem_of: np.ndarray
-    word_counts: np.ndarray
-    stems: np.ndarray
-    stem_counts: np.ndarray
+    The axes of ``totals`` are the fold, and clean or toxic.
+    """
+
+    words: DataFrame
+    stems: DataFrame
     totals: np.ndarray
 
     @classmethod
-    def of(cls, examples: DataFrame, folds: int, min_share: float) -> "TokenCounts":
-        """Count over ``text``, ``label``, ``fold`` and ``weight``.
-
-        Words and stems with less than ``min_share`` of all counts enter the totals only. So at most
-        ``1 / min_share`` of each are fetched, whatever the size of the vocabulary.
-        """
+    def of(cls, examples: DataFrame, folds: int) -> "TokenCounts":
+        """Count every word and stem over ``text``, ``label``, ``fold`` and ``weight``."""
         names = [f"cell_{cell}" for cell in range(2 * folds)]
         in_cells = (F.expr(f"sum(if(cell = {cell}, weight, 0))") for cell in range(2 * folds))
         cell = 2 * F.col("fold") + F.col("label").cast("int")
@@ -82,68 +76,120 @@ class TokenCounts:
         )
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in names]
         totals = np.reshape(by_word.agg(*sums).first(), (folds, 2))
-        by_word = by_word.withColumn("documents", sum(map(F.col, names)))
-        is_common = F.col("documents") >= float(min_share * totals.sum())
-        words = by_word.filter(is_common).toArrow()
-        voice = F.least(STEM_DOCUMENTS_PER_WORD / F.col("documents"), F.lit(1))
-        stems = (
-            by_word.withColumns({name: F.col(name) * voice for name in names})
-            .groupBy("stem")
-            .agg(F.sum("documents").alias("documents"), *sums)
-            .filter(is_common)
-            .toArrow()
-        )
+        voice = F.least(STEM_DOCUMENTS_PER_WORD / sum(map(F.col, names)), F.lit(1))
+        voices = by_word.withColumns({name: F.col(name) * voice for name in names})
+        return cls(by_word, materialized(voices.groupBy("stem").agg(*sums)), totals)
 
-        def counts(table: pa.Table) -> np.ndarray:
-            return np.column_stack([table[name] for name in names]).reshape(-1, folds, 2)
+    def lexicons(
+        self, fold_sets: list[list[int]], prior_mass: float, min_log_odds: float
+    ) -> list[Lexicon]:
+        """For each set of folds, the lexicon that its documents give.
 
-        return cls(
-            words=words["word"].to_numpy(),
-            stem_of=words["stem"].to_numpy(),
-            word_counts=counts(words),
-            stems=stems["stem"].to_numpy(),
-            stem_counts=counts(stems),
-            totals=totals,
+        Spark scores and tests all words and stems. Only what a lexicon lists is fetched.
+        """
+        totals = np.array([self.totals[folds].sum(axis=0) + 1 for folds in fold_sets])
+        base_log_odds = np.log(totals[:, 1] / totals[:, 0])
+        is_high, is_beyond_chance = F.col("score") >= min_log_odds, F.col("is_beyond_chance")
+
+        stems = materialized(
+            _tested(_by_lexicon(self.stems, fold_sets, base_log_odds))
+            .withColumn("score", _log_odds(prior_mass, F.lit(0.0)))
+            .filter(is_high & is_beyond_chance)
+            .select("lexicon", "stem", "score")
         )
-
-    def lexicon(self, folds: list[int], prior_mass: float, min_log_odds: float) -> Lexicon:
-        """The lexicon that the documents of these folds give."""
-        totals = self.totals[folds].sum(axis=0) + 1
-        base_log_odds = np.log(totals[1] / totals[0])
-
-        def log_odds(counts: np.ndarray, leaning: np.ndarray | float) -> np.ndarray:
-            toxic = counts[:, 1] + prior_mass * sigmoid(base_log_odds + leaning)
-            clean = counts[:, 0] + prior_mass * sigmoid(-base_log_odds - leaning)
-            return np.log(toxic / clean) - base_log_odds
-
-        is_beyond_chance = partial(_is_beyond_chance, shares=totals / totals.sum())
-        stem_counts = self.stem_counts[:, folds].sum(axis=1)
-        stem_scores = log_odds(stem_counts, 0.0)
-        telling_stem = (stem_scores >= min_log_odds) & is_beyond_chance(stem_counts)
-        stems, stem_scores = self.stems[telling_stem], stem_scores[telling_stem]
-
-        word_counts = self.word_counts[:, folds].sum(axis=1)
-        leaning = _looked_up(self.stem_of, stems, stem_scores, 0.0)
-        word_scores, leans = log_odds(word_counts, leaning), leaning > 0
-        telling = (word_scores >= min_log_odds) & (leans | is_beyond_chance(word_counts))
-
-        pooled = totals - word_counts[telling].sum(axis=0)
-        other = min(float(np.log(pooled[1] / pooled[0]) - base_log_odds), 0.0)
-        # A harmless word with a telling stem is listed too, as an exception.
-        listed = telling | leans
-        word_scores = np.where(telling, word_scores, other)
-        return Lexicon(self.words[listed], word_scores[listed], stems, stem_scores, other)
-
-
-def _is_beyond_chance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Likelihood-ratio tests, with the step-up rule of Benjamini and Hochberg over all rows."""
-    expected = counts.sum(axis=1, keepdims=True) * shares
-    ratios = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
-    # What stands in only one or two documents cannot pass, and so is no test.
-    tests = 1 + (counts.sum(axis=1) > 2).sum()
-    as_strong_by_chance = tests * np.exp(-(counts * np.log(ratios)).sum(axis=1))
-    allowed = (FALSE_DISCOVERY_RATE * np.arange(1, len(counts) + 1)).clip(min=1)
-    return as_strong_by_chance <= allowed[np.sort(as_strong_by_chance) <= allowed].max(initial=0)
+        leanings = F.broadcast(stems.withColumnRenamed("score", "leaning"))
+        leaning = F.zeroifnull("leaning")
+        words = (
+            _tested(_by_lexicon(self.words, fold_sets, base_log_odds))
+            .join(leanings, ["lexicon", "stem"], "left")
+            .withColumn("score", _log_odds(prior_mass, leaning))
+            .withColumn("telling", is_high & ((leaning > 0) | is_beyond_chance))
+            # A harmless word with a telling stem is listed too, as an exception.
+            .filter(F.col("telling") | (leaning > 0))
+            .select("lexicon", "word", "score", "telling", "clean", "toxic")
+        )
+        listed_words, listed_stems = words.toArrow().sort_by("word"), stems.toArrow()
+
+        def lexicon(number: int) -> Lexicon:
+            own_words = listed_words.filter(pc.field("lexicon") == number)
+            own_stems = listed_stems.filter(pc.field("lexicon") == number)
+            telling = own_words["telling"].to_numpy()
+            counts = np.column_stack([own_words["clean"], own_words["toxic"]])
+            pooled = totals[number] - counts[telling].sum(axis=0)
+            other = min(float(np.log(pooled[1] / pooled[0]) - base_log_odds[number]), 0.0)
+            return Lexicon(
+                words=own_words["word"].to_numpy(),
+                word_scores=np.where(telling, own_words["score"].to_numpy(), other),
+                stems=own_stems["stem"].to_numpy(),
+                stem_scores=own_stems["score"].to_numpy(),
+                other=other,
+            )
+
+        return [lexicon(number) for number in range(len(fold_sets))]
+
+
+def _by_lexicon(counts: DataFrame, fold_sets: list[list[int]], bases: np.ndarray) -> DataFrame:
+    """Each row once per ``lexicon``, with its ``clean`` and ``toxic`` documents in those folds."""
+    variants = [
+        F.struct(
+            F.lit(number).alias("lexicon"),
+            F.lit(float(base)).alias("base_log_odds"),
+            sum(F.col(f"cell_{2 * fold}") for fold in folds).alias("clean"),
+            sum(F.col(f"cell_{2 * fold + 1}") for fold in folds).alias("toxic"),
+        )
+        for number, (folds, base) in enumerate(zip(fold_sets, bases))
+    ]
+    return counts.select("*", F.inline(F.array(*variants)))
+
+
+def _log_odds(prior_mass: float, leaning: Column) -> Column:
+    base = F.col("base_log_odds")
+    toxic = F.col("toxic") + prior_mass * _sigmoid(base + leaning)
+    clean = F.col("clean") + prior_mass * _sigmoid(-base - leaning)
+    # Without any prior, a word that is in no clean document has infinite odds.
+    log_odds = F.when(toxic == 0, -np.inf).when(clean == 0, np.inf).otherwise(F.log(toxic / clean))
+    return log_odds - base
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _tested(counts: DataFrame) -> DataFrame:
+    """Add ``is_beyond_chance`` to the rows of ``_by_lexicon``.
+
+    Likelihood-ratio tests, with the step-up rule of Benjamini and Hochberg over all rows of a
+    lexicon. A row passes from some rank on, so the rule needs only the number of rows for each
+    such rank, and the vocabulary is never sorted.
+    """
+
+    def evidence(count: Column, log_odds: Column) -> Column:
+        expected = documents * _sigmoid(log_odds)
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
+
+    documents, base = F.col("clean") + F.col("toxic"), F.col("base_log_odds")
+    # What stands in only one or two documents can hardly pass, and so is not counted as a test.
+    tests = materialized(
+        counts.groupBy("lexicon").agg((1 + F.count_if(documents > 2)).alias("tests"))
+    )
+    log_ratio = evidence(F.col("clean"), -base) + evidence(F.col("toxic"), base)
+    as_strong_by_chance = F.col("tests") * F.exp(-log_ratio)
+    needed_rank = F.when(as_strong_by_chance <= 1, 1).otherwise(
+        F.ceil(as_strong_by_chance / FALSE_DISCOVERY_RATE)
+    )
+    ranked = counts.join(F.broadcast(tests), "lexicon").withColumn("needed_rank", needed_rank)
+    strongest_first = Window.partitionBy("lexicon").orderBy("needed_rank")
+    last_passed = materialized(
+        ranked.groupBy("lexicon", "needed_rank")
+        .count()
+        .withColumn("rank", F.sum("count").over(strongest_first))
+        .filter("rank >= needed_rank")
+        .groupBy("lexicon")
+        .agg(F.max("rank").alias("last_passed"))
+    )
+    return ranked.join(F.broadcast(last_passed), "lexicon", "left").withColumn(
+        "is_beyond_chance", F.col("needed_rank") <= F.zeroifnull("last_passed")
+    )
 
 
 def _looked_up(hashes: np.ndarray, keys: np.ndarray, values: np.ndarray, default) -> np.ndarray:

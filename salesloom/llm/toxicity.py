@@ -48,17 +48,16 @@ def fit_toxicity(
     max_documents: int = 100_000,
     prior_mass: float = 2.0,
     min_log_odds: float = 2.5,
-    min_word_share: float = 2e-6,
     max_expected: float = 0.05,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_documents`` labelled documents, and from nothing else.
 
-    ``prior_mass``, ``min_log_odds`` and ``min_word_share`` shape the ``lexicon``. Near copies share
-    the weight of one document. The law of chance segments and the probabilities are fitted across
-    four folds, each scored with the words of the other three. Null labels are ignored. Without
-    examples of both classes no word is telling, and all texts get the same score.
+    ``prior_mass`` and ``min_log_odds`` shape the ``lexicon``; every word is tested. Near copies
+    share the weight of one document. The law of chance segments and the probabilities are fitted
+    across four folds, each scored with the words of the other three. Null labels are ignored.
+    Without examples of both classes no word is telling, and all texts get the same score.
     """
     if not 0 < max_expected < 1:
         raise ValueError("max_expected must lie between 0 and 1")
@@ -68,13 +67,12 @@ def fit_toxicity(
     weights = sample.groupBy("family", "label").agg((1 / F.count("*")).alias("weight"))
     sample = sample.withColumn("fold", F.pmod("family", F.lit(_FOLDS)))
     weighted = sample.join(F.broadcast(weights.filter("weight < 1")), ["family", "label"], "left")
-    counts = TokenCounts.of(weighted.fillna({"weight": 1.0}), _FOLDS, min_word_share)
+    counts = TokenCounts.of(weighted.fillna({"weight": 1.0}), _FOLDS)
 
-    def lexicon_without(left_out: int | None) -> Lexicon:
-        folds = [fold for fold in range(_FOLDS) if fold != left_out]
-        return counts.lexicon(folds, prior_mass, min_log_odds)
-
-    by_fold = [tuple(lexicon_without(fold)) for fold in range(_FOLDS)]
+    folds = list(range(_FOLDS))
+    all_but_one = [[fold for fold in folds if fold != left_out] for left_out in folds]
+    lexicon, *of_others = counts.lexicons([folds, *all_but_one], prior_mass, min_log_odds)
+    by_fold = [tuple(one) for one in of_others]
     find = partial(_peaks_by_fold, lexicons=docs.sparkSession.sparkContext.broadcast(by_fold))
     found = text_udf(find, "n_words bigint, peaks array<double>")("text", F.col("fold"))
     held_out = materialized(sample.select("label", found.alias("found")).select("label", "found.*"))
@@ -84,7 +82,7 @@ def fit_toxicity(
     )
     chance = ChanceModel.fit(*in_clean_text.first(), floor=min_log_odds)
     calibration = _calibration(held_out, chance, max_expected)
-    return ToxicityModel(lexicon_without(None), chance, max_expected, calibration)
+    return ToxicityModel(lexicon, chance, max_expected, calibration)
 
 
 def score_toxicity(

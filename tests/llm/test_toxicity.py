@@ -68,6 +68,23 @@ def test_every_passage_is_located_in_a_long_text(spark, model):
     assert rude.score > 0.9 and all(row.score < 0.05 and not row.passages for row in clean)
 
 
+def test_a_rare_insult_is_learnt_among_millions_of_words(spark):
+    chance = random.Random(3)
+    vocabulary = [f"{number:x}" for number in range(6000)]
+    texts = [" ".join(chance.sample(vocabulary, 5000)) for _ in range(1000)]
+    # The made-up insult stands in seven toxic texts, and a harmless word shares its stem.
+    for number in range(0, 7 * 20, 20):
+        texts[number] += " wibbleton"
+    texts[1] += " wibble"
+    texts[2] += " wibble"
+    labels = [(number, int(number % 20 == 0)) for number in range(len(texts))]
+    model = fit_toxicity(corpus.frame(spark, enumerate(texts)), corpus.frame(spark, labels, LABELS))
+
+    docs = corpus.frame(spark, enumerate(["you wibbleton", "you wibbletons", "you wibble"]))
+    rows = sorted(score_toxicity(docs, model).collect())
+    assert [[passage[:2] for passage in row.passages] for row in rows] == [[(4, 13)], [(4, 14)], []]
+
+
 def test_odd_rows_and_an_empty_table(spark, model):
     docs = corpus.with_clashing_columns(corpus.frame(spark, corpus.odd_documents()))
     scored = score_toxicity(docs, model)
