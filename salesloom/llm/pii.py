@@ -13,13 +13,12 @@ graph holds hashes of the values, and never the values themselves.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +31,7 @@ from salesloom.llm.identifiers import (
     rule_spans,
     shape,
 )
-from salesloom.llm.word_counts import cells, count_words, plain_words
-from salesloom.llm.words import text_udf
+from salesloom.llm.words import PUNCTUATION, Words, chunks, lower_cased, text_udf
 from salesloom.operators.joins import join_summary
 from salesloom.sources.scratch import materialized
 
@@ -44,10 +42,12 @@ MIN_CUE_SHARE, MIN_CUE_LIFT = 0.01, 3.0
 UNKNOWN_WEIGHT = 0.25
 
 _CONTEXT_CHARACTERS = 48
+_COUNTING_BYTES = 4 << 20
+_COPY_MARKS = 1 << 27
 _WORD = re.compile(r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)")
 _MENTIONS = """mentions array<struct<
     start: bigint, end: bigint, value: bigint, kind: string, origin: string,
-    contexts: array<struct<pattern: string, cue_uses: bigint>>>>"""
+    contexts: array<struct<pattern: string, cue: binary>>>>"""
 
 
 @dataclass(frozen=True)
@@ -89,13 +89,11 @@ def find_personal_data(
     of the rules always stay. The rounds end once one finds nothing new.
 
     Null and empty texts have no spans, and long ones are searched whole. Each row gets its own
-    result, also if its id is null or repeated. Copies add no support to a pattern, as a value
-    counts once. Between kinds that tie, the later in the alphabet wins. An empty table gives no
-    rows, and other columns are not read.
+    result, also if its id is null or repeated. Copies speak neither for a pattern nor against it,
+    as a text and a value count once. Between kinds that tie, the later in the alphabet wins. An
+    empty table gives no rows, and other columns are not read.
     """
-    word_counts = count_words(docs, text_column)
-    uses = docs.sparkSession.sparkContext.broadcast(word_counts)
-    scan = text_udf(partial(_scan, uses=uses), _MENTIONS)
+    scan = text_udf(_scan, _MENTIONS)
     scanned = materialized(
         docs.select(
             F.col(id_column).alias("doc_id"),
@@ -103,7 +101,7 @@ def find_personal_data(
             scan(text_column)["mentions"].alias("mentions"),
         )
     )
-    mentions = scanned.select("text_hash", F.inline("mentions"))
+    mentions = materialized(scanned.select("text_hash", F.inline("mentions")).distinct())
     known = mentions.select("value", "kind")
     if seeds is not None:
         given = seeds.dropna(subset="value").select(F.col("value").cast("string"), "kind")
@@ -111,7 +109,8 @@ def find_personal_data(
     known = known.dropna().groupBy("value").agg(F.max("kind").alias("kind"))
     known = materialized(known.withColumns({"confidence": F.lit(1.0), "origin": F.lit("seed")}))
 
-    graph = materialized(_graph(mentions, int(word_counts.sum())))
+    word_uses = _word_uses(_distinct_texts(docs, text_column, scanned))
+    graph = materialized(_graph(mentions, word_uses))
     patterns = _confident_patterns(graph, known, min_confidence)
     for _ in range(max_rounds):
         found = materialized(_introduced(graph.join(known, "value", "left_anti"), patterns))
@@ -126,14 +125,62 @@ def _text_hash(text_column: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text_column).cast("string"), F.lit(""))))
 
 
-def _graph(mentions: DataFrame, corpus_words: int) -> DataFrame:
+def _distinct_texts(docs: DataFrame, text_column: str, scanned: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only those that may have a copy are shuffled.
+
+    Every repeated text marks a bit in a table of fixed size. A single text that happens to share
+    such a bit is shuffled needlessly, and comes out once like any other.
+    """
+
+    def place(text_hash: Column) -> Column:
+        return F.pmod(F.hash(text_hash), F.lit(_COPY_MARKS)).alias("place")
+
+    repeated = scanned.groupBy("text_hash").count().filter("count > 1")
+    blocks = (
+        repeated.select(place(F.col("text_hash")))
+        .groupBy(F.expr("place div 64").alias("block"))
+        .agg(F.expr("bit_or(shiftleft(1L, place % 64))").alias("bits"))
+        .toArrow()
+    )
+    table = np.zeros(_COPY_MARKS // 64, np.int64)
+    table[blocks["block"].to_numpy()] = blocks["bits"].to_numpy()
+    marks = docs.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def is_marked(places: pa.Array) -> pa.Array:
+        block, bit = np.divmod(places.to_numpy(), 64)
+        return pa.array(((marks.value[block] >> bit) & 1) == 1)
+
+    texts = docs.select(F.col(text_column).cast("string").alias("text"))
+    may_repeat = is_marked(place(_text_hash("text")))
+    return texts.filter(~may_repeat).union(texts.filter(may_repeat).distinct())
+
+
+def _word_uses(texts: DataFrame) -> DataFrame:
+    """Every ``word`` in lower case, and the exact number of its ``uses``."""
+    by_chunk = texts.mapInArrow(_count_words, "word binary, uses bigint")
+    return materialized(by_chunk.groupBy("word").agg(F.sum("uses").alias("uses")))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, texts in chunks(batch["text"], _COUNTING_BYTES):
+            words, uses = Words(lower_cased(texts), PUNCTUATION).spellings.value_counts().flatten()
+            yield pa.record_batch({"word": words.cast(pa.binary()), "uses": uses})
+
+
+def _graph(mentions: DataFrame, word_uses: DataFrame) -> DataFrame:
     """The distinct pairs of a ``pattern`` whose word is a cue and a ``value`` that it has."""
-    usual_share = mentions.count() / max(corpus_words, 1)
+    corpus_words = word_uses.agg(F.sum("uses")).first()[0]
+    usual_share = mentions.count() / (corpus_words or 1)
     least_share = max(MIN_CUE_SHARE, MIN_CUE_LIFT * usual_share)
     uses = mentions.select("value", F.inline("contexts"))
     cues = (
-        uses.groupBy("pattern")
-        .agg(F.try_divide(F.count("*"), F.max("cue_uses")).alias("share"))
+        uses.groupBy("pattern", F.col("cue").alias("word"))
+        .count()
+        .join(word_uses, "word")
+        .groupBy("pattern")
+        .agg((F.sum("count") / F.sum("uses")).alias("share"))
         .filter(F.col("share") >= least_share)
     )
     return join_summary(uses, cues, "pattern").select("pattern", "value").distinct()
@@ -190,15 +237,15 @@ def _with_spans(scanned: DataFrame, mentions: DataFrame, known: DataFrame) -> Da
     )
 
 
-def _scan(texts: list[bytes], uses: Broadcast) -> dict:
+def _scan(texts: list[bytes]) -> dict:
     mentions = [
         _mentions(text.decode(errors="replace")) if may_hold_identifiers(text) else []
         for text in texts
     ]
     contexts = [context for some in mentions for mention in some for context in mention["contexts"]]
-    cues = plain_words([context.pop("cue").encode() for context in contexts])
-    for context, count in zip(contexts, uses.value[cells(cues.hashes())], strict=True):
-        context["cue_uses"] = count
+    cues = lower_cased([context["cue"].encode() for context in contexts])
+    for context, cue in zip(contexts, cues, strict=True):
+        context["cue"] = cue
     return {"mentions": mentions}
 
 
