@@ -78,7 +78,6 @@ def find_personal_data(
     seeds: DataFrame | None = None,
     *,
     min_confidence: float = 0.75,
-    max_rounds: int = 5,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Findings:
@@ -112,7 +111,8 @@ def find_personal_data(
     word_uses = _word_uses(_distinct_texts(docs, text_column, scanned))
     graph = materialized(_graph(mentions, word_uses))
     patterns = _confident_patterns(graph, known, min_confidence)
-    for _ in range(max_rounds):
+    # Every pass but the last makes more of the graph's values known, so this ends.
+    while True:
         found = materialized(_introduced(graph.join(known, "value", "left_anti"), patterns))
         if found.isEmpty():
             break
