@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.money import GROSS_TOTAL, cost_amount, gross_sum
 from salesloom.functions.ratios import percent, ratio
 from salesloom.layers.detail import base_returns, base_sales
+from salesloom.operators.joins import join_summary
 from salesloom.plans.dimensions import with_customer, with_order, with_product
 from salesloom.sources.star import Star, reusable
 
@@ -90,16 +91,19 @@ def product_totals(star: Star) -> DataFrame:
 
 
 def _ordered_products(star: Star) -> DataFrame:
-    """The totals of the sales lines, and of their returns, per order and product.
+    """Parts of each product's sales, with the units beside the returns of their order and product.
 
+    From the detail tier, only quantities are shuffled to meet returns; revenue has its own rows.
     From the star this takes one scan of the lines and two shuffles: the sums reuse the partitions
     of the join with the orders.
     """
     pairing = ["order_id", "product_id"]
     detail = star.stored.get(base_sales.__name__)
     if detail is not None:
-        sales = detail.groupBy(*pairing).agg(*_line_totals())
-        return sales.join(_returns_per(star, *pairing), pairing, "left")
+        sold = detail.selectExpr(*pairing, "quantity as units", "1 as line_count")
+        paired = join_summary(sold, _returns_per(star, *pairing), pairing, "left")
+        revenue = detail.select("product_id", F.col("net_price").alias("revenue"))
+        return paired.unionByName(revenue, allowMissingColumns=True)
     per_line = star.returns.groupBy("line_item_id").agg(
         F.count("*").alias("returns"), F.sum("quantity").alias("returned")
     )

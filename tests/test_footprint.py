@@ -1,11 +1,48 @@
 """What the jobs write, shuffle and hold in one task."""
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
-from salesloom import TableStore
+from salesloom import Star, TableStore
+from salesloom.catalog import QUERIES
+from salesloom.layers.totals import product_totals
+from salesloom.sources.scratch import materialized
+from tests.support.compare import assert_same_rows
+from tests.support.settings import changed_settings
+
+
+@pytest.fixture
+def star(spark, awkward) -> Iterator[Star]:
+    """Tables that are planned as if none were small enough to broadcast."""
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield Star(spark, awkward)
+
+
+def stages(rows: DataFrame) -> list[tuple[list[str], str]]:
+    """Per stage of the plan: its operators, and the schema of the rows that it shuffles."""
+    found = [([], "")]
+
+    def walk(node, operators: list[str]) -> None:
+        if node.nodeName() == "Exchange":
+            found.append((operators := [], node.schema().catalogString()))
+        operators.append(node.nodeName().strip())
+        for number in range(node.children().size()):
+            walk(node.children().apply(number), operators)
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    walk(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, found[0][0])
+    return found
+
+
+def shuffled_with(rows: DataFrame, column: str) -> str:
+    """The schemas of all shuffles that carry ``column``."""
+    schemas = [schema for _, schema in stages(rows) if f"{column}:" in schema]
+    assert schemas
+    return " ".join(schemas)
 
 
 @pytest.mark.parametrize(("chosen", "expected"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
@@ -17,3 +54,10 @@ def test_tables_are_compressed_with_zstandard_by_default(spark, tmp_path, chosen
     assert store.publish("ids", session.range(100, numPartitions=1)).count() == 100
     (file,) = Path(store.location("ids")).glob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == expected
+
+
+def test_published_amounts_are_not_shuffled_to_meet_returns(spark, star):
+    published = star.with_stored({"base_sales": materialized(QUERIES["base_sales"](spark, star))})
+    totals = product_totals(published)
+    assert "decimal" not in shuffled_with(totals, "order_id")
+    assert_same_rows(totals.collect(), product_totals(star).collect())
