@@ -1,5 +1,6 @@
 """What the jobs write, shuffle and hold in one task."""
 
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -61,3 +62,8 @@ def test_published_amounts_are_not_shuffled_to_meet_returns(spark, star):
     totals = product_totals(published)
     assert "decimal" not in shuffled_with(totals, "order_id")
     assert_same_rows(totals.collect(), product_totals(star).collect())
+
+
+def test_the_extract_shuffles_lines_without_amounts_or_the_texts_of_their_order(spark, star):
+    carried = shuffled_with(QUERIES["order_summary_full"](spark, star), "quantity")
+    assert not re.search("customer_name|sales_rep_name|total_price|net_price", carried)
