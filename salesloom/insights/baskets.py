@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.ratios import ratio
+from salesloom.operators.partitions import distinct_counts, tasks_for
 from salesloom.operators.top import top_per_group
 from salesloom.sources.scratch import materialized
 from salesloom.sources.star import Source, open_star
@@ -22,8 +23,8 @@ def products_bought_together(
         raise ValueError(f"min_orders must be at least 1, not {min_orders}")
     star = open_star(spark, source)
     items = materialized(
-        star.lines.select("order_id", "product_id")
-        .distinct()
+        distinct_counts(star.lines.select("order_id", "product_id"))
+        .drop("count")
         .join(star.orders.select("order_id"), "order_id")
         .join(star.products.select("product_id"), "product_id")
     )
@@ -52,8 +53,8 @@ def _frequent_pairs(items: DataFrame, sizes: DataFrame, min_orders: int) -> Data
     Each product's few largest orders are set aside. They hold at most as many of a pair's orders,
     so a frequent pair still shows among the others. Only such pairs look into what was set aside.
     """
-    spared = min_orders // 2
-    sized = items.join(sizes, "order_id")
+    spark, spared = items.sparkSession, min_orders // 2
+    sized = items.repartition(tasks_for(spark, items.count()), "order_id").join(sizes, "order_id")
     ranked = top_per_group(sized, "product_id", [F.desc("size"), "order_id"], spared, "rank")
     aside = materialized(ranked.select("order_id", "product_id"))
 
@@ -61,9 +62,12 @@ def _frequent_pairs(items: DataFrame, sizes: DataFrame, min_orders: int) -> Data
         return rows.withColumnRenamed("product_id", side)
 
     rest = materialized(items.join(aside, aside.columns, "left_anti"))
+    # A task holds its items and the pairs that they make, which may be far more.
+    held = rest.groupBy("order_id").count().selectExpr("sum(count * (count + 1) div 2)").first()[0]
+    baskets = rest.repartition(tasks_for(spark, held or 0), "order_id").hint("merge")
     candidates = materialized(
-        as_side(rest, "product_a")
-        .join(as_side(rest, "product_b"), "order_id")
+        as_side(baskets, "product_a")
+        .join(as_side(baskets, "product_b"), "order_id")
         .filter("product_a < product_b")
         .groupBy(*_PAIR)
         .count()

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 
 from salesloom import Star, TableStore
 from salesloom.catalog import QUERIES
+from salesloom.insights import baskets
 from salesloom.layers.totals import product_totals
+from salesloom.operators import partitions
+from salesloom.sources.schema import LINES, ORDERS, PRODUCTS
 from salesloom.sources.scratch import materialized
 from tests.support.compare import assert_same_rows
 from tests.support.settings import changed_settings
+from tests.support.tables import write_star
 
 
 @pytest.fixture
@@ -67,3 +71,38 @@ def test_published_amounts_are_not_shuffled_to_meet_returns(spark, star):
 def test_the_extract_shuffles_lines_without_amounts_or_the_texts_of_their_order(spark, star):
     carried = shuffled_with(QUERIES["order_summary_full"](spark, star), "quantity")
     assert not re.search("customer_name|sales_rep_name|total_price|net_price", carried)
+
+
+def record_materialized(monkeypatch, module) -> list[DataFrame]:
+    """A list that receives what ``module`` stores as intermediate results from now on."""
+    recorded = []
+
+    def record(rows: DataFrame) -> DataFrame:
+        recorded.append(rows)
+        return materialized(rows)
+
+    monkeypatch.setattr(module, "materialized", record)
+    return recorded
+
+
+def test_distinct_rows_are_counted_in_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 10)
+    rows = spark.range(300, numPartitions=4).selectExpr("if(id % 3 = 0, null, id) as key")
+    counts = partitions.distinct_counts(rows)
+    assert dict(counts.collect()) == {None: 100} | {key: 1 for key in range(300) if key % 3}
+    assert counts.rdd.getNumPartitions() == 30
+
+
+def test_baskets_are_paired_in_more_tasks_as_their_pairs_grow(spark, tmp_path, monkeypatch):
+    tables = {
+        ORDERS: [{"order_id": n} for n in range(6)],
+        PRODUCTS: [{"product_id": n} for n in range(10)],
+        LINES: [{"line_item_id": n, "order_id": n // 10, "product_id": n % 10} for n in range(60)],
+    }
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 11)
+    steps = record_materialized(monkeypatch, baskets)
+    pairs = baskets.products_bought_together(spark, write_star(tmp_path, tables))
+    assert [pair.pair_orders for pair in pairs.collect()] == [6] * 45
+    # One order is set aside. Each of the other five has 10 items and 45 pairs.
+    plan = steps[-1]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(order_id#\d+L, 25\)", plan)
