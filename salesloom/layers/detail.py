@@ -11,7 +11,12 @@ from salesloom.sources.star import Source, open_star
 def base_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Every sales line with its order, customer, region, rep, product, category and amounts."""
     star = open_star(spark, source)
-    return with_product(with_order(star.lines, star), star).select(
+
+    def with_dimensions(lines: DataFrame) -> DataFrame:
+        # The order comes last, so its texts are shuffled once per order and not once per line.
+        return with_order(with_product(lines.hint("merge"), star), star)
+
+    return star.lines_through(with_dimensions).select(
         "order_id",
         "order_date",
         "customer_id",

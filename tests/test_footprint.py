@@ -106,3 +106,8 @@ def test_baskets_are_paired_in_more_tasks_as_their_pairs_grow(spark, tmp_path, m
     # One order is set aside. Each of the other five has 10 items and 45 pairs.
     plan = steps[-1]._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(order_id#\d+L, 25\)", plan)
+
+
+def test_the_detail_tier_shuffles_lines_without_amounts_or_the_texts_of_their_order(spark, star):
+    carried = shuffled_with(QUERIES["base_sales"](spark, star), "quantity")
+    assert not re.search("customer_name|sales_rep_name|total_price|net_price", carried)
