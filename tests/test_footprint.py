@@ -111,3 +111,12 @@ def test_baskets_are_paired_in_more_tasks_as_their_pairs_grow(spark, tmp_path, m
 def test_the_detail_tier_shuffles_lines_without_amounts_or_the_texts_of_their_order(spark, star):
     carried = shuffled_with(QUERIES["base_sales"](spark, star), "quantity")
     assert not re.search("customer_name|sales_rep_name|total_price|net_price", carried)
+
+
+def test_line_margins_are_sorted_once_in_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    lines = [{"line_item_id": n * 7 % 200} for n in range(200)]
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 4)
+    margins = QUERIES["cost_vs_price"](spark, write_star(tmp_path, {LINES: lines, PRODUCTS: [{}]}))
+    assert sum(operators.count("Sort") for operators, _ in stages(margins)) == 1
+    assert [row.line_item_id for row in margins.collect()] == list(range(200))
+    assert margins.rdd.getNumPartitions() >= 50
