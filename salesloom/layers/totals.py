@@ -94,8 +94,8 @@ def _ordered_products(star: Star) -> DataFrame:
     """Parts of each product's sales, with the units beside the returns of their order and product.
 
     From the detail tier, only quantities are shuffled to meet returns; revenue has its own rows.
-    From the star this takes one scan of the lines and two shuffles: the sums reuse the partitions
-    of the join with the orders.
+    From the star, the lines are scanned once. They have nearly as many sums as rows, so the orders
+    are joined without a sort, and no task holds both the partial and the final sums.
     """
     pairing = ["order_id", "product_id"]
     detail = star.stored.get(base_sales.__name__)
@@ -107,8 +107,9 @@ def _ordered_products(star: Star) -> DataFrame:
     per_line = star.returns.groupBy("line_item_id").agg(
         F.count("*").alias("returns"), F.sum("quantity").alias("returned")
     )
+    # The inverted id tells orders apart just as well, and gives the final sums their own shuffle.
     return (
-        with_order(star.lines.join(per_line, "line_item_id", "left"), star)
-        .groupBy(*pairing)
+        with_order(star.lines.join(per_line, "line_item_id", "left"), star, "shuffle_hash")
+        .groupBy(F.bitwise_not("order_id"), "product_id")
         .agg(*_line_totals(), *(F.sum(name).alias(name) for name in ("returns", "returned")))
     )

@@ -33,11 +33,12 @@ def with_product(rows: DataFrame, star: Star) -> DataFrame:
     return rows.join(products, "product_id").join(star.categories, "category_id")
 
 
-def with_order(rows: DataFrame, star: Star) -> DataFrame:
+def with_order(rows: DataFrame, star: Star, strategy: str = "merge") -> DataFrame:
     """Add the order with its customer, the customer's region and its rep.
 
     The orders meet their dimensions first, so that the far more numerous rows are shuffled only
-    once. Both sides grow with sales, so neither is ever broadcast.
+    once. Both sides grow with sales, so neither is ever broadcast. A caller that needs little more
+    than the orders' keys can save sorting the rows with the ``strategy`` ``shuffle_hash``.
     """
     orders = with_rep_name(with_customer(star.orders, star), star)
-    return rows.join(orders.hint("merge"), "order_id")
+    return rows.join(orders.hint(strategy), "order_id")

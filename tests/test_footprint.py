@@ -120,3 +120,10 @@ def test_line_margins_are_sorted_once_in_more_tasks_as_they_grow(spark, tmp_path
     assert sum(operators.count("Sort") for operators, _ in stages(margins)) == 1
     assert [row.line_item_id for row in margins.collect()] == list(range(200))
     assert margins.rdd.getNumPartitions() >= 50
+
+
+def test_the_task_that_joins_lines_to_orders_holds_them_only_once(spark, star):
+    plan = stages(QUERIES["summary_product_returns"](spark, star))
+    assert max(operators.count("HashAggregate") for operators, _ in plan) == 2
+    (joining,) = (operators for operators, _ in plan if "ShuffledHashJoin" in operators)
+    assert joining.count("HashAggregate") == 1 and "Sort" not in joining
