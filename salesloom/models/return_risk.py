@@ -32,44 +32,44 @@ def return_risk_model(
     star = open_star(spark, source)
     cutoff = star.cutoff(as_of, 12)
     is_past = F.col("order_date") < cutoff
-    came_back = F.when(is_past, F.coalesce(F.col("first_return") < cutoff, F.lit(False)))
-    lines = materialized(_lines_with_outcome(star)).withColumn("came_back", came_back)
+    came_back = F.when(is_past, F.col("was_returned"))
+    lines = materialized(_lines_with_outcome(star, cutoff, is_past))
 
-    delays = lines.filter("came_back").withColumn("days", F.datediff("first_return", "order_date"))
+    delays = lines.filter(came_back).withColumn("days", F.datediff("first_return", "order_date"))
     half_life = max([1, *delays.approxQuantile("days", [0.5], relativeError=1e-4)])
     settled = 1 - F.pow(0.5, F.datediff(cutoff, "order_date") / half_life)
-    lines = lines.withColumns(
-        {
-            "weight": F.when(F.col("came_back"), 1.0).when(is_past, settled),
-            "fold": F.when(is_past, F.pmod(F.xxhash64("order_id"), F.lit(FOLDS))).otherwise(FOLDS),
-        }
-    )
+    weight = F.when(came_back, 1.0).when(is_past, settled)
+    lines = lines.withColumns({"came_back": came_back, "weight": weight})
     overall = lines.agg(_rate(*_record(), USUAL_RETURN_RATE)).first()[0]
-    described = materialized(_with_track_records(lines, overall).drop(*TRACKED))
+    # Label and weight follow from other columns, so they are neither shuffled nor stored.
+    described = _with_track_records(lines, overall).drop("first_return", "came_back", "weight")
+    described = materialized(described)
     probability = learn_probability(
-        described, _features(), F.col("came_back"), prior=F.lit(overall), weight=F.col("weight")
+        described, _features(), came_back, prior=F.lit(overall), weight=weight
     )
     return described.filter(~is_past).select(
-        "line_item_id",
-        F.col("first_return").isNotNull().alias("was_returned"),
-        probability.alias("return_probability"),
+        "line_item_id", "was_returned", probability.alias("return_probability")
     )
 
 
-def _lines_with_outcome(star: Star) -> DataFrame:
+def _lines_with_outcome(star: Star, cutoff: Column, is_past: Column) -> DataFrame:
+    """What the model needs of each line. Only a line that will be scored keeps its id."""
+    # For a training line, only a return before the cutoff counts.
+    is_known = ~is_past | (F.col("first_return") < cutoff)
+    fold = F.when(is_past, F.pmod(F.xxhash64("order_id"), F.lit(FOLDS))).otherwise(FOLDS)
     returns = star.returns.groupBy("line_item_id").agg(F.min("return_date").alias("first_return"))
     return (
         star.lines.join(returns, "line_item_id", "left")
-        .join(star.orders, "order_id")
+        .join(star.orders.hint("merge"), "order_id")
         .join(star.products, "product_id", "left")
         .select(
-            "line_item_id",
-            "order_id",
+            F.when(~is_past, F.col("line_item_id")).alias("line_item_id"),
             "order_date",
             "first_return",
-            "discount",
             *TRACKED,
-            F.datediff("shipping_date", "order_date").alias("shipping_days"),
+            fold.alias("fold"),
+            (F.col("first_return").isNotNull() & is_known).alias("was_returned"),
+            *(flag.alias(name) for name, flag in _flags().items()),
         )
     )
 
@@ -83,21 +83,33 @@ def _rate(returned: Column, lines: Column, prior_rate: float) -> Column:
 
 
 def _with_track_records(lines: DataFrame, overall: float) -> DataFrame:
-    """Add ``<key>_risk``: the logarithm of the key's rate in the other folds over ``overall``."""
+    """Put ``<key>_risk`` in the place of each tracked key, and drop the fold."""
+    category, *growing = TRACKED
     described = lines
-    for key in TRACKED:
-        all_folds = Window.partitionBy(key)
-        elsewhere = (F.sum(name).over(all_folds) - F.col(name) for name in ("returned", "lines"))
-        risk = F.log(_rate(*elsewhere, overall) / overall).alias(f"{key}_risk")
-        records = lines.groupBy(key, "fold").agg(*_record()).select(key, "fold", risk)
-        described = described.join(records, [key, "fold"], "left")
-    return described
+    for key in growing:
+        records = _track_records(lines, key, overall).hint("merge")
+        described = described.join(records, [key, "fold"], "left").drop(key)
+    # Categories are few. With their records stored, Spark sees that before it shuffles the lines.
+    records = materialized(_track_records(lines, category, overall))
+    return described.join(records, [category, "fold"], "left").drop(category, "fold")
 
 
-def _features() -> dict[str, Column]:
+def _track_records(lines: DataFrame, key: str, overall: float) -> DataFrame:
+    """Per key and fold: the logarithm of the key's rate in the other folds over ``overall``."""
+    all_folds = Window.partitionBy(key)
+    elsewhere = (F.sum(name).over(all_folds) - F.col(name) for name in ("returned", "lines"))
+    risk = F.log(_rate(*elsewhere, overall) / overall).alias(f"{key}_risk")
+    return lines.groupBy(key, "fold").agg(*_record()).select(key, "fold", risk)
+
+
+def _flags() -> dict[str, Column]:
+    shipping_days = F.datediff("shipping_date", "order_date")
     return {
-        "not_shipped": F.col("shipping_days").isNull(),
-        "shipped_slowly": F.col("shipping_days") > SLOW_SHIPPING_DAYS,
+        "not_shipped": shipping_days.isNull(),
+        "shipped_slowly": shipping_days > SLOW_SHIPPING_DAYS,
         "highly_discounted": F.col("discount") >= HIGH_DISCOUNT,
-        **{f"{key}_risk": F.col(f"{key}_risk") for key in TRACKED},
     }
+
+
+def _features() -> dict[str, Column]:
+    return {name: F.col(name) for name in (*_flags(), *(f"{key}_risk" for key in TRACKED))}

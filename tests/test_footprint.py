@@ -12,6 +12,7 @@ from salesloom import Star, TableStore
 from salesloom.catalog import QUERIES
 from salesloom.insights import baskets
 from salesloom.layers.totals import product_totals
+from salesloom.models import return_risk
 from salesloom.operators import partitions
 from salesloom.sources.schema import LINES, ORDERS, PRODUCTS
 from salesloom.sources.scratch import materialized
@@ -127,3 +128,11 @@ def test_the_task_that_joins_lines_to_orders_holds_them_only_once(spark, star):
     assert max(operators.count("HashAggregate") for operators, _ in plan) == 2
     (joining,) = (operators for operators, _ in plan if "ShuffledHashJoin" in operators)
     assert joining.count("HashAggregate") == 1 and "Sort" not in joining
+
+
+def test_lines_meet_their_track_records_in_two_narrow_shuffles(spark, awkward, monkeypatch):
+    steps = record_materialized(monkeypatch, return_risk)
+    return_risk.return_risk_model(spark, awkward)
+    assert not {"order_id", "came_back", "weight", "fold"} & set(steps[-1].columns)
+    carried = shuffled_with(steps[-1], "order_date")
+    assert carried.count("struct<") == 2 and not re.search("order_id|came_back|weight", carried)
