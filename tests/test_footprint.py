@@ -136,3 +136,8 @@ def test_lines_meet_their_track_records_in_two_narrow_shuffles(spark, awkward, m
     assert not {"order_id", "came_back", "weight", "fold"} & set(steps[-1].columns)
     carried = shuffled_with(steps[-1], "order_date")
     assert carried.count("struct<") == 2 and not re.search("order_id|came_back|weight", carried)
+
+
+def test_merged_lines_meet_their_actions_without_amounts_or_texts(spark, star):
+    carried = shuffled_with(QUERIES["staged_lines_merge"](spark, star), "line_item_id")
+    assert not re.search("net_price|string", carried)
