@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesloom.operators.partitions import distinct_counts
 from salesloom.operators.stack import numbered, stack, tally
 from salesloom.sources.schema import CALENDAR_TABLE, STAR_TABLES, Field, Table
 from salesloom.sources.star import Source, Star, open_star
@@ -18,13 +19,13 @@ def dq_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     star = open_star(spark, source)
     primary = [(table, (table.key,)) for table in STAR_TABLES.values()]
     business = [(table, table.business_key) for table in STAR_TABLES.values() if table.business_key]
-    # Each kind of key is brought to one type, so that all keys of the kind share a shuffle.
+    # Each kind of key is brought to one type, so that all keys of the kind are counted together.
     ids = numbered(star.table(table).select(*key).toDF("value") for table, key in primary)
     codes = numbered(
         (star.table(table).select(F.array(*key).alias("value")) for table, key in business),
         start=len(primary),
     )
-    uses = stack(keys.groupBy("part", "value").count().drop("value") for keys in (ids, codes))
+    uses = stack(distinct_counts(keys).drop("value") for keys in (ids, codes))
     labels = [
         {"table_name": table.name, "key_columns": ",".join(key)}
         for table, key in primary + business

@@ -141,3 +141,9 @@ def test_lines_meet_their_track_records_in_two_narrow_shuffles(spark, awkward, m
 def test_merged_lines_meet_their_actions_without_amounts_or_texts(spark, star):
     carried = shuffled_with(QUERIES["staged_lines_merge"](spark, star), "line_item_id")
     assert not re.search("net_price|string", carried)
+
+
+def test_keys_are_dealt_out_before_any_task_counts_them(spark, star):
+    plan = stages(QUERIES["dq_unique_keys"](spark, star))
+    scanning = [operators for operators, _ in plan if "Scan parquet" in operators]
+    assert scanning and not any("HashAggregate" in operators for operators in scanning)
