@@ -107,9 +107,13 @@ def _ordered_products(star: Star) -> DataFrame:
     per_line = star.returns.groupBy("line_item_id").agg(
         F.count("*").alias("returns"), F.sum("quantity").alias("returned")
     )
+
+    def with_returns_and_order(lines: DataFrame) -> DataFrame:
+        return with_order(lines.join(per_line, "line_item_id", "left"), star, "shuffle_hash")
+
     # The inverted id tells orders apart just as well, and gives the final sums their own shuffle.
     return (
-        with_order(star.lines.join(per_line, "line_item_id", "left"), star, "shuffle_hash")
+        star.lines_through(with_returns_and_order)
         .groupBy(F.bitwise_not("order_id"), "product_id")
         .agg(*_line_totals(), *(F.sum(name).alias(name) for name in ("returns", "returned")))
     )

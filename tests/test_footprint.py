@@ -147,3 +147,7 @@ def test_keys_are_dealt_out_before_any_task_counts_them(spark, star):
     plan = stages(QUERIES["dq_unique_keys"](spark, star))
     scanning = [operators for operators, _ in plan if "Scan parquet" in operators]
     assert scanning and not any("HashAggregate" in operators for operators in scanning)
+
+
+def test_product_totals_compute_net_amounts_after_their_joins(star):
+    assert "net_price" not in shuffled_with(product_totals(star), "quantity")
