@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import year_and_quarter
+from salesloom.functions.money import with_line_amounts
 from salesloom.functions.ratios import percent, ratio
+from salesloom.plans.dimensions import product_lines
 from salesloom.plans.quotas import line_weighted_quotas
 from salesloom.plans.returns import return_weighted_units
 from salesloom.plans.revenue import (
     country_month_revenue,
-    orders_with_lines,
     product_revenue,
-    sum_orders,
+    region_month_revenue,
+    roll_up,
 )
 from salesloom.sources.star import Source, open_star
 
@@ -29,14 +31,18 @@ def kpi_net_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue after discounts per calendar quarter and the product's own category."""
     star = open_star(spark, source)
     orders = star.orders.filter(star.calendar.holds("order_date"))
-    return (
-        star.lines.join(orders.select("order_id", *year_and_quarter("order_date")), "order_id")
-        .groupBy("year", "quarter", "product_id")
-        .agg(F.sum("net_price").alias("net"))
-        .join(star.products, "product_id")
-        .groupBy("year", "quarter", "category_id")
-        .agg(F.sum("net").alias("net_revenue"))
-    )
+    quarters = orders.select("order_id", *year_and_quarter("order_date"))
+    if product_lines.__name__ in star.stored:
+        sales = with_line_amounts(product_lines(star)).join(quarters, "order_id")
+    else:
+        sales = (
+            star.lines.join(quarters, "order_id")
+            .groupBy("year", "quarter", "product_id")
+            .agg(F.sum("net_price").alias("net_price"))
+            .join(star.products, "product_id")
+        )
+    categories = sales.groupBy("year", "quarter", "category_id")
+    return categories.agg(F.sum("net_price").alias("net_revenue"))
 
 
 def kpi_gross_margin_pct(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,10 +62,7 @@ def kpi_gross_margin_pct(spark: SparkSession, source: Source) -> DataFrame:
 
 def kpi_avg_order_value(spark: SparkSession, source: Source) -> DataFrame:
     """Average net value of an order with lines, per region and month of the year, years merged."""
-    star = open_star(spark, source)
-    orders = orders_with_lines(star).filter(star.calendar.holds("order_date"))
-    located = orders.join(star.customers, "customer_id")
-    return sum_orders(located, "region_id", F.month("order_date").alias("month")).select(
+    return roll_up(region_month_revenue(open_star(spark, source)), "region_id", "month").select(
         "region_id", "month", ratio("net", "order_count").alias("avg_order_value")
     )
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.operators.stack import row_counts
 from salesloom.packs import alerts, analytics, business, joined, kpis
+from salesloom.plans.dimensions import product_lines
 from salesloom.plans.quotas import line_weighted_quotas
+from salesloom.plans.returns import units_per_price
 from salesloom.plans.revenue import (
     all_order_totals,
-    country_month_revenue,
     customer_revenue,
     product_revenue,
+    region_month_revenue,
 )
 from salesloom.session import run_together
 from salesloom.sources.star import Query, Source, open_star, run_as_of
@@ -67,9 +69,15 @@ PACKS: dict[str, tuple[Query, ...]] = {
 }
 # What several reports of a pack have in common, besides the totals of each order.
 SHARED_TOTALS = {
-    "business": (customer_revenue, product_revenue, line_weighted_quotas),
-    "joined": (customer_revenue,),
-    "analytics": (country_month_revenue,),
+    "business": (
+        customer_revenue,
+        product_revenue,
+        line_weighted_quotas,
+        region_month_revenue,
+        units_per_price,
+    ),
+    "joined": (customer_revenue, product_lines),
+    "analytics": (region_month_revenue,),
 }
 
 
@@ -83,8 +91,8 @@ def report_packs_publish(
 ) -> DataFrame:
     """Write every report of the packs to its own folder under ``target``, and count its rows.
 
-    Totals that several reports start from are computed once. Each report is replaced as a whole,
-    so running the job again completes a run that was stopped.
+    Joins and totals that several reports start from are computed once. Each report is replaced as
+    a whole, so running the job again completes a run that was stopped.
     """
     if not packs or not set(packs) <= set(PACKS):
         raise ValueError(f"packs must be some of {', '.join(PACKS)}, not {list(packs)}")

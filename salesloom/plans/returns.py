@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.operators.joins import with_match_flag
-from salesloom.sources.star import Star
+from salesloom.operators.joins import left_join_where, may_match, with_match_flag
+from salesloom.sources.star import Star, reusable
 
 
 def with_returned_flag(star: Star, lines: DataFrame, flag: str) -> DataFrame:
@@ -19,12 +19,17 @@ def return_weighted_units(star: Star, *keys: str) -> DataFrame:
     A line counts once for each return on it, or once if it has none. The return KPIs are defined
     that way; ``product_returns_corrected`` counts each line once.
     """
+    finer = star.stored.get(units_per_price.__name__)
+    if finer is not None and set(keys) <= set(finer.columns):
+        totals = ("line_count", "units_sold", "units_returned")
+        return finer.groupBy(*keys).agg(*(F.sum(total).alias(total) for total in totals))
     returns = star.returns.groupBy("line_item_id").agg(
         F.count("*").alias("return_count"), F.sum("quantity").alias("units_returned")
     )
+    may_be_returned = may_match(star.returns, "line_item_id")
     weight = F.coalesce("return_count", F.lit(1))
     return (
-        star.lines.join(returns, "line_item_id", "left")
+        left_join_where(star.lines, returns, "line_item_id", may_be_returned)
         .groupBy(*keys)
         .agg(
             F.sum(weight).alias("line_count"),
@@ -32,3 +37,9 @@ def return_weighted_units(star: Star, *keys: str) -> DataFrame:
             F.sum(F.zeroifnull("units_returned")).alias("units_returned"),
         )
     )
+
+
+@reusable
+def units_per_price(star: Star) -> DataFrame:
+    """``return_weighted_units`` per product and price. Once stored, coarser ones are their sums."""
+    return return_weighted_units(star, "product_id", "unit_price")

@@ -13,8 +13,8 @@ from salesloom.catalog import QUERIES
 from salesloom.insights import baskets
 from salesloom.layers.totals import product_totals
 from salesloom.models import return_risk
-from salesloom.operators import partitions
-from salesloom.sources.schema import LINES, ORDERS, PRODUCTS
+from salesloom.operators import joins, partitions
+from salesloom.sources.schema import LINES, ORDERS, PRODUCTS, RETURNS
 from salesloom.sources.scratch import materialized
 from tests.support.compare import assert_same_rows
 from tests.support.settings import changed_settings
@@ -151,3 +151,71 @@ def test_keys_are_dealt_out_before_any_task_counts_them(spark, star):
 
 def test_product_totals_compute_net_amounts_after_their_joins(star):
     assert "net_price" not in shuffled_with(product_totals(star), "quantity")
+
+
+def record_published(monkeypatch) -> dict[str, DataFrame]:
+    """A mapping that receives the plan of each table that is published from now on."""
+    recorded, publish = {}, TableStore.publish
+
+    def record(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+        recorded[name] = rows
+        return publish(store, name, rows)
+
+    monkeypatch.setattr(TableStore, "publish", record)
+    return recorded
+
+
+def test_reports_of_one_run_do_not_repeat_each_others_joins(spark, awkward, monkeypatch):
+    reports = record_published(monkeypatch)
+    QUERIES["report_packs_publish"](spark, awkward, packs=["business", "joined"])
+    for name in (
+        "order_summary_full",
+        "cost_vs_price",
+        "kpi_net_revenue",
+        "kpi_return_rate",
+        "low_margin_or_high_return_categories",
+    ):
+        assert LINES.name not in " ".join(reports[name].inputFiles())
+    for name in ("kpi_gross_revenue", "kpi_avg_order_value"):
+        assert "dim_customers" not in " ".join(reports[name].inputFiles())
+
+
+@pytest.mark.parametrize(("max_words", "most"), [(1 << 22, 60_000), (3, 400_000)])
+def test_a_bloom_filter_loses_no_match_even_when_it_is_full(spark, monkeypatch, max_words, most):
+    monkeypatch.setattr(joins, "MAX_WORDS", max_words)
+    rows = spark.range(-200_000, 200_000).selectExpr("int(nullif(id, 1)) as key")
+    wanted = spark.range(-200_000, 200_000, 10).selectExpr("id as key", "1 as found")
+    possible = joins.may_match(wanted, "key")
+    assert rows.filter(possible).count() <= most
+    joined = joins.left_join_where(rows, wanted, "key", possible)
+    assert dict(joined.groupBy("found").count().collect()) == {1: 40_000, None: 360_000}
+
+
+def shuffled_rows(node) -> list[int]:
+    """How many rows each shuffle of a plan has written, once the plan has run."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    children = node.children()
+    counts = [rows for n in range(children.size()) for rows in shuffled_rows(children.apply(n))]
+    if node.nodeName() == "Exchange":
+        counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
+def test_lines_without_returns_are_not_shuffled_to_meet_them(spark, tmp_path):
+    tables = {
+        LINES: [{"line_item_id": n} for n in range(2000)],
+        RETURNS: [{"return_id": n, "line_item_id": n * 20} for n in range(100)],
+    }
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        returns = QUERIES["base_returns"](spark, write_star(tmp_path, tables))
+        assert sorted(row.return_id for row in returns.collect()) == list(range(100))
+    assert max(shuffled_rows(returns._jdf.queryExecution().executedPlan())) < 300
+
+
+def test_published_returns_are_summed_without_joining_the_star_again(spark, awkward, monkeypatch):
+    relations = record_published(monkeypatch)
+    QUERIES["reporting_layers_refresh"](spark, awkward)
+    assert awkward not in " ".join(relations["summary_returns"].inputFiles())
